@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farcast.functions.text import strip_blanks
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 
-# Optional sign, ASCII digits, optional decimal point followed by ASCII digits.
-_READING = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Optional blanks, optional sign, ASCII digits, optional decimal point followed by ASCII
+# digits, optional blanks.
+_READING = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 
 
 def value_num(value: Column) -> Column:
     """The numeric reading, or null when the text is not a plain signed decimal.
 
-    Blanks around the number are ignored. Text such as NaN, T, 1,5, 1O2 or non-ASCII
+    Blanks around the number are ignored (the cast trims them; the pattern admits only
+    blanks and the number itself). Text such as NaN, T, 1,5, 1O2 or non-ASCII
     digits gives null. Adding 0.0 turns a negative zero into zero.
     """
-    text = strip_blanks(value)
-    return F.when(text.rlike(_READING), text.cast("double") + F.lit(0.0))
+    return F.when(value.rlike(_READING), value.cast("double") + F.lit(0.0))
 
 
 def is_missing_value(num: Column, settings: ReportSettings = DEFAULT_SETTINGS) -> Column:

@@ -19,6 +19,37 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+FILES_PER_PARTITION_CONF = "farcast.write.filesPerPartition"
+
+
+def files_per_partition(df: DataFrame) -> int:
+    """Files to write per partition value, from the session setting (default 1).
+
+    Set it so that one partition value's data divided by it is about one target file
+    size; at large scale a day of readings wants many files, in many parallel tasks.
+    """
+    return int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF, "1"))
+
+
+def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Shuffle rows so that each partition value is written by a few tasks only.
+
+    Without this, every task writes one small file per partition value it happens to
+    hold. Rows of a value are spread over files_per_partition buckets by a hash of the
+    whole row, so a value dominated by one key still splits evenly. The shuffle gets an
+    explicit task count so that adaptive execution keeps the write parallel instead of
+    coalescing a small output into one task that writes every file in turn.
+    """
+    if not partition_by:
+        return df
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files_per_partition(df)
+    if n <= 1:
+        return df.repartition(tasks, *partition_by)
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(n))
+    return df.repartition(tasks, *partition_by, bucket)
+
+
 def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write df partitioned by the given columns, replacing only the partitions it holds.
 
@@ -26,7 +57,8 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     instead of appending to it.
     """
     (
-        df.write.mode("overwrite")
+        cluster_for_write(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -35,7 +67,7 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 
 def replace_table(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write df as the whole table at path, replacing any earlier content."""
-    writer = df.write.mode("overwrite")
+    writer = cluster_for_write(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
