@@ -26,8 +26,8 @@ def read_parquet_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream over the Parquet files landing in folder, optionally only those matching a glob."""
-    reader = spark.readStream.schema(schema)
+    """A stream over the Parquet files landing in folder or its subfolders, optionally only those matching a glob."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

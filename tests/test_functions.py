@@ -19,7 +19,7 @@ from farcast.functions.dates import (
 )
 from farcast.functions.draws import place_draw, request_date_draw, run_date
 from farcast.functions.formatting import two_decimals
-from farcast.functions.measures import final_temperature, pressure_ok, pressure_pa
+from farcast.functions.measures import final_temperature, pressure_ok, pressure_pa, rescale
 from farcast.functions.values import value_num
 
 
@@ -98,9 +98,18 @@ def test_draws_are_seeded_hashes(spark):
 
 
 def test_warming_then_rescale(spark):
-    rows = one_col(spark, [(-41.0,), (-42.0,), (450.0,), (50.0 / 1.2,), (-9999.0,)], "t double",
-                   final_temperature(F.col("t")))
-    assert [round(x, 6) for x in rows] == [-49.2, -5.04, 54.0, 50.0, -1199.88]
+    # No double warms to exactly 50: 41.666666666666664 warms just below it and stays,
+    # the next double up warms just above it and is divided.
+    rows = one_col(
+        spark, [(-41.0,), (-42.0,), (450.0,), (41.666666666666664,), (41.66666666666667,), (-9999.0,)],
+        "t double", final_temperature(F.col("t")),
+    )
+    assert [round(x, 6) for x in rows] == [-49.2, -5.04, 54.0, 50.0, 5.0, -1199.88]
+
+
+def test_rescale_limit_is_strict(spark):
+    rows = one_col(spark, [(50.0,), (-50.0,), (50.5,), (-50.5,)], "t double", rescale(F.col("t")))
+    assert rows == [50.0, -50.0, 5.05, -5.05]
 
 
 def test_pressure_cases(spark):
