@@ -20,10 +20,25 @@ def month_day(date: Column) -> Column:
     )
 
 
+def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over the session's shuffle partition count before a generator multiplies them.
+
+    A place table is small and often one partition; each place row then becomes hundreds
+    or thousands of grid rows, and every grid row carries draws and arithmetic. Moving the
+    few seed rows first puts that work in many tasks instead of one, at the cost of
+    shuffling the seed rows only. An explicit count keeps adaptive execution from merging
+    the tiny shuffle back into a single task, and partitioning on a hash of the keys rather
+    than the keys themselves keeps the optimizer from dropping it as redundant after an
+    aggregation on the same keys (whose own small shuffle adaptive execution does merge).
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, F.xxhash64(*keys))
+
+
 def places_by_month_day(places: DataFrame) -> DataFrame:
     """Each place once per calendar month-day: a generator over a fixed calendar, not a join."""
     keys = F.array(*[F.lit(k) for k in month_day_keys()])
-    return places.select("*", F.explode(keys).alias("month_day"))
+    return spread_rows(places, "place").select("*", F.explode(keys).alias("month_day"))
 
 
 def place_date_grid(places: DataFrame, dates: DataFrame, date_col: str = "report_date") -> DataFrame:
@@ -40,4 +55,4 @@ def place_date_grid(places: DataFrame, dates: DataFrame, date_col: str = "report
 def date_range_grid(places: DataFrame, first: dt.date, last: dt.date, date_col: str = "report_date") -> DataFrame:
     """Each place once per day from first to last inclusive, generated per place row."""
     days = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
-    return places.select("*", F.explode(days).alias(date_col))
+    return spread_rows(places, "place").select("*", F.explode(days).alias(date_col))

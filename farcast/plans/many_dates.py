@@ -22,7 +22,7 @@ from farcast.functions.measures import (
     rescale,
     temperature_source,
 )
-from farcast.operators.grid import date_range_grid, month_day, places_by_month_day
+from farcast.operators.grid import date_range_grid, month_day, places_by_month_day, spread_rows
 from farcast.operators.joins import is_small, join_dimension
 from farcast.operators.pivot import place_elements
 from farcast.plans import report as rp
@@ -95,7 +95,7 @@ def place_day_weather(inputs: rp.ReportInputs, settings: ReportSettings = DEFAUL
     No imputation: temperature_raw and temp_source are null when no temperature exists.
     """
     keys = F.array(*[F.lit(k) for k in baseline_day_keys(settings)])
-    grid = inputs.places.select("place", F.explode(keys).alias("day_key"))
+    grid = spread_rows(inputs.places.select("place"), "place").select("place", F.explode(keys).alias("day_key"))
     values = place_day_values(inputs, settings).withColumnRenamed("rec_date", "day_key")
     joined = grid.join(values, ["place", "day_key"], "left")
     tavg, tmax, tmin = F.col("tavg"), F.col("tmax"), F.col("tmin")
@@ -196,7 +196,7 @@ def run_requested_reports(
 
 def write_request_outputs(spark: SparkSession, frame: DataFrame, quarantine: DataFrame, target: str) -> None:
     sinks.replace_table(quarantine, f"{target}/request_quarantine")
-    sinks.replace_table(frame.select(*REQUEST_COLUMNS, "pressure_ok"), f"{target}/rows", "report_date")
+    sinks.replace_table(frame.select(*REQUEST_COLUMNS, "pressure_ok"), f"{target}/rows")
     rows = spark.read.parquet(f"{target}/rows")
     sinks.replace_table(
         rows.where(~F.col("pressure_ok")).select("request_id", "place", "report_date", "pressure_pa"),
