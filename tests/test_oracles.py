@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 
 from farcast.operators import sql as osql
-from farcast.plans import analytics, report_jobs, sql as psql, table_jobs
+from farcast.plans import analytics, feed, many_dates, models, report_jobs, sql as psql, table_jobs
+from farcast.streaming import feed_stream, request_stream
 from farcast.sources import sql as ssql
 
 TABLES = ("readings", "reading_feed", "station_catalog", "place_list", "report_requests")
@@ -48,8 +49,40 @@ CASES = {
     "monthly_station_climate": (analytics.run_monthly_station_climate, psql.MONTHLY_STATION_CLIMATE_SQL, ["stn_id", "month"]),
     "station_coverage": (analytics.run_station_coverage, psql.STATION_COVERAGE_SQL, ["stn_id", "element"]),
     "request_summary": (analytics.run_request_summary, psql.REQUEST_SUMMARY_SQL, ["month", "status", "phase"]),
+    "impute_temperature": (report_jobs.run_impute_temperature, psql.IMPUTE_TEMPERATURE_SQL, ["place"]),
+    "barometric_pressure": (report_jobs.run_barometric_pressure, psql.BAROMETRIC_PRESSURE_SQL, ["place"]),
+    "validate_pressure": (report_jobs.run_validate_pressure, psql.VALIDATE_PRESSURE_SQL, ["place"]),
+    "progressive_warming": (report_jobs.run_progressive_warming, psql.PROGRESSIVE_WARMING_SQL, ["place"]),
+    "fill_humidity": (report_jobs.run_fill_humidity, psql.FILL_HUMIDITY_SQL, ["place"]),
+    "assign_time_of_day": (report_jobs.run_assign_time_of_day, psql.ASSIGN_TIME_OF_DAY_SQL, ["place"]),
+    "era_timestamp": (report_jobs.run_era_timestamp, psql.ERA_TIMESTAMP_SQL, ["place"]),
+    "progressive_daily_report": (report_jobs.run_progressive_daily_report, psql.PROGRESSIVE_DAILY_REPORT_SQL, ["place"]),
+    "hottest_places": (report_jobs.run_hottest_places, psql.HOTTEST_PLACES_SQL, ["rank"]),
+    "sampled_date_report": (report_jobs.run_sampled_date_report, psql.SAMPLED_DATE_REPORT_SQL, ["place"]),
+    "format_measures": (report_jobs.run_format_measures, psql.FORMAT_MEASURES_SQL, ["place"]),
+    "report_lines": (report_jobs.run_report_lines, psql.REPORT_LINES_SQL, ["place"]),
+    "report_backfill": (many_dates.run_report_backfill, psql.REPORT_BACKFILL_SQL, ["place", "report_date"]),
+    "condition_calendar": (many_dates.run_condition_calendar, psql.CONDITION_CALENDAR_SQL, ["report_date", "condition", "temp_source"]),
+    "place_history_report": (many_dates.run_place_history_report, psql.PLACE_HISTORY_REPORT_SQL, ["report_date"]),
+    "requested_reports": (many_dates.run_requested_reports, psql.REQUESTED_REPORTS_SQL, ["request_id", "place"]),
+    "stream_report_requests": (request_stream.run_stream_report_requests, psql.REQUESTED_REPORTS_SQL, ["request_id", "place"]),
+    "place_day_weather": (many_dates.run_place_day_weather, psql.PLACE_DAY_WEATHER_SQL, ["place", "day_key"]),
+    "observations_on_date": (table_jobs.run_observations_on_date, psql.OBSERVATIONS_ON_DATE_SQL, ["seq"]),
+    "select_readings": (report_jobs.run_select_readings, psql.SELECT_READINGS_SQL, ["seq"]),
+    "apply_warming": (table_jobs.run_apply_warming, psql.APPLY_WARMING_SQL, ["stn_id", "rec_date"]),
+    "load_readings": (table_jobs.run_load_readings, psql.LOAD_READINGS_SQL, ["seq"]),
+    "learn_tavg_from_extremes": (models.run_learn_tavg_from_extremes, psql.LEARN_TAVG_FROM_EXTREMES_SQL, ["n"]),
+    "impute_tavg_learned": (models.run_impute_tavg_learned, psql.IMPUTE_TAVG_LEARNED_SQL, ["stn_id", "rec_date"]),
+    "nearest_station_match": (models.run_nearest_station_match, psql.NEAREST_STATION_MATCH_SQL, ["place"]),
+    "station_identity_groups": (models.run_station_identity_groups, psql.STATION_IDENTITY_GROUPS_SQL, ["stn_id"]),
+    "ingest_reading_feed": (feed.run_ingest_reading_feed, psql.INGEST_READING_FEED_SQL, ["stn_id", "rec_date", "element"]),
+    "stream_reading_feed": (feed_stream.run_stream_reading_feed, psql.INGEST_READING_FEED_SQL, ["stn_id", "rec_date", "element"]),
+    "feed_lateness_daily": (feed_stream.run_feed_lateness_daily, psql.FEED_LATENESS_DAILY_SQL, ["arrival_day"]),
 }
 
+# Jobs over the whole warming window are compared on one folder only, to keep the suite short.
+ONE_FOLDER = {"report_backfill", "condition_calendar"}
+
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -81,7 +114,7 @@ def normalise(df: pd.DataFrame, keys) -> list[tuple]:
     df = df.astype(object).where(pd.notna(df), None)
     df = df.apply(lambda col: col.map(_plain))
     for c in df.columns:
-        df[c] = [v.date() if hasattr(v, "date") and hasattr(v, "hour") and v.hour == 0 and v.minute == 0 and c.endswith("date") else v for v in df[c]]
+        df[c] = [v.date() if hasattr(v, "date") and hasattr(v, "hour") and v.hour == 0 and v.minute == 0 and (c.endswith("date") or c.endswith("_day")) else v for v in df[c]]
     df = df.sort_values(keys, key=lambda s: s.map(lambda v: (v is None, str(v)))).reset_index(drop=True)
     return [tuple(r) for r in df.itertuples(index=False)]
 
@@ -89,6 +122,8 @@ def normalise(df: pd.DataFrame, keys) -> list[tuple]:
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_root, name, folder):
+    if name in ONE_FOLDER and folder != "sf0.01":
+        pytest.skip("compared on sf0.01 only")
     job, sql, keys = CASES[name]
     path = os.path.join(data_root, folder)
     got = job(spark, path).toPandas()
