@@ -22,7 +22,7 @@ from farcast.functions.measures import (
     rescale,
     temperature_source,
 )
-from farcast.operators.grid import date_range_grid, month_day, places_by_month_day, spread_rows
+from farcast.operators.grid import month_day, places_by_month_day, spread_rows
 from farcast.operators.joins import is_small, join_dimension
 from farcast.operators.pivot import place_elements
 from farcast.plans import report as rp
@@ -227,20 +227,45 @@ def window_dates(settings: ReportSettings = DEFAULT_SETTINGS) -> list[dt.date]:
     return [settings.window_start + dt.timedelta(days=i) for i in range(days)]
 
 
+def day_key_text(date: dt.date, settings: ReportSettings = DEFAULT_SETTINGS) -> str:
+    return f"{settings.baseline_year:04d}{date.month:02d}{date.day:02d}"
+
+
+def window_calendar(spark: SparkSession, dates: list[dt.date], settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """report_date and its baseline day key (rec_date) for each given date.
+
+    Its size is set by the dates asked for (at most the days of the warming window), never
+    by the data, so it is always safe to broadcast.
+    """
+    return spark.createDataFrame([(d, day_key_text(d, settings)) for d in dates], "report_date date, rec_date string")
+
+
 def window_report_frame(
     inputs: rp.ReportInputs,
     values: DataFrame,
-    first: dt.date,
-    last: dt.date,
+    dates: list[dt.date],
     settings: ReportSettings = DEFAULT_SETTINGS,
     places: DataFrame | None = None,
     values_are_small: bool = False,
 ) -> DataFrame:
-    """Report measures for each place on each day from first to last."""
+    """Report measures for each place on each of the given dates.
+
+    The grid is first built per place and baseline day key (at most 366 keys, whatever
+    the number of dates), joined to the place-day values there, and only then expanded
+    to report dates through a broadcast calendar. Several report dates share one day key,
+    so the rows that a shuffle join moves are about a third of the final rows, and the
+    expansion itself happens inside the tasks that hold the joined rows.
+    """
+    spark = values.sparkSession
     coords = (places if places is not None else inputs.places).select(
         "place", "latitude", "longitude", "elevation"
     )
-    return report_from_grid(date_range_grid(coords, first, last), values, settings, values_are_small)
+    keys = sorted({day_key_text(d, settings) for d in dates})
+    key_grid = spread_rows(coords, "place").select("*", F.explode(F.array(*[F.lit(k) for k in keys])).alias("rec_date"))
+    right = F.broadcast(values) if values_are_small else values
+    valued = key_grid.join(right, ["place", "rec_date"], "left")
+    framed = valued.join(F.broadcast(window_calendar(spark, dates, settings)), "rec_date")
+    return rp.derive_report(framed, settings)
 
 
 BACKFILL_SCHEMA = (
@@ -286,8 +311,7 @@ def run_report_backfill(
 def write_backfill_chunk(spark, inputs, values, chunk, target, settings, small) -> None:
     """Write one chunk of consecutive days, then record the days in the manifest."""
     first, last = chunk[0], chunk[-1]
-    frame = window_report_frame(inputs, values, first, last, settings, values_are_small=small)
-    frame = frame.where(F.col("report_date").isin(*chunk))
+    frame = window_report_frame(inputs, values, chunk, settings, values_are_small=small)
     staged = f"{target}/staging/{first:%Y%m%d}-{last:%Y%m%d}"
     sinks.replace_table(frame.select(*rp.REPORT_COLUMNS, "pressure_ok"), staged)
     rows = spark.read.parquet(staged)
@@ -305,18 +329,26 @@ def backfill_frame(spark: SparkSession, data_dir: str, settings: ReportSettings
     """The backfill rows as one lazy plan, without writing."""
     inputs = rp.load_inputs(spark, data_dir)
     values = place_day_values(inputs, settings)
-    return window_report_frame(inputs, values, settings.window_start, settings.window_end, settings)
+    return window_report_frame(inputs, values, window_dates(settings), settings)
 
 
 def run_condition_calendar(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Places per (day, condition, temperature source) over the window, with temperature stats."""
-    rows = backfill_frame(spark, data_dir, settings).where(F.col("pressure_ok"))
-    return rows.groupBy("report_date", "condition", "temp_source").agg(
-        F.count(F.lit(1)).alias("places"),
-        F.avg("temperature").alias("mean_temperature"),
-        F.min("temperature").alias("min_temperature"),
-        F.max("temperature").alias("max_temperature"),
+    """Places per (day, condition, temperature source) over the window, with temperature stats.
+
+    Rows with an invalid pressure are left out inside the aggregates rather than by a
+    filter before them: a filter would be pushed below the projection that derives the
+    temperature and evaluate the reproducible draws once more for the test.
+    """
+    rows = backfill_frame(spark, data_dir, settings)
+    ok = F.col("pressure_ok")
+    valid_temperature = F.when(ok, F.col("temperature"))
+    counts = rows.groupBy("report_date", "condition", "temp_source").agg(
+        F.count(F.when(ok, 1)).alias("places"),
+        F.avg(valid_temperature).alias("mean_temperature"),
+        F.min(valid_temperature).alias("min_temperature"),
+        F.max(valid_temperature).alias("max_temperature"),
     )
+    return counts.where(F.col("places") > 0)
 
 
 def run_place_history_report(
@@ -334,9 +366,7 @@ def run_place_history_report(
     one = inputs.places.where(F.col("place") == F.lit(chosen))
     matches = inputs.matches.where(F.col("place") == F.lit(chosen))
     values = place_elements(inputs.readings, matches, settings)
-    frame = window_report_frame(
-        inputs, values, settings.window_start, settings.window_end, settings, places=one
-    ).where(F.col("pressure_ok"))
+    frame = window_report_frame(inputs, values, window_dates(settings), settings, places=one).where(F.col("pressure_ok"))
     d = F.col("report_date")
     return frame.select(
         "place",

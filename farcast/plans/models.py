@@ -31,33 +31,36 @@ def training_rows(wide: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS)
 
 
 def fit_tavg(wide: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> dict:
-    """Ordinary least squares of tavg on tmax and tmin, from sufficient statistics.
+    """Ordinary least squares of tavg on tmax and tmin, in one pass over the data.
 
-    One distributed aggregation returns the 3x3 moment matrix around the column means;
-    the driver solves it (a fixed-size problem) and a second aggregation measures the
-    residuals with the fitted coefficients.
+    A single distributed aggregation returns the count, the means and the population
+    (co)variances, which Spark merges across tasks in a numerically stable way. The driver
+    solves the fixed-size 2x2 normal equations of the centred problem; the residual sum of
+    squares follows from the same moments, so no second pass is needed.
     """
     rows = training_rows(wide, settings).select(
         F.col("tavg").alias("y"), F.col("tmax").alias("u"), F.col("tmin").alias("v")
     )
-    means = rows.agg(
-        F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.avg("u").alias("mu"), F.avg("v").alias("mv")
+    m = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("y").alias("my"), F.avg("u").alias("mu"), F.avg("v").alias("mv"),
+        F.covar_pop("u", "u").alias("uu"), F.covar_pop("u", "v").alias("uv"),
+        F.covar_pop("v", "v").alias("vv"), F.covar_pop("u", "y").alias("uy"),
+        F.covar_pop("v", "y").alias("vy"), F.covar_pop("y", "y").alias("yy"),
     ).first()
-    n = int(means["n"])
+    n = int(m["n"])
     if n < 3:
         return {"n": n, "a": None, "b": None, "c": None, "rmse": None}
-    dy, du, dv = (F.col("y") - means["my"]), (F.col("u") - means["mu"]), (F.col("v") - means["mv"])
-    m = rows.agg(
-        F.sum(du * du).alias("uu"), F.sum(du * dv).alias("uv"), F.sum(dv * dv).alias("vv"),
-        F.sum(du * dy).alias("uy"), F.sum(dv * dy).alias("vy"),
-    ).first()
     gram = np.array([[m["uu"], m["uv"]], [m["uv"], m["vv"]]], dtype=float)
     rhs = np.array([m["uy"], m["vy"]], dtype=float)
     b, c = np.linalg.lstsq(gram, rhs, rcond=None)[0]
-    a = means["my"] - b * means["mu"] - c * means["mv"]
-    resid = F.col("y") - (F.lit(float(a)) + F.lit(float(b)) * F.col("u") + F.lit(float(c)) * F.col("v"))
-    mse = rows.agg(F.avg(resid * resid).alias("mse")).first()["mse"]
-    return {"n": n, "a": float(a), "b": float(b), "c": float(c), "rmse": float(np.sqrt(mse))}
+    a = m["my"] - b * m["mu"] - c * m["mv"]
+    # Mean squared residual of the centred fit, expanded in the moments.
+    mse = (
+        m["yy"] - 2 * b * m["uy"] - 2 * c * m["vy"]
+        + b * b * m["uu"] + 2 * b * c * m["uv"] + c * c * m["vv"]
+    )
+    return {"n": n, "a": float(a), "b": float(b), "c": float(c), "rmse": float(np.sqrt(max(mse, 0.0)))}
 
 
 def run_learn_tavg_from_extremes(
