@@ -120,8 +120,14 @@ class FeedStore:
         sinks.replace_table(resolve(rows), staged)
         sinks.replace_partitions(self.spark.read.parquet(staged), self.path(name), part)
 
-    def apply(self, lines: DataFrame, batch: str) -> None:
-        """Apply classified lines: record them, quarantine invalid ones, merge valid ones."""
+    def apply(self, lines: DataFrame, batch: str, readings: DataFrame | None = None,
+              settings: ReportSettings = DEFAULT_SETTINGS) -> None:
+        """Apply classified lines: record them, quarantine invalid ones, merge valid ones.
+
+        When the merged table does not exist yet and readings are given, it is created
+        from the readings and this batch together, in one write, instead of being written
+        from the readings first and then rewritten almost whole by the first upsert.
+        """
         lines = lines.select(*[c.split()[0] for c in LINE_SCHEMA.split(", ")])
         staged = self.path(f"staging/batch/{batch}")
         sinks.replace_table(lines, staged)
@@ -136,7 +142,11 @@ class FeedStore:
         )
         quarantine_schema = "file_name string, line_no bigint, arrived_at timestamp, reason string, arrival_day date"
         self._upsert("quarantine", quarantine_schema, invalid, "arrival_day", once, batch)
-        self._upsert("merged", MERGED_SCHEMA, feed_candidates(batch_lines), "rec_date", merge_winners, batch)
+        if readings is not None and self.read("merged") is None:
+            first = reading_candidates(readings, settings).unionByName(feed_candidates(batch_lines))
+            sinks.replace_table(merge_winners(first), self.path("merged"), "rec_date")
+        else:
+            self._upsert("merged", MERGED_SCHEMA, feed_candidates(batch_lines), "rec_date", merge_winners, batch)
         files = batch_lines.select("file_name").distinct()
         sinks.append_table(files, self.path("applied"))
 
@@ -162,17 +172,17 @@ def ingest_feed(
 ) -> FeedStore:
     """Apply every feed file not applied yet to the store at root.
 
+    A new store's merged table is written once, from the readings and the feed together.
     Files recorded in applied/ are skipped, so a rerun after a stop applies each file once;
     a file applied but not yet recorded is applied again harmlessly, because the merge
     rule is idempotent.
     """
+    import uuid
+
     store = FeedStore(spark, root)
-    store.ensure_merged(readings, settings)
     applied = store.applied_files()
     pending = feed if applied is None else feed.join(applied, "file_name", "left_anti")
-    import uuid
-
-    store.apply(classified_lines(pending, settings), f"batch-{uuid.uuid4().hex[:12]}")
+    store.apply(classified_lines(pending, settings), f"batch-{uuid.uuid4().hex[:12]}", readings, settings)
     return store
 
 

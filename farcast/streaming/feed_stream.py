@@ -49,13 +49,13 @@ def start_feed_stream(
     """Start consuming feed files into the store at root.
 
     available_now processes what is there and stops; otherwise the query keeps running
-    and picks up new files as they land.
+    and picks up new files as they land. The first batch creates the merged table from
+    the readings and its own lines in one write; later batches upsert into it.
     """
     store = FeedStore(spark, root)
-    store.ensure_merged(readings, settings)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(classified_lines(batch, settings), f"epoch-{batch_id}")
+        store.apply(classified_lines(batch, settings), f"epoch-{batch_id}", readings, settings)
 
     writer = (
         read_parquet_stream(spark, FEED_SCHEMA, folder, file_glob, max_files_per_trigger)
@@ -81,7 +81,9 @@ def run_stream_reading_feed(
         file_glob="reading_feed.parquet",
     )
     query.awaitTermination()
-    return FeedStore(spark, root).merged()
+    store = FeedStore(spark, root)
+    store.ensure_merged(tables.readings(spark, data_dir), settings)
+    return store.merged()
 
 
 def run_feed_lateness_daily(
