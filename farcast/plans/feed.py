@@ -111,14 +111,14 @@ class FeedStore:
         if self.read("merged") is None:
             sinks.replace_table(reading_candidates(readings, settings), self.path("merged"), "rec_date")
 
-    def _upsert(self, name: str, schema: str, new: DataFrame, part: str, resolve, batch: str) -> None:
+    def _upsert(self, name: str, schema: str, new: DataFrame, part: str, resolve, batch: str, small: bool = False) -> None:
         """Rebuild the partitions that new rows touch: old rows of them plus new, resolved."""
         touched = new.select(part).distinct()
         old = self.read(name, schema)
         rows = new if old is None else old.join(touched, part, "left_semi").unionByName(new)
         staged = self.path(f"staging/{name}/{batch}")
         sinks.replace_table(resolve(rows), staged)
-        sinks.replace_partitions(self.spark.read.parquet(staged), self.path(name), part)
+        sinks.replace_partitions(self.spark.read.parquet(staged), self.path(name), part, small=small)
 
     def apply(self, lines: DataFrame, batch: str, readings: DataFrame | None = None,
               settings: ReportSettings = DEFAULT_SETTINGS) -> None:
@@ -141,7 +141,7 @@ class FeedStore:
             "file_name", "line_no", "arrived_at", "reason", "arrival_day"
         )
         quarantine_schema = "file_name string, line_no bigint, arrived_at timestamp, reason string, arrival_day date"
-        self._upsert("quarantine", quarantine_schema, invalid, "arrival_day", once, batch)
+        self._upsert("quarantine", quarantine_schema, invalid, "arrival_day", once, batch, small=True)
         if readings is not None and self.read("merged") is None:
             first = reading_candidates(readings, settings).unionByName(feed_candidates(batch_lines))
             sinks.replace_table(merge_winners(first), self.path("merged"), "rec_date")

@@ -320,6 +320,7 @@ def write_backfill_chunk(spark, inputs, values, chunk, target, settings, small)
         rows.where(~F.col("pressure_ok")).select("place", "report_date", "pressure_pa"),
         f"{target}/pressure_quarantine",
         "report_date",
+        small=True,
     )
     days = spark.createDataFrame([(d,) for d in chunk], "report_date date")
     sinks.append_table(days, f"{target}/manifest")

@@ -95,18 +95,18 @@ def run_load_readings(
 ) -> DataFrame:
     """Typed readings partitioned by day, with rejected rows in a quarantine table.
 
-    Every row is checked once and written to a staging table; the typed table and the
-    quarantine are then split from it. Both are replaced on a rerun, never appended to.
+    The checks are per-row expressions plus a broadcast of the known station ids, so the
+    quarantine and the typed table are each written straight from the source: scanning
+    the readings twice costs less than writing and reading back a checked copy of the
+    whole table. Both outputs are replaced on a rerun, never appended to.
     """
     target = out_dir or new_run_dir(spark, "load-readings")
     checked = with_rejection(tables.readings(spark, data_dir), _stations(spark, data_dir), settings)
-    sinks.replace_table(checked, f"{target}/checked")
-    staged = spark.read.parquet(f"{target}/checked")
     sinks.replace_table(
-        staged.where(F.col("reason").isNotNull()).select("seq", "stn_id", "rec_date", "value", "reason"),
+        checked.where(F.col("reason").isNotNull()).select("seq", "stn_id", "rec_date", "value", "reason"),
         f"{target}/quarantine",
     )
-    sinks.replace_table(typed_readings(staged), f"{target}/readings", "rec_date")
+    sinks.replace_table(typed_readings(checked), f"{target}/readings", "rec_date")
     schema = (
         "seq bigint, stn_id string, element string, value double, m_flag string, q_flag string, "
         "s_flag string, obs_time string, rec_date date"

@@ -23,41 +23,46 @@ FILES_PER_PARTITION_CONF = "farcast.write.filesPerPartition"
 
 
 def files_per_partition(df: DataFrame) -> int:
-    """Files to write per partition value, from the session setting (default 1).
+    """Files to write per partition value when set in the session (0 when not set).
 
-    Set it so that one partition value's data divided by it is about one target file
-    size; at large scale a day of readings wants many files, in many parallel tasks.
+    Without the setting, adaptive execution sizes the writing tasks itself (see
+    cluster_for_write); set it only to force a fixed spread.
     """
-    return int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF, "1"))
+    return int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF, "0"))
 
 
-def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Shuffle rows so that each partition value is written by a few tasks only.
+def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...], small: bool = False) -> DataFrame:
+    """Shuffle rows so that each partition value is written by a few, well-sized tasks.
 
     Without this, every task writes one small file per partition value it happens to
-    hold. Rows of a value are spread over files_per_partition buckets by a hash of the
-    whole row, so a value dominated by one key still splits evenly. The shuffle gets an
-    explicit task count so that adaptive execution keeps the write parallel instead of
-    coalescing a small output into one task that writes every file in turn.
+    hold. By default the shuffle is a rebalance on the partition columns: adaptive
+    execution then splits a value whose data exceeds the advisory partition size into
+    several tasks (a day of a large fact table is written by many tasks in parallel, one
+    file each) and merges values that are small, so file sizes follow the data instead
+    of a fixed count. A small side output (small=True, such as a quarantine) is instead
+    hashed on its partition values over a fixed number of tasks, so that its many tiny
+    partitions are written in parallel rather than merged into one task that writes them
+    in turn. With farcast.write.filesPerPartition set, rows of a value are spread over
+    that many buckets by a hash of the whole row.
     """
     if not partition_by:
         return df
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = files_per_partition(df)
-    if n <= 1:
-        return df.repartition(tasks, *partition_by)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n <= 0:
+        return df.repartition(tasks, *partition_by) if small else df.hint("rebalance", *partition_by)
     bucket = F.pmod(F.xxhash64(*df.columns), F.lit(n))
     return df.repartition(tasks, *partition_by, bucket)
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partition_by: str, small: bool = False) -> None:
     """Write df partitioned by the given columns, replacing only the partitions it holds.
 
     A rerun of the same input replaces what an earlier, possibly interrupted, run wrote
     instead of appending to it.
     """
     (
-        cluster_for_write(df, partition_by)
+        cluster_for_write(df, partition_by, small)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -65,9 +70,9 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def replace_table(df: DataFrame, path: str, *partition_by: str) -> None:
+def replace_table(df: DataFrame, path: str, *partition_by: str, small: bool = False) -> None:
     """Write df as the whole table at path, replacing any earlier content."""
-    writer = cluster_for_write(df, partition_by).write.mode("overwrite")
+    writer = cluster_for_write(df, partition_by, small).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
