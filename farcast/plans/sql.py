@@ -212,12 +212,17 @@ place_days AS (
 )"""
 
 
-def report_measures_cte(grid_sql: str, warming: str = "flat") -> str:
+def report_measures_cte(
+    grid_sql: str, warming: str = "flat", values: str = "place_days", by_run: bool = False
+) -> str:
     """CTEs from a grid query (place, report_date, any extra columns) to 'measured'.
 
     measured holds every report measure of each grid row, valid pressure or not, with
-    ok telling whether the pressure is a positive number. Needs PLACE_DAYS_CTE first.
+    ok telling whether the pressure is a positive number. values names the place-day
+    table (PLACE_DAYS_CTE's place_days by default); with by_run, grid and values both
+    carry a run column and rows of one run read only that run's values.
     """
+    run_match = " AND v.run = g.run" if by_run else ""
     if warming == "flat":
         temperature = (
             "CASE WHEN abs(temperature_raw * 1.2e0) > 50 THEN temperature_raw * 1.2e0 / 10 "
@@ -236,7 +241,7 @@ keyed AS (
            strftime(g.report_date, '%Y%m%d') AS dtext,
            {whole_months(START, f'least(greatest(g.report_date, {START}), {END})')} AS elapsed_months
     FROM grid g JOIN places p ON g.place = p.place
-    LEFT JOIN place_days v ON v.place = g.place AND v.rec_date = '2015' || strftime(g.report_date, '%m%d')
+    LEFT JOIN {values} v ON v.place = g.place AND v.rec_date = '2015' || strftime(g.report_date, '%m%d'){run_match}
 ),
 temps AS (
     SELECT *,
@@ -591,3 +596,81 @@ SELECT c.arrival_day, count(*) AS lines, count(*) FILTER (WHERE NOT c.valid) AS
        CAST((SELECT max(lag) FROM lagged l WHERE l.arrival_day = c.arrival_day) AS INTEGER) AS max_lag_days
 FROM classified c GROUP BY c.arrival_day
 """
+
+
+# ---------------------------------------------------------------- reports over merged readings
+
+MERGED_DAYS_CTE = f"""
+touched AS (
+    SELECT DISTINCT m.place, c.rec_date
+    FROM classified c JOIN (SELECT DISTINCT place, stn_id FROM matches) m ON c.stn_id = m.stn_id
+    WHERE c.valid
+),
+merged AS (
+    SELECT stn_id, rec_date, element, value FROM (
+        SELECT stn_id, rec_date, element, value, 1 AS is_feed, arrived_at, file_name, line_no
+        FROM classified WHERE valid
+        UNION ALL
+        SELECT stn_id, rec_date, element, value, 0, NULL, NULL, NULL FROM first_value
+    )
+    QUALIFY row_number() OVER (PARTITION BY stn_id, rec_date, element
+                               ORDER BY is_feed DESC, arrived_at DESC, file_name DESC, line_no DESC) = 1
+),
+merged_first AS (
+    SELECT m.place, g.rec_date, g.element, g.value
+    FROM merged g JOIN (SELECT DISTINCT place, stn_id FROM matches) m ON g.stn_id = m.stn_id
+    WHERE g.element IN {ELEMENTS}
+    QUALIFY row_number() OVER (PARTITION BY m.place, g.rec_date, g.element ORDER BY g.stn_id) = 1
+),
+merged_days AS (
+    SELECT place, rec_date,
+           max(CASE WHEN element = 'TAVG' THEN nullif(value, -999) END) AS tavg,
+           max(CASE WHEN element = 'TMAX' THEN nullif(value, -999) END) AS tmax,
+           max(CASE WHEN element = 'TMIN' THEN nullif(value, -999) END) AS tmin,
+           max(CASE WHEN element = 'PRCP' THEN nullif(value, -999) END) AS prcp,
+           max(CASE WHEN element = 'SNOW' THEN nullif(value, -999) END) AS snow,
+           max(CASE WHEN element = 'SNWD' THEN nullif(value, -999) END) AS snwd
+    FROM merged_first GROUP BY place, rec_date
+)"""
+
+REFRESH_REPORTS_ON_LATE_READINGS_SQL = f"""
+WITH {PLACE_DAYS_CTE},
+{FIRST_READING_CTE},
+{FEED_LINES_CTE},
+{MERGED_DAYS_CTE},
+refreshed_days AS (
+    SELECT p.* FROM place_days p
+    WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.place = p.place AND t.rec_date = p.rec_date)
+    UNION ALL
+    SELECT d.* FROM merged_days d JOIN touched t USING (place, rec_date)
+),
+{report_measures_cte(REQUEST_GRID, values="refreshed_days")}
+SELECT request_id, {REPORT_SELECT} FROM measured WHERE ok
+"""
+
+REPORT_RUN_COMPARISON_SQL = f"""
+WITH {PLACE_DAYS_CTE},
+{FIRST_READING_CTE},
+{FEED_LINES_CTE},
+{MERGED_DAYS_CTE},
+run_days AS (
+    SELECT 'a' AS run, * FROM place_days UNION ALL SELECT 'b' AS run, * FROM merged_days
+),
+{report_measures_cte("SELECT r.run, p.place, DATE '3020-09-20' AS report_date FROM places p, (VALUES ('a'), ('b')) r(run)",
+                     values="run_days", by_run=True)},
+lines AS (
+    SELECT run, place,
+           replace(replace(coalesce(place, '') || '|' || {two_decimals_sql('latitude')} || ',' || {two_decimals_sql('longitude')}
+                   || ',' || {two_decimals_sql('elevation', 'mts')} || '|T.A.' || report_time || '|' || condition || '|'
+                   || {two_decimals_sql('temperature', 'Celsius')} || '|' || {two_decimals_sql('pressure_pa', 'hPa')} || '|'
+                   || {two_decimals_sql('humidity', 'Percent')}, '[', ''), ']', '') AS line
+    FROM measured WHERE ok
+),
+a AS (SELECT place, line FROM lines WHERE run = 'a'),
+b AS (SELECT place, line FROM lines WHERE run = 'b')
+SELECT coalesce(a.place, b.place) AS place,
+       CASE WHEN a.line IS NULL THEN 'added' WHEN b.line IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.line AS line_a, b.line AS line_b
+FROM a FULL OUTER JOIN b ON a.place = b.place
+WHERE a.line IS DISTINCT FROM b.line
+"""

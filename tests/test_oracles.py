@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from farcast.operators import sql as osql
-from farcast.plans import analytics, feed, many_dates, models, report_jobs, sql as psql, table_jobs
+from farcast.plans import analytics, feed, many_dates, models, refresh, report_jobs, sql as psql, table_jobs
 from farcast.streaming import feed_stream, request_stream
 from farcast.sources import sql as ssql
 
@@ -78,10 +78,12 @@ CASES = {
     "ingest_reading_feed": (feed.run_ingest_reading_feed, psql.INGEST_READING_FEED_SQL, ["stn_id", "rec_date", "element"]),
     "stream_reading_feed": (feed_stream.run_stream_reading_feed, psql.INGEST_READING_FEED_SQL, ["stn_id", "rec_date", "element"]),
     "feed_lateness_daily": (feed_stream.run_feed_lateness_daily, psql.FEED_LATENESS_DAILY_SQL, ["arrival_day"]),
+    "refresh_reports_on_late_readings": (refresh.run_refresh_reports_on_late_readings, psql.REFRESH_REPORTS_ON_LATE_READINGS_SQL, ["request_id", "place"]),
+    "report_run_comparison": (feed.run_report_run_comparison, psql.REPORT_RUN_COMPARISON_SQL, ["place"]),
 }
 
 # Jobs over the whole warming window are compared on one folder only, to keep the suite short.
-ONE_FOLDER = {"report_backfill", "condition_calendar"}
+ONE_FOLDER = {"report_backfill", "condition_calendar", "refresh_reports_on_late_readings"}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
