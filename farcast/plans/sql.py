@@ -674,3 +674,23 @@ SELECT coalesce(a.place, b.place) AS place,
 FROM a FULL OUTER JOIN b ON a.place = b.place
 WHERE a.line IS DISTINCT FROM b.line
 """
+
+REPORT_GRID_SQL = f"""
+WITH {SCAN_PLACES_CTE},
+dates AS (
+    SELECT DISTINCT {yyyymmdd('report_date')} AS report_date FROM report_requests
+    WHERE {yyyymmdd('report_date')} IS NOT NULL
+)
+SELECT p.place, d.report_date FROM places p CROSS JOIN dates d
+"""
+
+REPORT_RECORDS_SQL = f"""
+WITH {FORMATTED_CTE}
+SELECT place,
+       struct_pack(latitude := latitude_text, longitude := longitude_text, elevation := elevation_text) AS location,
+       era_time AS date, condition, temperature_text AS temperature, pressure_text AS pressure,
+       humidity_text AS humidity
+FROM formatted
+"""
+
+WRITE_REPORT_SQL = f"SELECT line AS value FROM ({REPORT_LINES_SQL})"

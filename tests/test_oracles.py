@@ -80,6 +80,9 @@ CASES = {
     "feed_lateness_daily": (feed_stream.run_feed_lateness_daily, psql.FEED_LATENESS_DAILY_SQL, ["arrival_day"]),
     "refresh_reports_on_late_readings": (refresh.run_refresh_reports_on_late_readings, psql.REFRESH_REPORTS_ON_LATE_READINGS_SQL, ["request_id", "place"]),
     "report_run_comparison": (feed.run_report_run_comparison, psql.REPORT_RUN_COMPARISON_SQL, ["place"]),
+    "report_grid": (table_jobs.run_report_grid, psql.REPORT_GRID_SQL, ["place", "report_date"]),
+    "report_records": (report_jobs.run_report_records, psql.REPORT_RECORDS_SQL, ["place"]),
+    "write_report": (report_jobs.run_write_report, psql.WRITE_REPORT_SQL, ["value"]),
 }
 
 # Jobs over the whole warming window are compared on one folder only, to keep the suite short.
@@ -107,6 +110,10 @@ def same(a, b) -> bool:
 
 
 def _plain(v):
+    if isinstance(v, dict):
+        return tuple(v.values())
+    if isinstance(v, tuple):
+        return tuple(v)
     if isinstance(v, pd.Timestamp) and v.tz is not None:
         return v.tz_convert("UTC").tz_localize(None)
     return v
