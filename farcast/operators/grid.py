@@ -35,10 +35,22 @@ def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, F.xxhash64(*keys))
 
 
-def places_by_month_day(places: DataFrame) -> DataFrame:
-    """Each place once per calendar month-day: a generator over a fixed calendar, not a join."""
+def places_by_month_day(places: DataFrame, buckets: int = 1) -> DataFrame:
+    """Each place once per calendar month-day: a generator over a fixed calendar, not a join.
+
+    With buckets > 1 each row also carries its place's bucket (a hash of the place), so a
+    join on the month-day can add the bucket to its key and spread one month-day's places
+    over that many tasks.
+    """
     keys = F.array(*[F.lit(k) for k in month_day_keys()])
-    return spread_rows(places, "place").select("*", F.explode(keys).alias("month_day"))
+    out = spread_rows(places, "place").select("*", F.explode(keys).alias("month_day"))
+    if buckets > 1:
+        out = out.withColumn("bucket", place_bucket(F.col("place"), buckets))
+    return out
+
+
+def place_bucket(place: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(place), F.lit(buckets)).cast("int")
 
 
 def place_date_grid(places: DataFrame, dates: DataFrame, date_col: str = "report_date") -> DataFrame:

@@ -83,7 +83,7 @@ def _station_cubes(stations: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def nearest_by_grid(places: DataFrame, stations: DataFrame, cell: float = 0.01) -> DataFrame:
+def nearest_by_grid(places: DataFrame, stations: DataFrame, cell: float = 0.002) -> DataFrame:
     """place, stn_id, station_name and distance_km of each place's nearest station.
 
     places: place, latitude, longitude. stations: stn_id, name, line_no, latitude,
@@ -91,6 +91,10 @@ def nearest_by_grid(places: DataFrame, stations: DataFrame, cell: float = 0.01)
     at the 27 cubes around every unsettled place and settles those whose best candidate
     lies within one cube side; the cube side then doubles. A chord never exceeds 2, so the
     round whose side reaches 2 settles every remaining place.
+
+    The first side, 0.002 Earth radii (about 13 km), keeps the candidates of a place in a
+    dense station network to the few stations around it; only places that are not settled
+    go on to larger cubes, where stations are sparse.
     """
     pending = places.select("place", "latitude", "longitude").checkpoint()
     settled = []

@@ -152,18 +152,32 @@ def request_grid(
     named = join_dimension(
         valid.where(F.col("place").isNotNull()), coords, "place", "inner", settings.broadcast_max_rows
     )
-    everywhere = valid.where(F.col("place").isNull()).drop("place")
-    expanded = join_dimension(
-        everywhere.withColumn("month_day", month_day(F.col("report_date"))),
-        places_by_month_day(coords),
-        "month_day",
-        "inner",
-        settings.broadcast_max_rows,
-    ).drop("month_day")
+    everywhere = valid.where(F.col("place").isNull()).drop("place").withColumn(
+        "month_day", month_day(F.col("report_date"))
+    )
+    expanded = everywhere_grid(everywhere, coords, settings).drop("month_day", "bucket")
     cols = ["request_id", "place", "report_date", "latitude", "longitude", "elevation"]
     return named.select(*cols).unionByName(expanded.select(*cols)), quarantine
 
 
+def everywhere_grid(everywhere: DataFrame, coords: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Requests without a place, paired with every place on their month-day.
+
+    When the places expanded over the 366 month-days fit the broadcast limit they are
+    broadcast. Otherwise the shuffle join would have only 366 distinct keys, and the
+    month-day that many requests ask for would sit in one task, so the key is salted:
+    places carry a bucket of their name, each request is repeated once per bucket, and
+    the join on (month_day, bucket) spreads one month-day over as many tasks as buckets.
+    """
+    calendar = places_by_month_day(coords)
+    if is_small(calendar, settings.broadcast_max_rows):
+        return everywhere.join(F.broadcast(calendar), "month_day")
+    buckets = max(1, int(everywhere.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted_places = places_by_month_day(coords, buckets)
+    salted_requests = everywhere.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
+    return salted_requests.join(salted_places, ["month_day", "bucket"])
+
+
 def requested_report_frame(
     inputs: rp.ReportInputs,
     requests: DataFrame,

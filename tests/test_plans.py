@@ -29,3 +29,60 @@ def test_first_reading_aggregates_before_the_shuffle(spark, mid_dir):
     plan = plan_text(first_reading(tables.readings(spark, mid_dir)))
     assert "partial_min_by" in plan
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def _rows(df, keys):
+    return sorted(df.collect(), key=lambda r: tuple(str(r[k]) for k in keys))
+
+
+def test_requested_reports_are_the_same_without_broadcasts(spark, mid_dir):
+    """A broadcast limit of a few rows forces the shuffle joins and the salted month-day join."""
+    from dataclasses import replace
+
+    from farcast.plans import many_dates
+    from farcast.settings import DEFAULT_SETTINGS
+
+    keys = ["request_id", "place"]
+    broadcast = many_dates.run_requested_reports(spark, mid_dir)
+    shuffled = many_dates.run_requested_reports(spark, mid_dir, settings=replace(DEFAULT_SETTINGS, broadcast_max_rows=5))
+    plan = plan_text(
+        many_dates.request_grid(
+            tables.report_requests(spark, mid_dir),
+            rp.load_inputs(spark, mid_dir).places,
+            replace(DEFAULT_SETTINGS, broadcast_max_rows=5),
+        )[0]
+    )
+    assert "bucket" in plan
+    assert _rows(broadcast, keys) == _rows(shuffled, keys)
+
+
+def test_nearest_station_matches_brute_force(spark, mid_dir):
+    """Every place's nearest station against a full distance scan of the catalogue."""
+    import math
+
+    from farcast.plans import models
+    from farcast.sources.catalog import scan_stations
+    from farcast.sources.places import report_places, scan_places
+
+    got = {r["place"]: (r["stn_id"], r["distance_km"]) for r in models.run_nearest_station_match(spark, mid_dir).collect()}
+    places = report_places(scan_places(tables.place_list(spark, mid_dir))).collect()
+    stations = [
+        s for s in scan_stations(tables.station_catalog(spark, mid_dir)).collect()
+        if s["latitude"] is not None and s["longitude"] is not None and abs(s["latitude"]) <= 90
+    ]
+
+    def km(a_lat, a_lon, b_lat, b_lon):
+        p1, p2 = math.radians(a_lat), math.radians(b_lat)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b_lon - a_lon) / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    want = {}
+    for p in places:
+        if p["latitude"] is None or p["longitude"] is None or abs(p["latitude"]) > 90:
+            continue
+        best = min(stations, key=lambda s: (km(p["latitude"], p["longitude"], s["latitude"], s["longitude"]), s["stn_id"], s["line_no"]))
+        want[p["place"]] = (best["stn_id"], km(p["latitude"], p["longitude"], best["latitude"], best["longitude"]))
+    assert set(got) == set(want)
+    for place, (stn, d) in want.items():
+        assert math.isclose(got[place][1], d, rel_tol=1e-9, abs_tol=1e-9), place
+        assert got[place][0] == stn, place
