@@ -4,7 +4,7 @@ Points on the sphere become unit vectors, and space is cut into cubes of side ``
 (in Earth radii). A station whose chord distance to a place is at most one cube side lies
 in one of the 27 cubes around the place's cube, so once the best candidate among those
 cubes is no farther than one side, no station outside them can be closer. Places that are
-not settled yet search again on a grid of twice the side. Great-circle distance grows with
+not settled yet search again on a grid of four times the side. Great-circle distance grows with
 chord distance, so ranking by either gives the same station.
 
 Every step is an equi-join on cube coordinates: a place is paired only with stations in
@@ -89,8 +89,8 @@ def nearest_by_grid(places: DataFrame, stations: DataFrame, cell: float = 0.002)
     places: place, latitude, longitude. stations: stn_id, name, line_no, latitude,
     longitude. Ties go to the smaller stn_id, then the smaller line_no. Each round looks
     at the 27 cubes around every unsettled place and settles those whose best candidate
-    lies within one cube side; the cube side then doubles. A chord never exceeds 2, so the
-    round whose side reaches 2 settles every remaining place.
+    lies within one cube side; the cube side then grows fourfold. A chord never exceeds 2,
+    so the round whose side reaches 2 settles every remaining place (six rounds at most).
 
     The first side, 0.002 Earth radii (about 13 km), keeps the candidates of a place in a
     dense station network to the few stations around it; only places that are not settled
@@ -121,7 +121,7 @@ def nearest_by_grid(places: DataFrame, stations: DataFrame, cell: float = 0.002)
         pending = pending.join(best.select("place"), "place", "left_anti").checkpoint()
         if pending.isEmpty():
             break
-        cell *= 2
+        cell *= 4
     result = settled[0]
     for more in settled[1:]:
         result = result.unionByName(more)
