@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farcast import tables
 from farcast.functions.dates import is_baseline_day, warming_phase
-from farcast.functions.measures import condition, first_temperature
+from farcast.functions.measures import condition, first_temperature, temperature_source
 from farcast.functions.values import is_missing_value, value_num
 from farcast.operators.first import station_day_wide
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
@@ -158,3 +158,40 @@ def request_summary(requests: DataFrame, settings: ReportSettings = DEFAULT_SETT
 
 def run_request_summary(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     return request_summary(tables.report_requests(spark, data_dir), settings)
+
+
+def station_day_anomalies(wide: DataFrame, limit: float = 3.0, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Station-days whose temperature departs from the station's own monthly mean by more
+    than ``limit`` population standard deviations: likely bad readings to check before
+    they reach reports.
+
+    The temperature is that of the report (average, else maximum, else minimum), over real
+    baseline-year dates. A station-month holds at most 31 station-days, so its statistics
+    are one hash aggregation whose groups stay small however busy a station is; they are
+    joined back to the station-days on (stn_id, month).
+    """
+    days = wide.where(is_baseline_day(F.col("rec_date"), settings)).select(
+        "stn_id",
+        "rec_date",
+        F.substring("rec_date", 5, 2).cast("int").alias("month"),
+        first_temperature(F.col("tavg"), F.col("tmax"), F.col("tmin")).alias("temperature_raw"),
+        temperature_source(F.col("tavg"), F.col("tmax"), F.col("tmin")).alias("temp_source"),
+    ).where(F.col("temperature_raw").isNotNull())
+    stats = days.groupBy("stn_id", "month").agg(
+        F.avg("temperature_raw").alias("mean_temperature"),
+        F.stddev_pop("temperature_raw").alias("std_temperature"),
+    )
+    z = (F.col("temperature_raw") - F.col("mean_temperature")) / F.col("std_temperature")
+    return (
+        days.join(stats, ["stn_id", "month"])
+        .where(F.col("std_temperature") > 0)
+        .select(
+            "stn_id", "rec_date", "temperature_raw", "temp_source", "mean_temperature", "std_temperature",
+            z.alias("z_score"),
+        )
+        .where(F.abs(F.col("z_score")) > F.lit(limit))
+    )
+
+
+def run_station_day_anomalies(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return station_day_anomalies(station_day_wide(tables.readings(spark, data_dir), settings), settings=settings)

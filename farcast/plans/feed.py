@@ -197,6 +197,26 @@ def run_ingest_reading_feed(
     return store.merged()
 
 
+def feed_corrections(readings: DataFrame, feed: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Keys whose merged value differs from the first reading, with the correcting file.
+
+    An audit of what late files changed: the merged winner of a key is a feed line, the
+    readings hold a first usable value for the key, and the two values differ. Keys that
+    only the feed reports are additions, not corrections, and are left out.
+    """
+    merged = merged_readings(readings, feed, settings).where(F.col("source") == "feed")
+    first = first_reading(readings, settings).select(*KEY, F.col("value").alias("first_value"))
+    return (
+        merged.join(first, list(KEY))
+        .where(F.col("value") != F.col("first_value"))
+        .select(*KEY, "first_value", F.col("value").alias("merged_value"), "file_name", "line_no", "arrived_at")
+    )
+
+
+def run_feed_corrections(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return feed_corrections(tables.readings(spark, data_dir), tables.reading_feed(spark, data_dir), settings)
+
+
 def lateness_daily(lines: DataFrame) -> DataFrame:
     """Per UTC arrival day: lines, invalid lines, late valid lines and the largest lag."""
     lag = F.datediff(F.col("arrival_day"), F.to_date(F.col("rec_date"), "yyyyMMdd"))

@@ -694,3 +694,38 @@ FROM formatted
 """
 
 WRITE_REPORT_SQL = f"SELECT line AS value FROM ({REPORT_LINES_SQL})"
+
+STATION_DAY_ANOMALIES_SQL = f"""
+WITH {FIRST_READING_CTE},
+wide AS ({STATION_DAY_WIDE_SQL}),
+days AS (
+    SELECT stn_id, rec_date, CAST(substr(rec_date, 5, 2) AS INTEGER) AS month,
+           coalesce(tavg, tmax, tmin) AS temperature_raw,
+           CASE WHEN tavg IS NOT NULL THEN 'TAVG' WHEN tmax IS NOT NULL THEN 'TMAX' ELSE 'TMIN' END AS temp_source
+    FROM wide
+    WHERE substr(rec_date, 1, 4) = '2015' AND {yyyymmdd('rec_date')} IS NOT NULL
+      AND coalesce(tavg, tmax, tmin) IS NOT NULL
+),
+stats AS (
+    SELECT stn_id, month, avg(temperature_raw) AS mean_temperature, stddev_pop(temperature_raw) AS std_temperature
+    FROM days GROUP BY stn_id, month
+)
+SELECT d.stn_id, d.rec_date, d.temperature_raw, d.temp_source, s.mean_temperature, s.std_temperature,
+       (d.temperature_raw - s.mean_temperature) / s.std_temperature AS z_score
+FROM days d JOIN stats s USING (stn_id, month)
+WHERE s.std_temperature > 0 AND abs((d.temperature_raw - s.mean_temperature) / s.std_temperature) > 3
+"""
+
+FEED_CORRECTIONS_SQL = f"""
+WITH {FIRST_READING_CTE},
+{FEED_LINES_CTE},
+winners AS (
+    SELECT stn_id, rec_date, element, value, arrived_at, file_name, line_no FROM classified WHERE valid
+    QUALIFY row_number() OVER (PARTITION BY stn_id, rec_date, element
+                               ORDER BY arrived_at DESC, file_name DESC, line_no DESC) = 1
+)
+SELECT w.stn_id, w.rec_date, w.element, f.value AS first_value, w.value AS merged_value,
+       w.file_name, w.line_no, w.arrived_at
+FROM winners w JOIN first_value f USING (stn_id, rec_date, element)
+WHERE w.value <> f.value
+"""

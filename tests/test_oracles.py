@@ -83,6 +83,8 @@ CASES = {
     "report_grid": (table_jobs.run_report_grid, psql.REPORT_GRID_SQL, ["place", "report_date"]),
     "report_records": (report_jobs.run_report_records, psql.REPORT_RECORDS_SQL, ["place"]),
     "write_report": (report_jobs.run_write_report, psql.WRITE_REPORT_SQL, ["value"]),
+    "station_day_anomalies": (analytics.run_station_day_anomalies, psql.STATION_DAY_ANOMALIES_SQL, ["stn_id", "rec_date"]),
+    "feed_corrections": (feed.run_feed_corrections, psql.FEED_CORRECTIONS_SQL, ["stn_id", "rec_date", "element"]),
 }
 
 # Jobs over the whole warming window are compared on one folder only, to keep the suite short.
