@@ -394,3 +394,30 @@ def run_place_history_report(
         impact_months(d, settings).alias("impact_months"),
         elapsed_months(d, settings).alias("elapsed_months"),
     )
+
+
+def run_report_drift_by_month(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Mean report temperature per place and calendar month of the warming window, under the
+    flat factor and under the progressive scenario, side by side.
+
+    Both temperatures come from the same place-day rows of the window in one pass: the
+    flat one is the report's temperature, the progressive one is derived from the same
+    raw temperature and the date's elapsed months. Every place-day of the window counts,
+    whatever its pressure, since the temperature is defined for all of them.
+    """
+    from farcast.functions.measures import progressive_temperature
+
+    rows = backfill_frame(spark, data_dir, settings)
+    d = F.col("report_date")
+    month = F.concat(F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(d).cast("string"), 2, "0"))
+    progressive = progressive_temperature(F.col("temperature_raw"), d, settings)
+    return (
+        rows.select("place", month.alias("month"), "temperature", progressive.alias("progressive"))
+        .groupBy("place", "month")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg("temperature").alias("mean_flat"),
+            F.avg("progressive").alias("mean_progressive"),
+        )
+        .withColumn("difference", F.col("mean_progressive") - F.col("mean_flat"))
+    )

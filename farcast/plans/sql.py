@@ -729,3 +729,14 @@ SELECT w.stn_id, w.rec_date, w.element, f.value AS first_value, w.value AS merge
 FROM winners w JOIN first_value f USING (stn_id, rec_date, element)
 WHERE w.value <> f.value
 """
+
+REPORT_DRIFT_BY_MONTH_SQL = f"""
+WITH {PLACE_DAYS_CTE},
+{report_measures_cte(WINDOW_GRID)}
+SELECT place, strftime(report_date, '%Y-%m') AS month, count(*) AS days, avg(temperature) AS mean_flat,
+       avg(CASE WHEN abs(temperature_raw) > 50 THEN temperature_raw / 10 ELSE temperature_raw END
+           + 5e0 * elapsed_months / 36) AS mean_progressive,
+       avg(CASE WHEN abs(temperature_raw) > 50 THEN temperature_raw / 10 ELSE temperature_raw END
+           + 5e0 * elapsed_months / 36) - avg(temperature) AS difference
+FROM measured GROUP BY place, strftime(report_date, '%Y-%m')
+"""

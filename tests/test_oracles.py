@@ -85,10 +85,11 @@ CASES = {
     "write_report": (report_jobs.run_write_report, psql.WRITE_REPORT_SQL, ["value"]),
     "station_day_anomalies": (analytics.run_station_day_anomalies, psql.STATION_DAY_ANOMALIES_SQL, ["stn_id", "rec_date"]),
     "feed_corrections": (feed.run_feed_corrections, psql.FEED_CORRECTIONS_SQL, ["stn_id", "rec_date", "element"]),
+    "report_drift_by_month": (many_dates.run_report_drift_by_month, psql.REPORT_DRIFT_BY_MONTH_SQL, ["place", "month"]),
 }
 
 # Jobs over the whole warming window are compared on one folder only, to keep the suite short.
-ONE_FOLDER = {"report_backfill", "condition_calendar", "refresh_reports_on_late_readings"}
+ONE_FOLDER = {"report_backfill", "condition_calendar", "refresh_reports_on_late_readings", "report_drift_by_month"}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
