@@ -115,7 +115,7 @@ def run_place_day_weather(
 ) -> DataFrame:
     """Write the place-day weather table partitioned by day_key; return it as read back."""
     target = out_dir or new_run_dir(spark, "place-day-weather")
-    sinks.replace_table(place_day_weather(rp.load_inputs(spark, data_dir), settings), target, "day_key")
+    sinks.replace_table(place_day_weather(rp.load_inputs(spark, data_dir), settings), target, "day_key", small=True)
     schema = "place string, temperature_raw double, temp_source string, temperature double, condition string, day_key string"
     return spark.read.schema(schema).parquet(target).select(
         "place", "day_key", "temperature_raw", "temp_source", "temperature", "condition"
@@ -329,7 +329,9 @@ def write_backfill_chunk(spark, inputs, values, chunk, target, settings, small)
     staged = f"{target}/staging/{first:%Y%m%d}-{last:%Y%m%d}"
     sinks.replace_table(frame.select(*rp.REPORT_COLUMNS, "pressure_ok"), staged)
     rows = spark.read.parquet(staged)
-    sinks.replace_partitions(rows.where(F.col("pressure_ok")).select(*rp.REPORT_COLUMNS), f"{target}/report", "report_date")
+    sinks.replace_partitions(
+        rows.where(F.col("pressure_ok")).select(*rp.REPORT_COLUMNS), f"{target}/report", "report_date", small=True
+    )
     sinks.replace_partitions(
         rows.where(~F.col("pressure_ok")).select("place", "report_date", "pressure_pa"),
         f"{target}/pressure_quarantine",

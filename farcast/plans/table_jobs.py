@@ -134,7 +134,7 @@ def run_station_day_wide(
 ) -> DataFrame:
     """The station-day table, written partitioned by day and returned as read back."""
     target = out_dir or new_run_dir(spark, "station-day-wide")
-    sinks.replace_table(station_day_wide(tables.readings(spark, data_dir), settings), target, "rec_date")
+    sinks.replace_table(station_day_wide(tables.readings(spark, data_dir), settings), target, "rec_date", small=True)
     schema = "stn_id string, tavg double, tmax double, tmin double, prcp double, snow double, snwd double, rec_date string"
     return spark.read.schema(schema).parquet(target).select(
         "stn_id", "rec_date", "tavg", "tmax", "tmin", "prcp", "snow", "snwd"

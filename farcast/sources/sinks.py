@@ -39,11 +39,16 @@ def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...], small: bool
     execution then splits a value whose data exceeds the advisory partition size into
     several tasks (a day of a large fact table is written by many tasks in parallel, one
     file each) and merges values that are small, so file sizes follow the data instead
-    of a fixed count. A small side output (small=True, such as a quarantine) is instead
-    hashed on its partition values over a fixed number of tasks, so that its many tiny
-    partitions are written in parallel rather than merged into one task that writes them
-    in turn. With farcast.write.filesPerPartition set, rows of a value are spread over
-    that many buckets by a hash of the whole row.
+    of a fixed count. Use that for tables where one value's rows grow with the readings
+    (a day of readings, of merged readings, of answers to requests).
+
+    small=True is for tables where a value holds a bounded amount of data: rows per place
+    or per station (a report date of the backfill, a station-day day) or a side output
+    such as a quarantine. Rows are then hashed on the partition values over a fixed number
+    of tasks, so that many small partitions are written in parallel, one task each,
+    rather than merged into one task that writes them in turn. With
+    farcast.write.filesPerPartition set, rows of a value are spread over that many
+    buckets by a hash of the whole row.
     """
     if not partition_by:
         return df
