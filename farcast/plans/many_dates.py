@@ -138,7 +138,8 @@ def request_grid(
     """
     resolved = resolved_requests(requests, settings)
     coords = places.select("place", "latitude", "longitude", "elevation")
-    known = coords.select("place", F.lit(True).alias("known"))
+    # One left join both flags unknown places and brings the coordinates of known ones.
+    known = coords.withColumn("known", F.lit(True))
     flagged = join_dimension(resolved, known, "place", "left", settings.broadcast_max_rows)
     reason = F.when(F.col("status") == "invalid", F.lit("invalid_date")).when(
         F.col("place").isNotNull() & F.col("known").isNull(), F.lit("unknown_place")
@@ -147,12 +148,9 @@ def request_grid(
     quarantine = flagged.where(F.col("reason").isNotNull()).select(
         "request_id", "requested_at", "place", "status", "reason"
     )
-    valid = flagged.where(F.col("reason").isNull()).select("request_id", "place", "report_date")
-
-    named = join_dimension(
-        valid.where(F.col("place").isNotNull()), coords, "place", "inner", settings.broadcast_max_rows
-    )
-    everywhere = valid.where(F.col("place").isNull()).drop("place").withColumn(
+    valid = flagged.where(F.col("reason").isNull())
+    named = valid.where(F.col("place").isNotNull())
+    everywhere = valid.where(F.col("place").isNull()).select("request_id", "report_date").withColumn(
         "month_day", month_day(F.col("report_date"))
     )
     expanded = everywhere_grid(everywhere, coords, settings).drop("month_day", "bucket")
