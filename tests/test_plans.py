@@ -86,3 +86,16 @@ def test_nearest_station_matches_brute_force(spark, mid_dir):
     for place, (stn, d) in want.items():
         assert math.isclose(got[place][1], d, rel_tol=1e-9, abs_tol=1e-9), place
         assert got[place][0] == stn, place
+
+
+def test_window_reports_never_shuffle_the_date_grid(spark, mid_dir):
+    """The window grid is joined per baseline day key and expanded by a broadcast calendar."""
+    from farcast.plans import many_dates
+
+    plan = plan_text(many_dates.backfill_frame(spark, mid_dir))
+    shuffles = [
+        block for block in plan.split("\n\n")
+        if block.split("\n", 1)[0].rstrip().endswith(") Exchange") and "hashpartitioning(" in block
+    ]
+    assert shuffles and not any("report_date" in block for block in shuffles)
+    assert "BroadcastExchange" in plan
