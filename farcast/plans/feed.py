@@ -28,8 +28,15 @@ KEY = ("stn_id", "rec_date", "element")
 MERGED_COLUMNS = ("stn_id", "rec_date", "element", "value", "source", "arrived_at")
 MERGED_SCHEMA = (
     "stn_id string, element string, value double, source string, arrived_at timestamp, "
-    "file_name string, line_no bigint, rec_date string"
+    "file_name string, line_no bigint, rec_date string, stn_bucket int"
 )
+MERGED_PARTITIONS = ("rec_date", "stn_bucket")
+
+# Session setting that fixes the number of station buckets of a new merged store.
+STATION_BUCKETS_CONF = "farcast.feed.stationBuckets"
+# Readings rows per (day, bucket) partition that the automatic bucket count aims at.
+ROWS_PER_MERGED_PARTITION = 5_000_000
+MAX_STATION_BUCKETS = 256
 LINE_SCHEMA = (
     "file_name string, line_no bigint, arrived_at timestamp, stn_id string, element string, "
     "value double, reason string, rec_date string, arrival_day date"
@@ -78,6 +85,11 @@ def reading_candidates(readings: DataFrame, settings: ReportSettings = DEFAULT_S
     )
 
 
+def with_station_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add stn_bucket, a hash of the station id modulo the store's bucket count."""
+    return rows.withColumn("stn_bucket", F.pmod(F.xxhash64("stn_id"), F.lit(buckets)).cast("int"))
+
+
 def merged_readings(readings: DataFrame, feed: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The merged table as one lazy plan (no storage): readings plus every valid feed line."""
     lines = classified_lines(feed, settings)
@@ -87,7 +99,8 @@ def merged_readings(readings: DataFrame, feed: DataFrame, settings: ReportSettin
 class FeedStore:
     """The tables of a feed ingestion below one folder.
 
-    merged/      merged readings, partitioned by rec_date
+    merged/      merged readings, partitioned by rec_date and station bucket
+    layout/      the store's number of station buckets, fixed when merged/ is created
     lines/       every delivered line once, classified, partitioned by arrival_day
     quarantine/  invalid lines with file name, line number and reason, by arrival_day
     applied/     names of files whose lines have been applied
@@ -106,19 +119,48 @@ class FeedStore:
             return found
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def station_buckets(self) -> int:
+        """The number of station buckets of this store's merged table (1 before it exists)."""
+        layout = self.read("layout")
+        return 1 if layout is None else int(layout.first()["station_buckets"])
+
+    def _create_merged(self, rows: DataFrame, readings: DataFrame) -> None:
+        """Write the first merged table, choosing and recording its station buckets.
+
+        A feed batch touches few stations on many days (late lines reach back months), so
+        partitions by day alone would make every batch rewrite most of the store. Each day
+        is also split into station buckets, as many as keep a partition near
+        ROWS_PER_MERGED_PARTITION readings rows, so an upsert rewrites only the (day,
+        bucket) partitions its lines reach. Small stores keep one bucket per day.
+        """
+        configured = self.spark.conf.get(STATION_BUCKETS_CONF, None)
+        if configured:
+            buckets = int(configured)
+        else:
+            per_day = readings.count() / 366.0
+            buckets = int(min(MAX_STATION_BUCKETS, max(1, -(-per_day // ROWS_PER_MERGED_PARTITION))))
+        layout = self.spark.createDataFrame([(buckets,)], "station_buckets int")
+        sinks.replace_table(layout, self.path("layout"))
+        sinks.replace_table(with_station_bucket(rows, buckets), self.path("merged"), *MERGED_PARTITIONS)
+
     def ensure_merged(self, readings: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> None:
         """Create the merged table from the readings when it does not exist yet."""
         if self.read("merged") is None:
-            sinks.replace_table(reading_candidates(readings, settings), self.path("merged"), "rec_date")
+            self._create_merged(reading_candidates(readings, settings), readings)
+
+    def _upsert(self, name: str, schema: str, new: DataFrame, part, resolve, batch: str, small: bool = False) -> None:
+        """Rebuild the partitions that new rows touch: old rows of them plus new, resolved.
 
-    def _upsert(self, name: str, schema: str, new: DataFrame, part: str, resolve, batch: str, small: bool = False) -> None:
-        """Rebuild the partitions that new rows touch: old rows of them plus new, resolved."""
-        touched = new.select(part).distinct()
+        part is a partition column or a tuple of them; the semi-join on partition columns
+        lets Spark read only the touched partitions of the old table.
+        """
+        parts = [part] if isinstance(part, str) else list(part)
+        touched = new.select(*parts).distinct()
         old = self.read(name, schema)
-        rows = new if old is None else old.join(touched, part, "left_semi").unionByName(new)
+        rows = new if old is None else old.join(touched, parts, "left_semi").unionByName(new)
         staged = self.path(f"staging/{name}/{batch}")
         sinks.replace_table(resolve(rows), staged)
-        sinks.replace_partitions(self.spark.read.parquet(staged), self.path(name), part, small=small)
+        sinks.replace_partitions(self.spark.read.parquet(staged), self.path(name), *parts, small=small)
 
     def apply(self, lines: DataFrame, batch: str, readings: DataFrame | None = None,
               settings: ReportSettings = DEFAULT_SETTINGS) -> None:
@@ -144,9 +186,15 @@ class FeedStore:
         self._upsert("quarantine", quarantine_schema, invalid, "arrival_day", once, batch, small=True)
         if readings is not None and self.read("merged") is None:
             first = reading_candidates(readings, settings).unionByName(feed_candidates(batch_lines))
-            sinks.replace_table(merge_winners(first), self.path("merged"), "rec_date")
+            self._create_merged(merge_winners(first), readings)
         else:
-            self._upsert("merged", MERGED_SCHEMA, feed_candidates(batch_lines), "rec_date", merge_winners, batch)
+            buckets = self.station_buckets()
+
+            def resolve(rows):
+                return with_station_bucket(merge_winners(rows.drop("stn_bucket")), buckets)
+
+            new = with_station_bucket(feed_candidates(batch_lines), buckets)
+            self._upsert("merged", MERGED_SCHEMA, new, MERGED_PARTITIONS, resolve, batch)
         files = batch_lines.select("file_name").distinct()
         sinks.append_table(files, self.path("applied"))
 

@@ -91,3 +91,22 @@ def test_request_stream_restart_equals_batch_answers(spark, small_dir, scratch):
     assert rows_of(streamed, *cols) == rows_of(batch, *cols)
     quarantined = spark.read.parquet(f"{root}/request_quarantine")
     assert quarantined.count() == quarantined.select("request_id").distinct().count()
+
+
+def test_feed_store_with_station_buckets_gives_the_same_table(spark, small_dir, scratch):
+    """Forcing eight station buckets per day changes the layout, not the merged readings."""
+    readings, delivered = tables.readings(spark, small_dir), tables.reading_feed(spark, small_dir)
+    files = sorted(r["file_name"] for r in delivered.select("file_name").distinct().collect())
+    first, rest = delivered.where(F.col("file_name").isin(*files[: len(files) // 2])), delivered
+    spark.conf.set(feed.STATION_BUCKETS_CONF, "8")
+    try:
+        feed.ingest_feed(spark, readings, first, f"{scratch}/buckets")
+        bucketed = feed.ingest_feed(spark, readings, rest, f"{scratch}/buckets")
+    finally:
+        spark.conf.unset(feed.STATION_BUCKETS_CONF)
+    plain = feed.ingest_feed(spark, readings, delivered, f"{scratch}/plain")
+    assert bucketed.station_buckets() == 8 and plain.station_buckets() == 1
+    assert rows_of(bucketed.merged(), *feed.MERGED_COLUMNS) == rows_of(plain.merged(), *feed.MERGED_COLUMNS)
+    assert rows_of(bucketed.quarantine(), "file_name", "line_no", "reason") == rows_of(
+        plain.quarantine(), "file_name", "line_no", "reason"
+    )
