@@ -22,7 +22,7 @@ from farcast.functions.measures import (
     rescale,
     temperature_source,
 )
-from farcast.operators.grid import month_day, places_by_month_day, spread_rows
+from farcast.operators.grid import month_day, month_day_keys, places_by_month_day, spread_rows
 from farcast.operators.joins import is_small, join_dimension
 from farcast.operators.pivot import place_elements
 from farcast.plans import report as rp
@@ -167,9 +167,10 @@ def everywhere_grid(everywhere: DataFrame, coords: DataFrame, settings: ReportSe
     places carry a bucket of their name, each request is repeated once per bucket, and
     the join on (month_day, bucket) spreads one month-day over as many tasks as buckets.
     """
-    calendar = places_by_month_day(coords)
-    if is_small(calendar, settings.broadcast_max_rows):
-        return everywhere.join(F.broadcast(calendar), "month_day")
+    days = len(month_day_keys())
+    if is_small(coords, settings.broadcast_max_rows // days):
+        # places x 366 rows are within the limit: counted on the places, not the expansion.
+        return everywhere.join(F.broadcast(places_by_month_day(coords)), "month_day")
     buckets = max(1, int(everywhere.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salted_places = places_by_month_day(coords, buckets)
     salted_requests = everywhere.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
