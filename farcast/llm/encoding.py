@@ -11,13 +11,15 @@ from __future__ import annotations
 import functools
 import json
 import os
+import string
+from array import array
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 600_000
+STOPS = string.punctuation.replace("'", "")
 
 
 def default_tokenizer() -> str:
@@ -70,22 +72,67 @@ def unmarked(word: str) -> str:
     return word[1:] if word[0] == " " else " " + word
 
 
+def is_letters(word: str) -> bool:
+    """Whether a word is made of letters, which the pre-tokenizer takes as one run together
+    with the space before them."""
+    return (word[1:] if word[0] == " " else word).isalpha()
+
+
+def word_parts(word: str) -> tuple[str, ...]:
+    """Parts of a word, marked like first words, that are encoded on their own in the whole
+    text and in each of its prefixes; none where that isn't sure.
+
+    They are what stands before a line end, the line end and the rest, if no other white
+    space is next to it; or letters and the punctuation after them.
+    """
+    head, line_end, rest = word.partition("\n")
+    if line_end and head and rest and not head[-1].isspace() and not rest[0].isspace():
+        return head, " \n", " " + rest
+    letters = word.rstrip(STOPS)
+    if letters and letters != word and is_letters(letters):
+        return letters, " " + word[len(letters) :]
+    return ()
+
+
 class WordTable(dict):
-    """word -> what a function makes of it; emptied when it holds too many."""
+    """word -> what a function makes of it, for up to twice `limit` words.
+
+    When full, the table becomes the older half: words that are met again move back.
+    """
 
     def __init__(self, function, limit: int = MAX_WORDS):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.older = function, limit, {}
 
     def __missing__(self, word: str):
-        value = self[word] = self.function(word)
+        value = self.older.pop(word, None)
+        if value is None:
+            value = self.function(word)
+        self[word] = value
         return value
 
     def trim(self) -> None:
         if len(self) > self.limit:
+            self.older = dict(self)
             self.clear()
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1
+    characters for themselves, the others in ascending order from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+LETTERS = dict(enumerate(byte_letters()))
+
+
+def in_letters(text: str) -> str:
+    """The UTF-8 bytes of a text, each written as its letter."""
+    return text.encode("utf-8").decode("latin-1").translate(LETTERS)
+
+
 class TextEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers."""
 
@@ -93,11 +140,20 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(config)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordTable(lambda word: self.encode_whole(unmarked(word))) if starts_words_at_spaces(json.loads(config)) else None
+        self.tokenize = self.tokenizer.model.tokenize
+        self.words = WordTable(self.encode_word) if starts_words_at_spaces(json.loads(config)) else None
 
     def encode_whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return array("I", ids).tobytes()
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of one of space_words. Letters alone go to the model directly."""
+        if is_letters(word):
+            return array("I", [token.id for token in self.tokenize(in_letters(unmarked(word)))]).tobytes()
+        if parts := word_parts(word):
+            return b"".join(map(self.words.__getitem__, parts))
+        return self.encode_whole(unmarked(word))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for a null or an empty text."""

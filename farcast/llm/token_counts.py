@@ -13,7 +13,9 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcast import tables
-from farcast.llm.encoding import TextEncoder, WordTable, share_tokenizer, space_words, unmarked
+from farcast.llm.encoding import (
+    STOPS, TextEncoder, WordTable, in_letters, is_letters, share_tokenizer, space_words, unmarked, word_parts,
+)
 
 COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long"
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1
-    characters for themselves, the others in ascending order from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 class PrefixCounter:
     """Token counts of all prefixes of a text, as the tokenizer's own encoding has them."""
 
@@ -43,10 +39,9 @@ class PrefixCounter:
         model = json.loads(config)["model"]
         self.vocabulary = model["vocab"]
         self.longest = max(map(len, self.vocabulary), default=1)
-        self.letters = byte_letters()
         self.tokenize = self.encoder.tokenizer.model.tokenize
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words = WordTable(lambda word: self.word_counts(unmarked(word)))
+        self.words = WordTable(self.word_counts)
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether the encoding of both tokens' text is these two tokens."""
@@ -73,25 +68,29 @@ class PrefixCounter:
         return counts[1:]
 
     def word_counts(self, word: str) -> bytes:
-        """Counts after each character of a word, as little-endian 32-bit integers.
+        """Counts after each character of one of space_words, as 32-bit integers.
 
-        A word made of an optional space, letters and then other signs is split into the same
-        runs as each of its prefixes. White space or apostrophes inside a word can change the
-        split of what stands before them, so there each prefix is encoded.
+        Letters with the space before them, and punctuation after letters, are runs that stay
+        whole in each prefix. Other characters can change how what stands before them is split,
+        so there each prefix is encoded.
         """
-        body = word[1:] if word[:1] == " " else word
-        if not body or "'" in body or any(c.isspace() for c in body) or self.encoder.words is None or "<|" in body:
-            counts = [len(self.encoder.encode_whole(word[:end])) // 4 for end in range(1, len(word) + 1)]
-            return np.array(counts, dtype="<u4").tobytes()
-        counts, before = [], 0
-        for run, (start, end) in self.encoder.tokenizer.pre_tokenizer.pre_tokenize_str(word):
-            at = 0
-            in_run = self.run_counts(run)
-            for c in word[start:end]:
-                at += len(c.encode("utf-8"))
-                counts.append(before + in_run[at - 1])
-            before = counts[-1]
-        return np.array(counts, dtype="<u4").tobytes()
+        text = unmarked(word)
+        if is_letters(word) or (word[0] == " " and not word[1:].strip(STOPS)):
+            return array("I", self.character_counts(text)).tobytes()
+        if parts := word_parts(word):
+            counts, before = array("I"), 0
+            for part in parts:
+                counts.extend(before + n for n in array("I", self.words[part]))
+                before = counts[-1]
+            return counts.tobytes()
+        return array("I", [len(self.encoder.encode_whole(text[:end])) // 4 for end in range(1, len(text) + 1)]).tobytes()
+
+    def character_counts(self, run: str) -> list[int]:
+        counts = self.run_counts(in_letters(run))
+        if run.isascii():
+            return counts
+        ends = accumulate(len(c.encode("utf-8")) for c in run)
+        return [counts[end - 1] for end in ends]
 
     def counts(self, text: str | None) -> np.ndarray:
         """Token count of text[:i] at position i, from 0 to the length of the text."""
