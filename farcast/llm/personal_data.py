@@ -109,7 +109,7 @@ def proposals() -> Column:
     what the trees look at and `right`: true, false or null where the rules don't tell."""
     spans = "concat(" + ", ".join(matches_of(k, p) for k, p in SHAPES) + ")"
     checked = " ".join(f"when '{k}' then {passes(k, 'p.value')}" for k in KINDS[1:])
-    before, after = "substr(text, greatest(p.start - 1, 1), least(p.start, 2))", "substr(text, p.end + 1, 2)"
+    before, after = "substr(text, greatest(p.start - 4, 1), least(p.start, 5))", "substr(text, p.end + 1, 2)"
     return F.expr(f"""
         transform({spans}, p -> named_struct(
             'kind', p.kind, 'start', p.start, 'end', p.end, 'value', p.value,
@@ -118,7 +118,7 @@ def proposals() -> Column:
             'parts', size(split(p.value, '[^0-9]+')),
             'kind_number', case p.kind when 'ip' then 1 when 'card' then 2 else 3 end,
             'opened', cast(left(p.value, 1) in ('+', '(') as int),
-            'joined_before', cast({before} rlike '[\\\\p{{L}}_=]$|[+0-9][ ]?$' as int),
+            'joined_before', cast({before} rlike '[\\\\p{{L}}_=]$|[+][0-9]{{1,3}}[ ]?$' as int),
             'joined_after', cast({after} rlike '^[\\\\p{{L}}_=]' as int),
             'right', case
                 when exists(base, b -> b.kind = p.kind and b.start = p.start and b.end = p.end) then true
