@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma splits fields only when an even number of double quotes follows it, so commas
-# inside a quoted field stay part of the field.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after a comma or the start: quoted as a whole, or up to the next comma. A quote
+# that doesn't open and close a field is an ordinary character.
+_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 
 # Optional sign, digits with an optional fraction, or a bare fraction: 12, -3.5, +.25, 7.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -19,7 +19,7 @@ def csv_fields(line: Column) -> Column:
     Lines without quotes take the plain split, which avoids the look-ahead regex.
     """
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+        F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1))
     )
 
 
@@ -40,7 +40,7 @@ def strip_blanks(value: Column) -> Column:
 
 def drop_trailing_cr(value: Column) -> Column:
     """Remove one carriage return at the end of a line."""
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def drop_bom(value: Column) -> Column:

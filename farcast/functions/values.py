@@ -12,6 +12,12 @@ from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 _READING = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 
 
+# Plausible range of a daily temperature in tenths of a degree, and the largest plausible
+# daily precipitation in tenths of a millimetre; beyond them a value is a sentinel or absurd.
+PLAUSIBLE_LOW, PLAUSIBLE_HIGH = -900.0, 600.0
+PLAUSIBLE_RAIN = 20_000.0
+
+
 def value_num(value: Column) -> Column:
     """The numeric reading, or null when the text is not a plain signed decimal.
 

@@ -2,24 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def month_day_keys() -> list[str]:
-    """The 366 month-day keys MMdd of a leap year, 0101 to 1231, 29 February included."""
-    start = dt.date(2000, 1, 1)
-    return [(start + dt.timedelta(days=i)).strftime("%m%d") for i in range(366)]
-
-
-def month_day(date: Column) -> Column:
-    return F.concat(
-        F.lpad(F.month(date).cast("string"), 2, "0"), F.lpad(F.dayofmonth(date).cast("string"), 2, "0")
-    )
-
-
 def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over the session's shuffle partition count before a generator multiplies them.
 
@@ -35,36 +21,13 @@ def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, F.xxhash64(*keys))
 
 
-def places_by_month_day(places: DataFrame, buckets: int = 1) -> DataFrame:
-    """Each place once per calendar month-day: a generator over a fixed calendar, not a join.
+def with_every_place(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Each row once with each place: an equi-join on a bucket of the place's name.
 
-    With buckets > 1 each row also carries its place's bucket (a hash of the place), so a
-    join on the month-day can add the bucket to its key and spread one month-day's places
-    over that many tasks.
+    Each row goes to every bucket and each place to one, so the pairs spread over as many
+    tasks as there are shuffle partitions, whatever dates the rows ask for.
     """
-    keys = F.array(*[F.lit(k) for k in month_day_keys()])
-    out = spread_rows(places, "place").select("*", F.explode(keys).alias("month_day"))
-    if buckets > 1:
-        out = out.withColumn("bucket", place_bucket(F.col("place"), buckets))
-    return out
-
-
-def place_bucket(place: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(place), F.lit(buckets)).cast("int")
-
-
-def place_date_grid(places: DataFrame, dates: DataFrame, date_col: str = "report_date") -> DataFrame:
-    """All (place, date) pairs of a place table and a table of distinct dates.
-
-    Places are expanded over the 366 month-days and the dates are keyed by their month-day,
-    so the pairing is an equi-join on that key: no keyless join, and a month-day key holds
-    at most one date per requested year.
-    """
-    keyed = dates.select(F.col(date_col), month_day(F.col(date_col)).alias("month_day"))
-    return places_by_month_day(places).join(keyed, "month_day").drop("month_day")
-
-
-def date_range_grid(places: DataFrame, first: dt.date, last: dt.date, date_col: str = "report_date") -> DataFrame:
-    """Each place once per day from first to last inclusive, generated per place row."""
-    days = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
-    return spread_rows(places, "place").select("*", F.explode(days).alias(date_col))
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_buckets = places.withColumn("place_bucket", F.pmod(F.xxhash64("place"), F.lit(buckets)).cast("int"))
+    spread = rows.withColumn("place_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return spread.join(in_buckets, "place_bucket").drop("place_bucket")

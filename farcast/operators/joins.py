@@ -1,28 +1,19 @@
-"""Joining a large table to a dimension without moving the large table when possible."""
+"""Joining raw readings to a dimension without moving the readings when possible."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from farcast.workspace import new_run_dir
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when the frame holds at most max_rows rows.
 
-    Counting stops after max_rows + 1 rows, so the check is cheap even when it fails.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(
-    fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000
-) -> DataFrame:
-    """Join fact to dim, broadcasting dim only after checking that it is small.
+def join_dimension(readings: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join readings to dim, which is written once so that Spark knows its size in bytes.
 
-    A broadcast join leaves the fact table where it is, so a station that holds a large
-    share of the rows does not end up in one task. Beyond the limit the join falls back
-    to a shuffle join, where adaptive execution splits skewed partitions.
+    Below spark.sql.autoBroadcastJoinThreshold it is then broadcast and the readings stay
+    where they are, so a station that holds a large share of the rows does not end up in one
+    task. Beyond it the join shuffles, and adaptive execution splits skewed partitions.
     """
-    if is_small(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
+    spark, path = dim.sparkSession, new_run_dir(dim.sparkSession, "dimension")
+    dim.write.parquet(path)
+    return readings.join(spark.read.schema(dim.schema).parquet(path), on, how)

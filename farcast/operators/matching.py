@@ -18,12 +18,10 @@ def place_stations(places: DataFrame, stations: DataFrame) -> DataFrame:
     return places.select("place", "name").join(names, "name").select("place", "name", "stn_id")
 
 
-def place_observations(
-    readings: DataFrame, matches: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def place_observations(readings: DataFrame, matches: DataFrame) -> DataFrame:
     """Each reading of a matched station, once per place that the station serves."""
     pairs = matches.select("place", "stn_id").distinct()
-    joined = join_dimension(readings, pairs, "stn_id", "inner", settings.broadcast_max_rows)
+    joined = join_dimension(readings, pairs, "stn_id")
     return joined.select("place", "seq", "stn_id", "element", "value")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farcast.functions.values import null_if_missing
 from farcast.operators.first import element_columns, station_day_first
-from farcast.operators.joins import join_dimension
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 
 ELEMENT_VALUES = tuple(e.lower() for e in DEFAULT_SETTINGS.elements)
@@ -24,7 +23,7 @@ def fold_to_places(
     null only after the choice, so a chosen -999 is never replaced by a later reading.
     """
     pairs = matches.select("place", "stn_id").distinct()
-    joined = join_dimension(station_first, pairs, "stn_id", "inner", settings.broadcast_max_rows)
+    joined = station_first.join(pairs, "stn_id")
     aggs = []
     for e in settings.elements:
         v, o = f"{e.lower()}_value", f"{e.lower()}_order"

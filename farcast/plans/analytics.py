@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farcast import tables
@@ -10,6 +10,7 @@ from farcast.functions.dates import is_baseline_day, warming_phase
 from farcast.functions.measures import condition, first_temperature, temperature_source
 from farcast.functions.values import is_missing_value, value_num
 from farcast.operators.first import station_day_wide
+from farcast.functions.values import PLAUSIBLE_HIGH, PLAUSIBLE_LOW
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 from farcast.sources.catalog import scan_stations
 from farcast.sources.requests import parse_report_dates
@@ -160,15 +161,15 @@ def run_request_summary(spark: SparkSession, data_dir: str, settings: ReportSett
     return request_summary(tables.report_requests(spark, data_dir), settings)
 
 
-def station_day_anomalies(wide: DataFrame, limit: float = 3.0, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Station-days whose temperature departs from the station's own monthly mean by more
-    than ``limit`` population standard deviations: likely bad readings to check before
-    they reach reports.
+def station_day_anomalies(wide: DataFrame, limit: float = 5.0, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Station-days whose temperature is impossible or far from the station's own month:
+    likely bad readings to check before they reach reports.
 
     The temperature is that of the report (average, else maximum, else minimum), over real
-    baseline-year dates. A station-month holds at most 31 station-days, so its statistics
-    are one hash aggregation whose groups stay small however busy a station is; they are
-    joined back to the station-days on (stn_id, month).
+    baseline-year dates. Far means more than ``limit`` robust deviations from the median:
+    those come from the median distance to it, at least one degree, which a few bad days
+    can't widen, so months of few days flag them too. A station-month holds at most 31
+    station-days, so both medians are taken over small groups however busy a station is.
     """
     days = wide.where(is_baseline_day(F.col("rec_date"), settings)).select(
         "stn_id",
@@ -177,20 +178,15 @@ def station_day_anomalies(wide: DataFrame, limit: float = 3.0, settings: ReportS
         first_temperature(F.col("tavg"), F.col("tmax"), F.col("tmin")).alias("temperature_raw"),
         temperature_source(F.col("tavg"), F.col("tmax"), F.col("tmin")).alias("temp_source"),
     ).where(F.col("temperature_raw").isNotNull())
-    stats = days.groupBy("stn_id", "month").agg(
-        F.avg("temperature_raw").alias("mean_temperature"),
-        F.stddev_pop("temperature_raw").alias("std_temperature"),
-    )
-    z = (F.col("temperature_raw") - F.col("mean_temperature")) / F.col("std_temperature")
-    return (
-        days.join(stats, ["stn_id", "month"])
-        .where(F.col("std_temperature") > 0)
-        .select(
-            "stn_id", "rec_date", "temperature_raw", "temp_source", "mean_temperature", "std_temperature",
-            z.alias("z_score"),
-        )
-        .where(F.abs(F.col("z_score")) > F.lit(limit))
-    )
+    month = Window.partitionBy("stn_id", "month")
+    t = F.col("temperature_raw")
+    placed = days.withColumn("median_temperature", F.median(t).over(month))
+    placed = placed.withColumn("distance", F.abs(t - F.col("median_temperature")))
+    placed = placed.withColumn("deviation", F.greatest(F.median("distance").over(month) * F.lit(1.4826), F.lit(10.0)))
+    score = (t - F.col("median_temperature")) / F.col("deviation")
+    return placed.select(
+        "stn_id", "rec_date", "temperature_raw", "temp_source", "median_temperature", "deviation", score.alias("score")
+    ).where((F.abs("score") > F.lit(limit)) | ~t.between(PLAUSIBLE_LOW, PLAUSIBLE_HIGH))
 
 
 def run_station_day_anomalies(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

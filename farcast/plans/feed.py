@@ -13,6 +13,8 @@ folder, so the partitions being replaced are never read while they are written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +38,22 @@ MERGED_PARTITIONS = ("rec_date", "stn_bucket")
 STATION_BUCKETS_CONF = "farcast.feed.stationBuckets"
 # Readings rows per (day, bucket) partition that the automatic bucket count aims at.
 ROWS_PER_MERGED_PARTITION = 5_000_000
-MAX_STATION_BUCKETS = 256
+PARTITIONS = {"merged": MERGED_PARTITIONS, "lines": ("arrival_day",), "quarantine": ("arrival_day",)}
+SWAP_SCHEMA = "name string, batch string, done boolean"
 LINE_SCHEMA = (
     "file_name string, line_no bigint, arrived_at timestamp, stn_id string, element string, "
     "value double, reason string, rec_date string, arrival_day date"
 )
 
 
+LINE_COLUMNS = [c.split()[0] for c in LINE_SCHEMA.split(", ")]
+
+
+def once(rows: DataFrame) -> DataFrame:
+    """Each delivered line once."""
+    return rows.dropDuplicates(["file_name", "line_no"])
+
+
 def classified_lines(feed: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Feed lines once each, with trimmed fields, numeric value, reason and arrival day."""
     rows = classify_feed_rows(unique_lines(scan_observations(feed)), settings)
@@ -105,6 +116,7 @@ class FeedStore:
     quarantine/  invalid lines with file name, line number and reason, by arrival_day
     applied/     names of files whose lines have been applied
     staging/     partitions being rebuilt
+    swaps/       replacements of partitions, each recorded before it starts and when it is done
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -138,29 +150,57 @@ class FeedStore:
             buckets = int(configured)
         else:
             per_day = readings.count() / 366.0
-            buckets = int(min(MAX_STATION_BUCKETS, max(1, -(-per_day // ROWS_PER_MERGED_PARTITION))))
+            buckets = int(max(1, -(-per_day // ROWS_PER_MERGED_PARTITION)))
         layout = self.spark.createDataFrame([(buckets,)], "station_buckets int")
         sinks.replace_table(layout, self.path("layout"))
-        sinks.replace_table(with_station_bucket(rows, buckets), self.path("merged"), *MERGED_PARTITIONS)
+        sinks.replace_whole_table(with_station_bucket(rows, buckets), self.path("merged"), *MERGED_PARTITIONS)
+
+    def has_merged(self) -> bool:
+        """Whether the merged table was created and finished."""
+        return sinks.read_whole_table(self.spark, self.path("merged"), MERGED_SCHEMA) is not None
+
+    def _record_swap(self, name: str, batch: str, done: bool) -> None:
+        row = self.spark.createDataFrame([(name, batch, done)], SWAP_SCHEMA)
+        sinks.append_table(row, self.path("swaps"))
+
+    def _swap(self, name: str, batch: str) -> None:
+        staged = self.spark.read.parquet(self.path(f"staging/{name}/{batch}"))
+        sinks.replace_partitions(staged, self.path(name), *PARTITIONS[name], small=name == "quarantine")
+        self._record_swap(name, batch, True)
+
+    def finish_swaps(self) -> None:
+        """Repeat replacements that an earlier run began and didn't finish, from their staged
+        copies: the partitions they were replacing may be gone."""
+        swaps = self.read("swaps", SWAP_SCHEMA)
+        if swaps is not None:
+            open_swaps = swaps.groupBy("name", "batch").agg(F.max("done").alias("done")).where("not done")
+            for row in open_swaps.orderBy("batch", "name").collect():
+                self._swap(row["name"], row["batch"])
 
     def ensure_merged(self, readings: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> None:
         """Create the merged table from the readings when it does not exist yet."""
-        if self.read("merged") is None:
+        if not self.has_merged():
             self._create_merged(reading_candidates(readings, settings), readings)
 
-    def _upsert(self, name: str, schema: str, new: DataFrame, part, resolve, batch: str, small: bool = False) -> None:
+    def _upsert(self, name: str, schema: str, new: DataFrame, resolve, batch: str) -> None:
         """Rebuild the partitions that new rows touch: old rows of them plus new, resolved.
 
-        part is a partition column or a tuple of them; the semi-join on partition columns
-        lets Spark read only the touched partitions of the old table.
+        The semi-join on partition columns lets Spark read only the touched partitions of the
+        old table. The swap is recorded once its staged copy is complete.
         """
-        parts = [part] if isinstance(part, str) else list(part)
+        parts, batch = list(PARTITIONS[name]), f"{batch}-{uuid.uuid4().hex[:8]}"
         touched = new.select(*parts).distinct()
         old = self.read(name, schema)
         rows = new if old is None else old.join(touched, parts, "left_semi").unionByName(new)
         staged = self.path(f"staging/{name}/{batch}")
         sinks.replace_table(resolve(rows), staged)
-        sinks.replace_partitions(self.spark.read.parquet(staged), self.path(name), *parts, small=small)
+        self._record_swap(name, batch, False)
+        self._swap(name, batch)
+
+    def record_lines(self, lines: DataFrame, batch: str) -> None:
+        """Keep classified lines once each, by arrival day."""
+        self.finish_swaps()
+        self._upsert("lines", LINE_SCHEMA, lines.select(*LINE_COLUMNS), once, batch)
 
     def apply(self, lines: DataFrame, batch: str, readings: DataFrame | None = None,
               settings: ReportSettings = DEFAULT_SETTINGS) -> None:
@@ -170,21 +210,19 @@ class FeedStore:
         from the readings and this batch together, in one write, instead of being written
         from the readings first and then rewritten almost whole by the first upsert.
         """
-        lines = lines.select(*[c.split()[0] for c in LINE_SCHEMA.split(", ")])
+        self.finish_swaps()
+        lines = lines.select(*LINE_COLUMNS)
         staged = self.path(f"staging/batch/{batch}")
         sinks.replace_table(lines, staged)
         batch_lines = self.spark.read.parquet(staged)
 
-        def once(rows):
-            return rows.dropDuplicates(["file_name", "line_no"])
-
-        self._upsert("lines", LINE_SCHEMA, batch_lines, "arrival_day", once, batch)
+        self._upsert("lines", LINE_SCHEMA, batch_lines, once, batch)
         invalid = batch_lines.where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "arrived_at", "reason", "arrival_day"
         )
         quarantine_schema = "file_name string, line_no bigint, arrived_at timestamp, reason string, arrival_day date"
-        self._upsert("quarantine", quarantine_schema, invalid, "arrival_day", once, batch, small=True)
-        if readings is not None and self.read("merged") is None:
+        self._upsert("quarantine", quarantine_schema, invalid, once, batch)
+        if readings is not None and not self.has_merged():
             first = reading_candidates(readings, settings).unionByName(feed_candidates(batch_lines))
             self._create_merged(merge_winners(first), readings)
         else:
@@ -194,7 +232,7 @@ class FeedStore:
                 return with_station_bucket(merge_winners(rows.drop("stn_bucket")), buckets)
 
             new = with_station_bucket(feed_candidates(batch_lines), buckets)
-            self._upsert("merged", MERGED_SCHEMA, new, MERGED_PARTITIONS, resolve, batch)
+            self._upsert("merged", MERGED_SCHEMA, new, resolve, batch)
         files = batch_lines.select("file_name").distinct()
         sinks.append_table(files, self.path("applied"))
 
@@ -225,9 +263,8 @@ def ingest_feed(
     a file applied but not yet recorded is applied again harmlessly, because the merge
     rule is idempotent.
     """
-    import uuid
-
     store = FeedStore(spark, root)
+    store.finish_swaps()
     applied = store.applied_files()
     pending = feed if applied is None else feed.join(applied, "file_name", "left_anti")
     store.apply(classified_lines(pending, settings), f"batch-{uuid.uuid4().hex[:12]}", readings, settings)

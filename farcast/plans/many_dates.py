@@ -22,8 +22,8 @@ from farcast.functions.measures import (
     rescale,
     temperature_source,
 )
-from farcast.operators.grid import month_day, month_day_keys, places_by_month_day, spread_rows
-from farcast.operators.joins import is_small, join_dimension
+from farcast.operators.grid import spread_rows, with_every_place
+from farcast.operators.joins import join_dimension
 from farcast.operators.pivot import place_elements
 from farcast.plans import report as rp
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
@@ -45,39 +45,32 @@ def place_day_values(inputs: rp.ReportInputs, settings: ReportSettings = DEFAULT
 
 
 def attach_values(
-    grid: DataFrame,
-    values: DataFrame,
-    settings: ReportSettings = DEFAULT_SETTINGS,
-    values_are_small: bool = False,
+    grid: DataFrame, values: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Left-join each grid row to its place's values for the baseline day of its date.
-
-    When the values table is known to be small it is broadcast, so that many requests for
-    one place and date never meet in one task.
-    """
+    """Left-join each grid row to its place's values for the baseline day of its date."""
     keyed = grid.withColumn("rec_date", baseline_day_key(F.col("report_date"), settings))
-    right = F.broadcast(values) if values_are_small else values
-    return keyed.join(right, ["place", "rec_date"], "left")
+    return keyed.join(values, ["place", "rec_date"], "left")
 
 
 def report_from_grid(
-    grid: DataFrame,
-    values: DataFrame,
-    settings: ReportSettings = DEFAULT_SETTINGS,
-    values_are_small: bool = False,
+    grid: DataFrame, values: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Full report measures for every (place, report_date) grid row, valid or not."""
-    return rp.derive_report(attach_values(grid, values, settings, values_are_small), settings)
+    return rp.derive_report(attach_values(grid, values, settings), settings)
 
 
 def materialise_place_days(
-    spark: SparkSession, inputs: rp.ReportInputs, path: str, settings: ReportSettings = DEFAULT_SETTINGS
+    spark: SparkSession, inputs: rp.ReportInputs, path: str, settings: ReportSettings = DEFAULT_SETTINGS, resume: bool = False
 ) -> DataFrame:
-    """Write the place-day values once (kept on rerun) and return the written table."""
-    existing = sinks.read_parquet_if_exists(spark, path)
-    if existing is None:
-        sinks.replace_table(place_day_values(inputs, settings), path)
-    return spark.read.schema(PLACE_DAY_SCHEMA).parquet(path)
+    """Write the place-day values and return the written table.
+
+    resume keeps the table of an earlier run over the same inputs, if that run finished it.
+    """
+    written = sinks.read_whole_table(spark, path, PLACE_DAY_SCHEMA) if resume else None
+    if written is None:
+        sinks.replace_whole_table(place_day_values(inputs, settings), path)
+        written = spark.read.schema(PLACE_DAY_SCHEMA).parquet(path)
+    return written
 
 
 # ---------------------------------------------------------------- place by baseline day
@@ -133,14 +126,13 @@ def request_grid(
     """Split requests into report grid rows and quarantined requests.
 
     A request with a place must name a listed place exactly; one without a place covers
-    every place. Requests covering every place are joined to the places expanded over the
-    calendar month-days, an equi-join on month-day. Returns (grid, quarantine).
+    every place. Returns (grid, quarantine).
     """
     resolved = resolved_requests(requests, settings)
     coords = places.select("place", "latitude", "longitude", "elevation")
     # One left join both flags unknown places and brings the coordinates of known ones.
     known = coords.withColumn("known", F.lit(True))
-    flagged = join_dimension(resolved, known, "place", "left", settings.broadcast_max_rows)
+    flagged = resolved.join(known, "place", "left")
     reason = F.when(F.col("status") == "invalid", F.lit("invalid_date")).when(
         F.col("place").isNotNull() & F.col("known").isNull(), F.lit("unknown_place")
     )
@@ -150,42 +142,19 @@ def request_grid(
     )
     valid = flagged.where(F.col("reason").isNull())
     named = valid.where(F.col("place").isNotNull())
-    everywhere = valid.where(F.col("place").isNull()).select("request_id", "report_date").withColumn(
-        "month_day", month_day(F.col("report_date"))
-    )
-    expanded = everywhere_grid(everywhere, coords, settings).drop("month_day", "bucket")
+    expanded = with_every_place(valid.where(F.col("place").isNull()).select("request_id", "report_date"), coords)
     cols = ["request_id", "place", "report_date", "latitude", "longitude", "elevation"]
     return named.select(*cols).unionByName(expanded.select(*cols)), quarantine
 
 
-def everywhere_grid(everywhere: DataFrame, coords: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Requests without a place, paired with every place on their month-day.
-
-    When the places expanded over the 366 month-days fit the broadcast limit they are
-    broadcast. Otherwise the shuffle join would have only 366 distinct keys, and the
-    month-day that many requests ask for would sit in one task, so the key is salted:
-    places carry a bucket of their name, each request is repeated once per bucket, and
-    the join on (month_day, bucket) spreads one month-day over as many tasks as buckets.
-    """
-    days = len(month_day_keys())
-    if is_small(coords, settings.broadcast_max_rows // days):
-        # places x 366 rows are within the limit: counted on the places, not the expansion.
-        return everywhere.join(F.broadcast(places_by_month_day(coords)), "month_day")
-    buckets = max(1, int(everywhere.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted_places = places_by_month_day(coords, buckets)
-    salted_requests = everywhere.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
-    return salted_requests.join(salted_places, ["month_day", "bucket"])
-
-
 def requested_report_frame(
     inputs: rp.ReportInputs,
     requests: DataFrame,
     values: DataFrame,
     settings: ReportSettings = DEFAULT_SETTINGS,
-    values_are_small: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     grid, quarantine = request_grid(requests, inputs.places, settings)
-    return report_from_grid(grid, values, settings, values_are_small), quarantine
+    return report_from_grid(grid, values, settings), quarantine
 
 
 def run_requested_reports(
@@ -193,42 +162,33 @@ def run_requested_reports(
 ) -> DataFrame:
     """Answer every report request in one job.
 
-    Writes: place_days/ (the values table), answers/ (valid rows, partitioned by
-    report_date), pressure_quarantine/ and request_quarantine/. Returns answers/ read back.
+    Writes: place_days/ (the values table), answers/ (all rows, partitioned by report_date,
+    with pressure_ok) and request_quarantine/. Returns the answers with a valid pressure.
     """
     target = out_dir or new_run_dir(spark, "requested-reports")
     inputs = rp.load_inputs(spark, data_dir)
     values = materialise_place_days(spark, inputs, f"{target}/place_days", settings)
-    small = is_small(values, settings.broadcast_max_rows)
-    frame, quarantine = requested_report_frame(
-        inputs, tables.report_requests(spark, data_dir), values, settings, small
-    )
-    write_request_outputs(spark, frame, quarantine, target)
+    frame, quarantine = requested_report_frame(inputs, tables.report_requests(spark, data_dir), values, settings)
+    write_request_outputs(frame, quarantine, target)
     return read_answers(spark, f"{target}/answers")
 
 
-def write_request_outputs(spark: SparkSession, frame: DataFrame, quarantine: DataFrame, target: str) -> None:
+def write_request_outputs(frame: DataFrame, quarantine: DataFrame, target: str) -> None:
     sinks.replace_table(quarantine, f"{target}/request_quarantine")
-    sinks.replace_table(frame.select(*REQUEST_COLUMNS, "pressure_ok"), f"{target}/rows")
-    rows = spark.read.parquet(f"{target}/rows")
-    sinks.replace_table(
-        rows.where(~F.col("pressure_ok")).select("request_id", "place", "report_date", "pressure_pa"),
-        f"{target}/pressure_quarantine",
-    )
-    sinks.replace_table(
-        rows.where(F.col("pressure_ok")).select(*REQUEST_COLUMNS), f"{target}/answers", "report_date"
-    )
+    sinks.replace_table(frame.select(*REQUEST_COLUMNS, "pressure_ok"), f"{target}/answers", "report_date")
 
 
 ANSWER_SCHEMA = (
     "request_id bigint, place string, report_time string, latitude double, longitude double, "
     "elevation double, condition string, temperature double, temp_source string, "
-    "pressure_pa double, humidity double, report_date date"
+    "pressure_pa double, humidity double, pressure_ok boolean, report_date date"
 )
 
 
-def read_answers(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ANSWER_SCHEMA).parquet(path).select(*REQUEST_COLUMNS)
+def read_answers(spark: SparkSession, path: str, valid: bool = True) -> DataFrame:
+    """The answers with a valid pressure, or those held back for an invalid one."""
+    rows = spark.read.schema(ANSWER_SCHEMA).parquet(path)
+    return rows.where(F.col("pressure_ok") == F.lit(valid)).select(*REQUEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- warming window
@@ -259,7 +219,6 @@ def window_report_frame(
     dates: list[dt.date],
     settings: ReportSettings = DEFAULT_SETTINGS,
     places: DataFrame | None = None,
-    values_are_small: bool = False,
 ) -> DataFrame:
     """Report measures for each place on each of the given dates.
 
@@ -275,8 +234,7 @@ def window_report_frame(
     )
     keys = sorted({day_key_text(d, settings) for d in dates})
     key_grid = spread_rows(coords, "place").select("*", F.explode(F.array(*[F.lit(k) for k in keys])).alias("rec_date"))
-    right = F.broadcast(values) if values_are_small else values
-    valued = key_grid.join(right, ["place", "rec_date"], "left")
+    valued = key_grid.join(values, ["place", "rec_date"], "left")
     framed = valued.join(F.broadcast(window_calendar(spark, dates, settings)), "rec_date")
     return rp.derive_report(framed, settings)
 
@@ -284,7 +242,7 @@ def window_report_frame(
 BACKFILL_SCHEMA = (
     "place string, report_time string, latitude double, longitude double, elevation double, "
     "condition string, temperature double, temp_source string, pressure_pa double, "
-    "humidity double, report_date date"
+    "humidity double, pressure_ok boolean, report_date date"
 )
 
 
@@ -306,8 +264,7 @@ def run_report_backfill(
     """
     target = out_dir or new_run_dir(spark, "report-backfill")
     inputs = rp.load_inputs(spark, data_dir)
-    values = materialise_place_days(spark, inputs, f"{target}/place_days", settings)
-    small = is_small(values, settings.broadcast_max_rows)
+    values = materialise_place_days(spark, inputs, f"{target}/place_days", settings, resume=True)
     manifest = sinks.read_parquet_if_exists(spark, f"{target}/manifest")
     done = set()
     if manifest is not None:
@@ -317,26 +274,14 @@ def run_report_backfill(
     for n, chunk in enumerate(chunks):
         if stop_after_chunks is not None and n >= stop_after_chunks:
             break
-        write_backfill_chunk(spark, inputs, values, chunk, target, settings, small)
-    return spark.read.schema(BACKFILL_SCHEMA).parquet(f"{target}/report").select(*rp.REPORT_COLUMNS)
-
-
-def write_backfill_chunk(spark, inputs, values, chunk, target, settings, small) -> None:
-    """Write one chunk of consecutive days, then record the days in the manifest."""
-    first, last = chunk[0], chunk[-1]
-    frame = window_report_frame(inputs, values, chunk, settings, values_are_small=small)
-    staged = f"{target}/staging/{first:%Y%m%d}-{last:%Y%m%d}"
-    sinks.replace_table(frame.select(*rp.REPORT_COLUMNS, "pressure_ok"), staged)
-    rows = spark.read.parquet(staged)
-    sinks.replace_partitions(
-        rows.where(F.col("pressure_ok")).select(*rp.REPORT_COLUMNS), f"{target}/report", "report_date", small=True
-    )
-    sinks.replace_partitions(
-        rows.where(~F.col("pressure_ok")).select("place", "report_date", "pressure_pa"),
-        f"{target}/pressure_quarantine",
-        "report_date",
-        small=True,
-    )
+        write_backfill_chunk(spark, inputs, values, chunk, target, settings)
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(f"{target}/report").where("pressure_ok").select(*rp.REPORT_COLUMNS)
+
+
+def write_backfill_chunk(spark, inputs, values, chunk, target, settings) -> None:
+    """Write one chunk of consecutive days, invalid pressures flagged, then record the days."""
+    frame = window_report_frame(inputs, values, chunk, settings)
+    sinks.replace_partitions(frame.select(*rp.REPORT_COLUMNS, "pressure_ok"), f"{target}/report", "report_date", small=True)
     days = spark.createDataFrame([(d,) for d in chunk], "report_date date")
     sinks.append_table(days, f"{target}/manifest")
 
@@ -381,8 +326,8 @@ def run_place_history_report(
     inputs = rp.load_inputs(spark, data_dir)
     one = inputs.places.where(F.col("place") == F.lit(chosen))
     matches = inputs.matches.where(F.col("place") == F.lit(chosen))
-    values = place_elements(inputs.readings, matches, settings)
-    frame = window_report_frame(inputs, values, window_dates(settings), settings, places=one).where(F.col("pressure_ok"))
+    readings = join_dimension(inputs.readings, matches.select("stn_id").distinct(), "stn_id", "left_semi")
+    frame = window_report_frame(inputs, place_elements(readings, matches, settings), window_dates(settings), settings, places=one).where(F.col("pressure_ok"))
     d = F.col("report_date")
     return frame.select(
         "place",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farcast import tables
 from farcast.functions.dates import is_baseline_day
 from farcast.functions.measures import first_temperature
+from farcast.functions.values import PLAUSIBLE_HIGH, PLAUSIBLE_LOW, PLAUSIBLE_RAIN
 from farcast.operators.first import station_day_wide
 from farcast.operators.graph import identity_groups
 from farcast.operators.nearest import nearest_by_grid
@@ -16,11 +17,6 @@ from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 from farcast.sources.catalog import scan_stations
 from farcast.sources.places import report_places, scan_places
 
-# Plausible range of a daily temperature in tenths of a degree; outside it a value is a
-# sentinel or an absurd reading and is not used for fitting.
-PLAUSIBLE_LOW, PLAUSIBLE_HIGH = -900.0, 600.0
-
-
 def _plausible(c):
     return c.isNotNull() & (c >= PLAUSIBLE_LOW) & (c <= PLAUSIBLE_HIGH)
 
@@ -83,7 +79,7 @@ def impute_tavg(wide: DataFrame, model: dict) -> DataFrame:
 def run_impute_tavg_learned(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    wide = station_day_wide(tables.readings(spark, data_dir), settings)
+    wide = station_day_wide(tables.readings(spark, data_dir), settings).checkpoint()
     return impute_tavg(wide, fit_tavg(wide, settings))
 
 
@@ -105,12 +101,16 @@ def run_station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def monthly_profiles(wide: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per station: mean temperature and mean precipitation of each month, as columns."""
+    """Per station: mean temperature and mean precipitation of each month, as columns.
+
+    Implausible values count as missing.
+    """
+    temperatures = [F.when(_plausible(F.col(c)), F.col(c)) for c in ("tavg", "tmax", "tmin")]
     days = wide.where(is_baseline_day(F.col("rec_date"), settings)).select(
         "stn_id",
         F.substring("rec_date", 5, 2).cast("int").alias("month"),
-        first_temperature(F.col("tavg"), F.col("tmax"), F.col("tmin")).alias("t"),
-        "prcp",
+        first_temperature(*temperatures).alias("t"),
+        F.when(F.col("prcp").between(0.0, PLAUSIBLE_RAIN), F.col("prcp")).alias("prcp"),
     )
     aggs = []
     for m in range(1, 13):
@@ -154,4 +154,4 @@ def run_cluster_station_climates(
     spark: SparkSession, data_dir: str, k: int = 6, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     profiles = monthly_profiles(station_day_wide(tables.readings(spark, data_dir), settings), settings)
-    return cluster_climates(profiles, k)
+    return cluster_climates(profiles.checkpoint(), k)

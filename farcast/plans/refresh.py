@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcast import tables
-from farcast.operators.joins import is_small
 from farcast.operators.pivot import fold_to_places, merged_station_first
 from farcast.plans import report as rp
 from farcast.plans.feed import ingest_feed
 from farcast.plans.many_dates import (
-    ANSWER_SCHEMA,
     PLACE_DAY_SCHEMA,
     REQUEST_COLUMNS,
     materialise_place_days,
@@ -62,11 +60,8 @@ def run_refresh_reports_on_late_readings(
     inputs = rp.load_inputs(spark, data_dir)
     requests = tables.report_requests(spark, data_dir)
     values = materialise_place_days(spark, inputs, f"{root}/place_days", settings)
-    small = is_small(values, settings.broadcast_max_rows)
     reports = f"{root}/reports"
-    if sinks.read_parquet_if_exists(spark, f"{reports}/answers") is None:
-        frame, quarantine = requested_report_frame(inputs, requests, values, settings, small)
-        write_request_outputs(spark, frame, quarantine, reports)
+    write_request_outputs(*requested_report_frame(inputs, requests, values, settings), reports)
 
     store = ingest_feed(spark, inputs.readings, tables.reading_feed(spark, data_dir), f"{root}/feed", settings)
     lines = store.read("lines")
@@ -78,18 +73,11 @@ def run_refresh_reports_on_late_readings(
     )
     fresh_values = spark.read.schema(PLACE_DAY_SCHEMA).parquet(f"{root}/place_days_refreshed")
 
-    frame, _ = requested_report_frame(inputs, requests, fresh_values, settings, small)
-    recomputed = frame.join(touched, ["place", "rec_date"], "left_semi")
-    sinks.replace_table(recomputed.select(*REQUEST_COLUMNS, "pressure_ok"), f"{root}/recomputed")
-    recomputed = spark.read.parquet(f"{root}/recomputed")
-
-    answers = spark.read.schema(ANSWER_SCHEMA).parquet(f"{reports}/answers").select(*REQUEST_COLUMNS)
-    dates = recomputed.select("report_date").distinct()
-    keep = answers.join(dates, "report_date", "left_semi").join(
-        recomputed.select("request_id", "place"), ["request_id", "place"], "left_anti"
-    )
-    merged_rows = keep.unionByName(recomputed.where(F.col("pressure_ok")).select(*REQUEST_COLUMNS))
-    staged = f"{root}/staging/answers"
-    sinks.replace_table(merged_rows, staged)
-    sinks.replace_partitions(spark.read.parquet(staged), f"{reports}/answers", "report_date")
+    # A touched date is written whole, rows with an invalid pressure included, so a date that
+    # lost its valid rows replaces what an earlier run answered for it.
+    frame, _ = requested_report_frame(inputs, requests, fresh_values, settings)
+    dates = frame.join(touched, ["place", "rec_date"], "left_semi").select("report_date").distinct()
+    sinks.replace_table(dates, f"{root}/touched_dates")
+    refreshed = frame.join(spark.read.parquet(f"{root}/touched_dates"), "report_date", "left_semi")
+    sinks.replace_partitions(refreshed.select(*REQUEST_COLUMNS, "pressure_ok"), f"{reports}/answers", "report_date")
     return read_answers(spark, f"{reports}/answers")

@@ -14,7 +14,7 @@ places and dates that the report must produce.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,17 +53,32 @@ class ReportInputs:
     matches: DataFrame
 
 
+def parsed_inputs(readings: DataFrame, station_lines: DataFrame, place_lines: DataFrame) -> ReportInputs:
+    stations = scan_stations(station_lines)
+    places = report_places(scan_places(place_lines))
+    return ReportInputs(readings=readings, stations=stations, places=places, matches=place_stations(places, stations))
+
+
 def load_inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
-    stations = scan_stations(tables.station_catalog(spark, data_dir))
-    places = report_places(scan_places(tables.place_list(spark, data_dir)))
-    return ReportInputs(
-        readings=tables.readings(spark, data_dir),
-        stations=stations,
-        places=places,
-        matches=place_stations(places, stations),
+    return parsed_inputs(
+        tables.readings(spark, data_dir), tables.station_catalog(spark, data_dir), tables.place_list(spark, data_dir)
     )
 
 
+def for_places(inputs: ReportInputs, chosen: list[str] | None) -> ReportInputs:
+    """The inputs limited to the chosen places, compared exactly; None means all.
+
+    Fails when a chosen place is not in the place list.
+    """
+    if chosen is None:
+        return inputs
+    places = inputs.places.where(F.col("place").isin(chosen))
+    missing = set(chosen) - {r["place"] for r in places.select("place").collect()}
+    if missing:
+        raise ValueError(f"not in the place list: {', '.join(sorted(missing))}")
+    return replace(inputs, places=places, matches=inputs.matches.where(F.col("place").isin(chosen)))
+
+
 def as_date(value) -> dt.date:
     """Accept a date or yyyyMMdd / yyyy-MM-dd text."""
     if isinstance(value, dt.date):
@@ -73,11 +88,16 @@ def as_date(value) -> dt.date:
 
 
 def imputed_temperature(values: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add temperature_raw and temp_source, drawing 15..34 when no temperature exists."""
+    """Add temperature_raw and temp_source, drawing 15..34 when no temperature exists.
+
+    Drawn degrees are written in the unit of the readings, like observed ones.
+    """
     tavg, tmax, tmin = F.col("tavg"), F.col("tmax"), F.col("tmin")
     draw = F.lit(settings.impute_low) + place_draw(
         "temp", settings.impute_span, F.col("place"), F.col("report_date"), settings
     )
+    if settings.temperature_unit == "tenths":
+        draw = draw * F.lit(10)
     return values.withColumn(
         "temperature_raw", F.coalesce(first_temperature(tavg, tmax, tmin), draw.cast("double"))
     ).withColumn(
@@ -85,6 +105,14 @@ def imputed_temperature(values: DataFrame, settings: ReportSettings = DEFAULT_SE
     )
 
 
+def with_draws(rows: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add humidity and report_time, which depend on place and report_date alone."""
+    place, date = F.col("place"), F.col("report_date")
+    humidity = F.lit(settings.humidity_low) + place_draw("humidity", settings.humidity_span, place, date, settings)
+    minute = place_draw("minute", settings.minutes_span, place, date, settings)
+    return rows.withColumn("humidity", humidity.cast("double")).withColumn("report_time", time_of_day(date, minute))
+
+
 def derive_report(values: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """From grid rows with element values to every report measure.
 
@@ -92,19 +120,13 @@ def derive_report(values: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
     Adds temperature_raw, temp_source, temperature, condition, pressure_pa, pressure_ok,
     humidity and report_time.
     """
-    place, date = F.col("place"), F.col("report_date")
-    with_temp = imputed_temperature(values, settings)
-    humidity = F.lit(settings.humidity_low) + place_draw(
-        "humidity", settings.humidity_span, place, date, settings
-    )
-    minute = place_draw("minute", settings.minutes_span, place, date, settings)
-    return (
-        with_temp.withColumn("temperature", final_temperature(F.col("temperature_raw"), date, settings))
+    date = F.col("report_date")
+    return with_draws(
+        imputed_temperature(values, settings).withColumn("temperature", final_temperature(F.col("temperature_raw"), date, settings))
         .withColumn("condition", condition(F.col("prcp"), F.col("snow"), F.col("snwd"), settings))
         .withColumn("pressure_pa", pressure_pa(F.col("elevation"), F.col("temperature")))
-        .withColumn("pressure_ok", pressure_ok(F.col("pressure_pa")))
-        .withColumn("humidity", humidity.cast("double"))
-        .withColumn("report_time", time_of_day(date, minute))
+        .withColumn("pressure_ok", pressure_ok(F.col("pressure_pa"))),
+        settings,
     )
 
 

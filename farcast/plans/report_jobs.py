@@ -14,11 +14,12 @@ from farcast import tables
 from farcast.functions.dates import elapsed_months
 from farcast.functions.draws import run_date
 from farcast.functions.formatting import era_time
-from farcast.functions.measures import pressure_ok, pressure_pa, progressive_temperature
+from farcast.functions.measures import progressive_temperature
 from farcast.operators.pivot import keep_unobserved_places, pivot_elements
 from farcast.plans import report as rp
 from farcast.settings import DEFAULT_DAY_KEY, DEFAULT_REPORT_DATE, DEFAULT_SETTINGS, ReportSettings
-from farcast.sources import sinks
+from farcast.sources import files, sinks
+from farcast.sources.places import report_places, scan_places
 from farcast.workspace import new_run_dir
 
 
@@ -39,6 +40,10 @@ def write_daily_report(
     lines_dir = f"{out_dir}/lines"
     if sinks.read_parquet_if_exists(spark, f"{out_dir}/rows") is not None:
         raise FileExistsError(f"{out_dir} already holds a report")
+    if settings.on_invalid_pressure == "fail":
+        frame = frame.checkpoint()
+        if bad := rp.pressure_quarantine(frame).limit(10).collect():
+            raise ValueError(f"invalid pressure at {', '.join(r['place'] for r in bad)}")
     sinks.replace_table(frame, f"{out_dir}/rows")
     written = spark.read.parquet(f"{out_dir}/rows")
     sinks.replace_table(rp.pressure_quarantine(written), f"{out_dir}/pressure_quarantine")
@@ -53,12 +58,32 @@ def run_daily_report(
     report_date=DEFAULT_REPORT_DATE,
     out_dir: str | None = None,
     settings: ReportSettings = DEFAULT_SETTINGS,
+    places: list[str] | None = None,
 ) -> DataFrame:
-    """Report on every place for one date, with lines and quarantine written to out_dir."""
-    frame = rp.report_for_date(rp.load_inputs(spark, data_dir), report_date, settings)
+    """Report on every or the given places for one date, with lines and quarantine in out_dir."""
+    inputs = rp.for_places(rp.load_inputs(spark, data_dir), places)
+    frame = rp.report_for_date(inputs, report_date, settings)
     return write_daily_report(spark, frame, out_dir or new_run_dir(spark, "daily-report"), settings)
 
 
+def report_from_files(
+    spark: SparkSession,
+    readings_path: str,
+    stations_path: str,
+    places_path: str,
+    report_date=DEFAULT_REPORT_DATE,
+    out_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    places: list[str] | None = None,
+) -> DataFrame:
+    """The daily report from the three source text files, each one file or a folder of parts."""
+    inputs = rp.parsed_inputs(
+        files.read_observations(spark, readings_path), files.read_lines(spark, stations_path), files.read_lines(spark, places_path)
+    )
+    frame = rp.report_for_date(rp.for_places(inputs, places), report_date, settings)
+    return write_daily_report(spark, frame, out_dir or new_run_dir(spark, "file-report"), settings)
+
+
 def run_sampled_date_report(
     spark: SparkSession,
     data_dir: str,
@@ -99,7 +124,7 @@ def run_place_observations(
 
     inputs = rp.load_inputs(spark, data_dir)
     day = inputs.readings.where(F.col("rec_date") == F.lit(day_key))
-    return place_observations(day, inputs.matches, settings)
+    return place_observations(day, inputs.matches)
 
 
 def first_place_name(spark: SparkSession, data_dir: str) -> str | None:
@@ -171,22 +196,28 @@ def run_progressive_warming(
     )
 
 
+def drawn_for_places(spark: SparkSession, data_dir: str, report_date, settings: ReportSettings) -> DataFrame:
+    """Humidity and time of day of every place, from the place list alone."""
+    places = report_places(scan_places(tables.place_list(spark, data_dir)))
+    return rp.with_draws(places.select("place", F.lit(rp.as_date(report_date)).alias("report_date")), settings)
+
+
 def run_fill_humidity(
     spark: SparkSession, data_dir: str, report_date=DEFAULT_REPORT_DATE, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    return run_report_frame(spark, data_dir, report_date, settings).select("place", "humidity")
+    return drawn_for_places(spark, data_dir, report_date, settings).select("place", "humidity")
 
 
 def run_assign_time_of_day(
     spark: SparkSession, data_dir: str, report_date=DEFAULT_REPORT_DATE, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    return run_report_frame(spark, data_dir, report_date, settings).select("place", "report_time")
+    return drawn_for_places(spark, data_dir, report_date, settings).select("place", "report_time")
 
 
 def run_era_timestamp(
     spark: SparkSession, data_dir: str, report_date=DEFAULT_REPORT_DATE, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    frame = run_report_frame(spark, data_dir, report_date, settings)
+    frame = drawn_for_places(spark, data_dir, report_date, settings)
     return frame.select("place", era_time(F.col("report_time"), settings.era_prefix).alias("era_time"))
 
 
@@ -241,8 +272,3 @@ def run_hottest_places(
         "rank", F.row_number().over(Window.orderBy(F.col("temperature").desc(), F.col("place").asc()))
     )
     return ranked.select(F.col("rank").cast("int"), "place", "temperature", "temp_source", "condition")
-
-
-def recompute_pressure(frame: DataFrame, temperature) -> DataFrame:
-    p = pressure_pa(F.col("elevation"), temperature)
-    return frame.withColumn("pressure_pa", p).withColumn("pressure_ok", pressure_ok(F.col("pressure_pa")))

@@ -706,14 +706,18 @@ days AS (
     WHERE substr(rec_date, 1, 4) = '2015' AND {yyyymmdd('rec_date')} IS NOT NULL
       AND coalesce(tavg, tmax, tmin) IS NOT NULL
 ),
+middle AS (
+    SELECT stn_id, month, median(temperature_raw) AS median_temperature FROM days GROUP BY stn_id, month
+),
 stats AS (
-    SELECT stn_id, month, avg(temperature_raw) AS mean_temperature, stddev_pop(temperature_raw) AS std_temperature
-    FROM days GROUP BY stn_id, month
+    SELECT stn_id, month, any_value(median_temperature) AS median_temperature,
+           greatest(median(abs(temperature_raw - median_temperature)) * 1.4826, 10.0) AS deviation
+    FROM days JOIN middle USING (stn_id, month) GROUP BY stn_id, month
 )
-SELECT d.stn_id, d.rec_date, d.temperature_raw, d.temp_source, s.mean_temperature, s.std_temperature,
-       (d.temperature_raw - s.mean_temperature) / s.std_temperature AS z_score
-FROM days d JOIN stats s USING (stn_id, month)
-WHERE s.std_temperature > 0 AND abs((d.temperature_raw - s.mean_temperature) / s.std_temperature) > 3
+SELECT stn_id, rec_date, temperature_raw, temp_source, median_temperature, deviation,
+       (temperature_raw - median_temperature) / deviation AS score
+FROM days JOIN stats USING (stn_id, month)
+WHERE abs((temperature_raw - median_temperature) / deviation) > 5 OR temperature_raw < -900 OR temperature_raw > 600
 """
 
 FEED_CORRECTIONS_SQL = f"""

@@ -25,8 +25,7 @@ from farcast.functions.measures import (
 )
 from farcast.operators import quality
 from farcast.operators.first import first_reading, station_day_wide
-from farcast.operators.grid import place_date_grid
-from farcast.operators.joins import join_dimension
+from farcast.operators.grid import with_every_place
 from farcast.operators.matching import place_stations, unmatched_places
 from farcast.settings import DEFAULT_DAY_KEY, DEFAULT_SETTINGS, ReportSettings
 from farcast.sources import sinks
@@ -219,7 +218,7 @@ def run_attach_location(
     places = report_places(_places(spark, data_dir)).select(
         "place", "latitude", "longitude", "elevation", F.lit(True).alias("found")
     )
-    joined = join_dimension(requests, places, "place", "left", settings.broadcast_max_rows)
+    joined = requests.join(places, "place", "left")
     return joined.select(
         "request_id",
         "place",
@@ -283,4 +282,4 @@ def run_report_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("parsed_date").alias("report_date"))
         .distinct()
     )
-    return place_date_grid(places, dates).select("place", "report_date")
+    return with_every_place(dates, places).select("place", "report_date")

@@ -29,7 +29,7 @@ class ReportSettings:
         when it lies beyond ``rescale_limit``; "tenths" divides every observed value by ten
         first and skips the rescue.
     on_invalid_pressure: "quarantine" leaves rows whose pressure is not a positive number
-        out of the report; "flag" keeps them with ``pressure_ok`` false.
+        out of the daily report; "fail" ends its run before anything is published.
     """
 
     seed: int = 42
@@ -54,7 +54,6 @@ class ReportSettings:
     pressure_label: str = "hPa"
     humidity_label: str = "Percent"
     on_invalid_pressure: str = "quarantine"
-    broadcast_max_rows: int = 2_000_000
     elements: tuple[str, ...] = field(default=REPORT_ELEMENTS)
 
     @property

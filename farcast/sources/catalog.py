@@ -37,12 +37,3 @@ def scan_stations(catalog: DataFrame) -> DataFrame:
         decimal_or_null(_chars(line, LONGITUDE_CHARS)).alias("longitude"),
         F.when(elevation != F.lit(UNKNOWN_ELEVATION), elevation).alias("elevation"),
     )
-
-
-def station_names(stations: DataFrame) -> DataFrame:
-    """Distinct (stn_id, name) pairs of the catalogue."""
-    return stations.select("stn_id", "name").distinct()
-
-
-def station_ids(stations: DataFrame) -> DataFrame:
-    return stations.select("stn_id").distinct()

@@ -30,11 +30,9 @@ def observations_on_date(readings: DataFrame, day_key: str) -> DataFrame:
     return readings.where(F.col("rec_date") == F.lit(day_key))
 
 
-def _with_known_station(
-    readings: DataFrame, stations: DataFrame, settings: ReportSettings
-) -> DataFrame:
+def _with_known_station(readings: DataFrame, stations: DataFrame) -> DataFrame:
     known = stations.select("stn_id").distinct().withColumn("known_station", F.lit(True))
-    return join_dimension(readings, known, "stn_id", "left", settings.broadcast_max_rows)
+    return join_dimension(readings, known, "stn_id", "left")
 
 
 def with_rejection(
@@ -49,7 +47,7 @@ def with_rejection(
         .when(is_missing_value(num, settings), F.lit("missing"))
         .when(F.col("known_station").isNull(), F.lit("unknown_station"))
     )
-    checked = _with_known_station(with_value_num(readings), stations, settings)
+    checked = _with_known_station(with_value_num(readings), stations)
     return checked.withColumn("reason", reason).drop("known_station")
 
 

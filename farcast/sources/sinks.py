@@ -77,12 +77,25 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str, small: bool
 
 def replace_table(df: DataFrame, path: str, *partition_by: str, small: bool = False) -> None:
     """Write df as the whole table at path, replacing any earlier content."""
-    writer = cluster_for_write(df, partition_by, small).write.mode("overwrite")
+    writer = cluster_for_write(df, partition_by, small).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def replace_whole_table(df: DataFrame, path: str, *partition_by: str) -> None:
+    """replace_table, followed by a record beside the table that it is complete."""
+    replace_table(df, path, *partition_by)
+    replace_table(df.sparkSession.range(1), f"{path}_complete")
+
+
+def read_whole_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A table written by replace_whole_table; None if it was never finished."""
+    if read_parquet_if_exists(spark, f"{path}_complete") is None:
+        return None
+    return spark.read.schema(schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

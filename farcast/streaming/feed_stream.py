@@ -19,6 +19,11 @@ from farcast.workspace import new_run_dir
 FEED_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A path pattern for a table's file, or for all files of a table stored as a folder."""
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_parquet_stream(
     spark: SparkSession,
     schema: str,
@@ -74,11 +79,10 @@ def run_stream_reading_feed(
     query = start_feed_stream(
         spark,
         tables.readings(spark, data_dir),
-        data_dir,
+        table_files(data_dir, "reading_feed"),
         root,
         f"{root}/checkpoint",
         settings,
-        file_glob="reading_feed.parquet",
     )
     query.awaitTermination()
     store = FeedStore(spark, root)
@@ -89,21 +93,19 @@ def run_stream_reading_feed(
 def run_feed_lateness_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Daily feed health from the line table that the feed stream maintains.
+    """Daily feed health from the lines of the feed, read as a stream.
 
     Each delivered line is kept once in lines/ (by arrival day), so the statistics of a day
     are the same however the files were grouped into batches or how often they came.
     """
     root = out_dir or new_run_dir(spark, "feed-lateness")
-    query = start_feed_stream(
-        spark,
-        tables.readings(spark, data_dir),
-        data_dir,
-        root,
-        f"{root}/checkpoint",
-        settings,
-        file_glob="reading_feed.parquet",
-    )
-    query.awaitTermination()
+    store = FeedStore(spark, root)
+
+    def record_batch(batch: DataFrame, batch_id: int) -> None:
+        store.record_lines(classified_lines(batch, settings), f"epoch-{batch_id}")
+
+    stream = read_parquet_stream(spark, FEED_SCHEMA, table_files(data_dir, "reading_feed"))
+    writer = stream.writeStream.foreachBatch(record_batch).option("checkpointLocation", f"{root}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
     lines = spark.read.schema(LINE_SCHEMA).parquet(f"{root}/lines")
     return lateness_daily(lines).select("arrival_day", "lines", "invalid", "late", "max_lag_days")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farcast.operators.joins import is_small
 from farcast.plans import report as rp
 from farcast.plans.many_dates import (
     ANSWER_SCHEMA,
@@ -23,7 +22,7 @@ from farcast.plans.many_dates import (
 )
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 from farcast.sources import sinks
-from farcast.streaming.feed_stream import read_parquet_stream
+from farcast.streaming.feed_stream import read_parquet_stream, table_files
 from farcast.workspace import new_run_dir
 
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, report_date string, place string"
@@ -42,24 +41,11 @@ def start_request_stream(
     """Start answering request files landing in folder, with outputs below root."""
     inputs = rp.load_inputs(spark, data_dir)
     values = materialise_place_days(spark, inputs, f"{root}/place_days", settings)
-    small = is_small(values, settings.broadcast_max_rows)
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        frame, quarantine = requested_report_frame(inputs, batch, values, settings, small)
-        staged = f"{root}/staging/epoch-{batch_id}"
-        sinks.replace_table(frame.select(*REQUEST_COLUMNS, "pressure_ok"), staged)
-        rows = spark.read.parquet(staged).withColumn("batch", F.lit(batch_id))
-        sinks.replace_partitions(
-            rows.where(F.col("pressure_ok")).select(*REQUEST_COLUMNS, "batch"),
-            f"{root}/answers",
-            "batch",
-            "report_date",
-        )
-        sinks.replace_partitions(
-            rows.where(~F.col("pressure_ok")).select("request_id", "place", "report_date", "pressure_pa", "batch"),
-            f"{root}/pressure_quarantine",
-            "batch",
-        )
+        frame, quarantine = requested_report_frame(inputs, batch, values, settings)
+        rows = frame.select(*REQUEST_COLUMNS, "pressure_ok").withColumn("batch", F.lit(batch_id))
+        sinks.replace_partitions(rows, f"{root}/answers", "batch")
         sinks.replace_partitions(
             quarantine.withColumn("batch", F.lit(batch_id)), f"{root}/request_quarantine", "batch"
         )
@@ -75,7 +61,7 @@ def start_request_stream(
 
 def read_stream_answers(spark: SparkSession, root: str) -> DataFrame:
     schema = ANSWER_SCHEMA + ", batch bigint"
-    return spark.read.schema(schema).parquet(f"{root}/answers").select(*REQUEST_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{root}/answers").where("pressure_ok").select(*REQUEST_COLUMNS)
 
 
 def run_stream_report_requests(
@@ -83,6 +69,6 @@ def run_stream_report_requests(
 ) -> DataFrame:
     """Answer the request table as a stream, to its end; return the answers table."""
     root = out_dir or new_run_dir(spark, "request-stream")
-    query = start_request_stream(spark, data_dir, data_dir, root, settings, file_glob="report_requests.parquet")
+    query = start_request_stream(spark, data_dir, table_files(data_dir, "report_requests"), root, settings)
     query.awaitTermination()
     return read_stream_answers(spark, root)

@@ -30,8 +30,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder path that no earlier run used, below the shared folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/farcast/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
-
-
-def job_dir(spark: SparkSession, label: str) -> str:
-    """A stable folder for a resumable job: a rerun finds its earlier progress there."""
-    return f"{shared_dir(spark)}/farcast/{label}"

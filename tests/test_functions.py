@@ -132,3 +132,43 @@ def test_two_decimals_rounds_halves_away_from_zero(spark):
         two_decimals(F.col("x"), "hPa"),
     )
     assert rows == ["0.13 hPa", "1.01 hPa", "2.68 hPa", "-0.13 hPa", "100779.34 hPa", ""]
+
+
+def test_long_chains_form_one_group(spark):
+    from farcast.operators.graph import identity_groups
+
+    rows = [(f"id{i:03d}", f"name {i + step}") for i in range(300) for step in (0, 1)]
+    groups = identity_groups(spark.createDataFrame(rows, "stn_id string, name string")).collect()
+    assert {(r["group_id"], r["group_size"], r["names"]) for r in groups} == {("id000", 300, 301)}
+
+
+def test_quotes_and_carriage_returns(spark):
+    """Made-up lines: a stray quote, a quoted comma, an unclosed quote and two line ends."""
+    from farcast.functions.text import csv_fields, drop_trailing_cr
+
+    lines = ['a"b,c,d', 'x,"y,z",w', '"open,b', ',a,,', 'a', '', 'p,"q"r,s']
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").orderBy("i")
+    fields = [r[0] for r in rows.select(csv_fields(F.col("line"))).collect()]
+    assert fields == [['a"b', "c", "d"], ["x", '"y,z"', "w"], ['"open', "b"], ["", "a", "", ""], ["a"], [""], ["p", '"q"r', "s"]]
+    kept = spark.createDataFrame([("a\r\r",)], "line string").select(drop_trailing_cr(F.col("line"))).first()[0]
+    assert kept == "a\r"
+
+
+def test_drawn_temperatures_keep_their_degrees_in_tenths(spark, small_dir):
+    from dataclasses import replace
+
+    from farcast.plans import report as rp
+    from farcast.settings import DEFAULT_SETTINGS
+
+    frame = rp.report_for_date(rp.load_inputs(spark, small_dir), "30200920", replace(DEFAULT_SETTINGS, temperature_unit="tenths"))
+    drawn = [r["temperature"] for r in frame.where("temp_source = 'imputed'").collect()]
+    assert drawn and all(15 * 1.2 - 1e-9 <= t <= 34 * 1.2 + 1e-9 for t in drawn)
+
+
+def test_a_bad_day_is_flagged_in_a_short_month(spark):
+    """Made-up month of five days, one of them far too hot."""
+    from farcast.plans.analytics import station_day_anomalies
+
+    days = [("XX1", f"2015070{i}", t, None, None) for i, t in enumerate((200.0, 205.0, 195.0, 202.0, 450.0), 1)]
+    wide = spark.createDataFrame(days, "stn_id string, rec_date string, tavg double, tmax double, tmin double")
+    assert [r["rec_date"] for r in station_day_anomalies(wide).collect()] == ["20150705"]

@@ -36,24 +36,16 @@ def _rows(df, keys):
 
 
 def test_requested_reports_are_the_same_without_broadcasts(spark, mid_dir):
-    """A broadcast limit of a few rows forces the shuffle joins and the salted month-day join."""
-    from dataclasses import replace
-
     from farcast.plans import many_dates
-    from farcast.settings import DEFAULT_SETTINGS
 
     keys = ["request_id", "place"]
     broadcast = many_dates.run_requested_reports(spark, mid_dir)
-    shuffled = many_dates.run_requested_reports(spark, mid_dir, settings=replace(DEFAULT_SETTINGS, broadcast_max_rows=5))
-    plan = plan_text(
-        many_dates.request_grid(
-            tables.report_requests(spark, mid_dir),
-            rp.load_inputs(spark, mid_dir).places,
-            replace(DEFAULT_SETTINGS, broadcast_max_rows=5),
-        )[0]
-    )
-    assert "bucket" in plan
-    assert _rows(broadcast, keys) == _rows(shuffled, keys)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = _rows(many_dates.run_requested_reports(spark, mid_dir), keys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert _rows(broadcast, keys) == shuffled
 
 
 def test_nearest_station_matches_brute_force(spark, mid_dir):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from farcast import tables
-from farcast.plans import feed, many_dates, table_jobs
+from farcast.plans import feed, many_dates, refresh, table_jobs
 from farcast.plans import report as rp
 from farcast.streaming import feed_stream, request_stream
 
@@ -110,3 +113,75 @@ def test_feed_store_with_station_buckets_gives_the_same_table(spark, small_dir,
     assert rows_of(bucketed.quarantine(), "file_name", "line_no", "reason") == rows_of(
         plain.quarantine(), "file_name", "line_no", "reason"
     )
+
+
+def test_streams_read_tables_of_several_files(spark, small_dir, scratch):
+    """Tables stored as folders of part files give the batch results."""
+    for name in ("readings", "station_catalog", "place_list", "reading_feed", "report_requests"):
+        tables.read_table(spark, small_dir, name).repartition(3).write.parquet(f"{scratch}/tables/{name}.parquet")
+    data = f"{scratch}/tables"
+    merged = feed_stream.run_stream_reading_feed(spark, data)
+    assert rows_of(merged, *feed.MERGED_COLUMNS) == rows_of(feed.run_ingest_reading_feed(spark, small_dir), *feed.MERGED_COLUMNS)
+    answers = request_stream.run_stream_report_requests(spark, data)
+    cols = many_dates.REQUEST_COLUMNS
+    assert rows_of(answers, *cols) == rows_of(many_dates.run_requested_reports(spark, small_dir), *cols)
+    late = feed.lateness_daily(feed.classified_lines(tables.reading_feed(spark, small_dir)))
+    assert rows_of(feed_stream.run_feed_lateness_daily(spark, data), *late.columns) == rows_of(late, *late.columns)
+
+
+def test_a_swap_stopped_halfway_is_finished_on_restart(spark, small_dir, scratch, monkeypatch):
+    """The run ends after a partition was removed and before its replacement was in place."""
+    readings, delivered = tables.readings(spark, small_dir), tables.reading_feed(spark, small_dir)
+    files = sorted(r["file_name"] for r in delivered.select("file_name").distinct().collect())
+    feed.ingest_feed(spark, readings, delivered.where(F.col("file_name").isin(*files[: len(files) // 2])), scratch)
+
+    def stop(df, path, *partition_by, small=False):
+        if path.endswith("/merged"):
+            day = df.select("rec_date").first()["rec_date"]
+            shutil.rmtree(f"{scratch}/merged/rec_date={day}")
+            raise InterruptedError
+        return replace(df, path, *partition_by, small=small)
+
+    replace = feed.sinks.replace_partitions
+    monkeypatch.setattr(feed.sinks, "replace_partitions", stop)
+    with pytest.raises(InterruptedError):
+        feed.ingest_feed(spark, readings, delivered, scratch)
+    monkeypatch.undo()
+    store = feed.ingest_feed(spark, readings, delivered, scratch)
+    assert rows_of(store.merged(), *feed.MERGED_COLUMNS) == rows_of(feed.merged_readings(readings, delivered), *feed.MERGED_COLUMNS)
+
+
+def test_an_unfinished_place_day_table_is_written_again(spark, small_dir, scratch):
+    inputs = rp.load_inputs(spark, small_dir)
+    whole = many_dates.place_day_values(inputs)
+    whole.limit(1).write.parquet(f"{scratch}/place_days")
+    values = many_dates.materialise_place_days(spark, inputs, f"{scratch}/place_days", resume=True)
+    assert values.count() == whole.count()
+
+
+def test_refresh_removes_rows_that_became_invalid_and_reruns_follow_the_readings(spark, scratch):
+    """Made-up tables: one place at 2000 m, whose only reading is corrected to a temperature
+    below absolute zero, so that its pressure is invalid."""
+    station, feed_time = "XX000000001", dt.datetime(2015, 9, 21)
+    folder = f"{scratch}/tables"
+
+    def write(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+    def write_reading(value):
+        write("readings", [(1, station, "20150920", "TAVG", value, None, None, None, None)],
+              "seq long, stn_id string, rec_date string, element string, value string, m_flag string, q_flag string, s_flag string, obs_time string")
+
+    write_reading("12")
+    write("station_catalog", [(1, f"{station}  51.0000    1.0000 2000.0    HILL")], "line_no long, line string")
+    write("place_list", [(1, "name,place,longitude,latitude,elevation"), (2, "HILL,Top,51,1,2000")], "line_no long, line string")
+    write("report_requests", [(1, dt.datetime(2026, 1, 1), "30200920", "Top")], "request_id long, requested_at timestamp, report_date string, place string")
+    write("reading_feed", [("late.csv", 1, feed_time, f"{station},20150920,TAVG,-9999,,,,")], "file_name string, line_no long, arrived_at timestamp, line string")
+    first = many_dates.run_requested_reports(spark, folder, out_dir=f"{scratch}/out").collect()
+    assert [round(r["temperature"], 6) for r in first] == [14.4]
+    assert refresh.run_refresh_reports_on_late_readings(spark, folder, out_dir=f"{scratch}/refreshed").count() == 0
+    held = many_dates.read_answers(spark, f"{scratch}/refreshed/reports/answers", valid=False)
+    assert [r["request_id"] for r in held.collect()] == [1]
+    write_reading("20")
+    again = many_dates.run_requested_reports(spark, folder, out_dir=f"{scratch}/out").collect()
+    assert [r["temperature"] for r in again] == [24.0]
