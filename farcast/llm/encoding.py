@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import string
 from array import array
 
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 MAX_WORDS = 600_000
+SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 STOPS = string.punctuation.replace("'", "")
 
 
@@ -52,7 +54,7 @@ def space_words(text: str) -> list[str]:
     as its mark: no other word can start with one.
     """
     words = text.split(" ")
-    if "" in words[1:] or any(w[0].isspace() for w in words[1:]):
+    if SPACE_BEFORE_SPACE.search(text):
         joined = words[:1]
         for word in words[1:]:
             if not word or word[0].isspace():
