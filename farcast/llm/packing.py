@@ -137,21 +137,22 @@ def pieces_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds)), id_lists(ids)], names=names)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = 1024, counted: DataFrame | None = None) -> DataFrame:
     """Give each piece its sequence_id and its offset there; other columns stay.
 
-    pieces is a written table of cut_documents, so that ranks don't change between reads.
+    pieces comes from a written table of cut_documents, so that ranks don't change between
+    reads. counted may name that table where pieces adds columns that cost time to compute.
     Pieces of full length are sequences of their own. The driver sees one count per length;
     a piece's rank among all pieces of its length comes from the counts per task.
     """
-    spark = pieces.sparkSession
-    by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
+    spark, counted = pieces.sparkSession, counted or pieces
+    by_task = counted.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     ranks_before = by_task.selectExpr(
         "length", "task",
         "coalesce(sum(n) over (partition by length order by task rows between unbounded preceding and 1 preceding), 0) as before",
     )
     counts = np.zeros(capacity + 1, dtype=np.int64)
-    for row in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect():
+    for row in counted.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect():
         counts[row["length"]] = row["n"]
     places = spark.sparkContext.broadcast(places_by_length(*plan_sequences(counts, capacity)))
 
@@ -192,4 +193,4 @@ def pack_documents(docs: DataFrame, out_dir: str, capacity: int = 1024, end_id:
 def run_packing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens and list the pieces."""
     pieces = write_pieces(tables.read_table(spark, data_dir, "documents"), out_dir or new_run_dir(spark, "pieces"))
-    return place_pieces(with_crc32(pieces))
+    return place_pieces(with_crc32(pieces), counted=pieces)
