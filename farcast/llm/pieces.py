@@ -70,15 +70,15 @@ class PieceTrie:
                 queue.append((base + c, node[c]))
 
 
-class PieceEncoder:
-    """Piece ids of whole texts, and texts of piece ids.
+class PieceVocabulary:
+    """A serialized model as plain data: made once, then sent to all executors.
 
-    vocabulary is a serialized model. Its normaliser must leave texts as they are, but for the
-    marker in place of spaces and before the text.
+    The model's normaliser must leave texts as they are, but for the marker in place of spaces
+    and before the text.
     """
 
-    def __init__(self, vocabulary: bytes):
-        model = SentencePieceProcessor(model_proto=vocabulary)
+    def __init__(self, serialized: bytes):
+        model = SentencePieceProcessor(model_proto=serialized)
         if model.normalize("ﬁ  a ") != f"{MARKER}ﬁ{MARKER}{MARKER}a{MARKER}":
             raise ValueError("only vocabularies that keep texts as they are can be used")
         numbers = range(model.vocab_size())
@@ -98,6 +98,16 @@ class PieceEncoder:
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
         self.texts[self.unknown] = b" \xe2\x81\x87 "
+
+
+class PieceEncoder:
+    """Piece ids of whole texts, and texts of piece ids."""
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        self.scores, self.unknown_score = vocabulary.scores, vocabulary.unknown_score
+        self.bytes, self.unknown = vocabulary.bytes, vocabulary.unknown
+        self.trie, self.splits = vocabulary.trie, vocabulary.splits
+        self.texts = pa.array(vocabulary.texts, pa.large_binary())
         self.words = WordTable(lambda word: self.search(MARKER + word))
 
     def search(self, word: str) -> bytes:
@@ -156,20 +166,28 @@ class PieceEncoder:
             words = joined + [spaces[1:]] * bool(spaces)
         return b"".join(map(self.words.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids, without the space that the encoder puts before a text."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each row of ids, without the space that the encoder puts before a text.
+
+        Taken one after another from the pieces' texts, those of all rows lie side by side in
+        one buffer. Null ids give an empty text.
+        """
+        pieces = self.texts.take(ids.flatten())
+        ends = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, 8 * pieces.offset)
+        data, last = pieces.buffers()[2], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        at = [int(ends[0]), *ends[last].tolist()]
+        return [str(data[a:b] if b > a else b"", "utf-8", "replace").removeprefix(" ") for a, b in zip(at, at[1:])]
 
 
 @functools.lru_cache(maxsize=2)
-def piece_encoder(vocabulary: bytes) -> PieceEncoder:
+def piece_encoder(vocabulary: PieceVocabulary) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
 def share_model(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """The vocabulary file for all executors; its size doesn't depend on the data."""
+    """The vocabulary for all executors; its size doesn't depend on the data."""
     with open(path or default_model(), "rb") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(PieceVocabulary(file.read()))
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,8 +213,8 @@ def decode_pieces(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(vocabulary.value)
         for batch in batches:
-            texts = [encoder.decode(ids.as_py() or ()) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            texts = pa.array(encoder.decode(batch.column(1)), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 

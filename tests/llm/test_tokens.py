@@ -110,7 +110,7 @@ def test_pieces_have_the_best_sum_of_scores():
     """Against all ways to cut short texts into pieces of the vocabulary."""
     with open(pieces.default_model(), "rb") as file:
         model = file.read()
-    encoder, library = pieces.PieceEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    encoder, library = pieces.PieceEncoder(pieces.PieceVocabulary(model)), sentencepiece.SentencePieceProcessor(model_proto=model)
 
     def sums_of(text, end):
         if end == 0:
