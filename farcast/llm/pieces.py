@@ -27,6 +27,7 @@ from farcast.llm.token_files import with_crc32
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+MAX_WORDS = 200_000
 BATCH_BYTES = 16 << 20
 
 
@@ -108,7 +109,7 @@ class PieceEncoder:
         self.bytes, self.unknown = vocabulary.bytes, vocabulary.unknown
         self.trie, self.splits = vocabulary.trie, vocabulary.splits
         self.texts = pa.array(vocabulary.texts, pa.large_binary())
-        self.words = WordTable(lambda word: self.search(MARKER + word))
+        self.words = WordTable(lambda word: self.search(MARKER + word), MAX_WORDS)
 
     def search(self, word: str) -> bytes:
         """Ids of the best cut of a text in which markers stand for spaces."""
