@@ -52,3 +52,25 @@ def unmatched_places(places: DataFrame, stations: DataFrame, matches: DataFrame)
         .join(loose, "loose", "left")
         .select("place", "name", F.coalesce("near_name", F.lit(False)).alias("near_name"))
     )
+
+
+def suggest_names(unmatched: DataFrame, stations: DataFrame, block_size: int = 1000) -> DataFrame:
+    """For each unmatched place with a name, the catalogue name the fewest edits away.
+
+    Names are compared without white space at both ends and in upper case; an edit inserts,
+    deletes or replaces one character, and equally close names go by their order as text. The
+    distinct names looked for meet the distinct catalogue names in blocks, of which only the
+    closest name leaves, so any distance is found and no list of pairs is kept.
+    """
+    def plain(c):
+        return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+    known = stations.where("name != ''").select("name").distinct()
+    blocks = max(1, -(-known.count() // block_size))
+    block = F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int")
+    listed = known.groupBy(block.alias("block")).agg(F.collect_list(F.struct("name", plain("name").alias("plain"))).alias("names"))
+    places = unmatched.select("place", "name", plain("name").alias("wanted")).where("wanted != ''")
+    asked = places.select("wanted").distinct().select("wanted", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    closest = F.array_min(F.transform("names", lambda n: F.struct(F.levenshtein("wanted", n["plain"]).alias("edits"), n["name"].alias("suggestion"))))
+    best = asked.join(listed, "block").select("wanted", closest.alias("closest")).groupBy("wanted").agg(F.min("closest").alias("closest"))
+    return places.join(best, "wanted").select("place", "name", "closest.suggestion", "closest.edits")

@@ -54,12 +54,7 @@ def _probe(places: DataFrame) -> DataFrame:
         .select("*", F.explode(steps).alias("dy"))
         .select("*", F.explode(steps).alias("dz"))
         .select(
-            "place",
-            "latitude",
-            "longitude",
-            "x",
-            "y",
-            "z",
+            *[c for c in places.columns if c not in ("cx", "cy", "cz")],
             (F.col("cx") + F.col("dx")).alias("cx"),
             (F.col("cy") + F.col("dy")).alias("cy"),
             (F.col("cz") + F.col("dz")).alias("cz"),
@@ -67,8 +62,9 @@ def _probe(places: DataFrame) -> DataFrame:
     )
 
 
-def _station_cubes(stations: DataFrame, cell: float) -> DataFrame:
+def _station_cubes(stations: DataFrame, cell: float, by: tuple[str, ...]) -> DataFrame:
     return _with_cube(stations, cell).select(
+        *by,
         "stn_id",
         F.col("name").alias("station_name"),
         "line_no",
@@ -83,7 +79,9 @@ def _station_cubes(stations: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def nearest_by_grid(places: DataFrame, stations: DataFrame, cell: float = 0.002) -> DataFrame:
+def nearest_by_grid(
+    places: DataFrame, stations: DataFrame, cell: float = 0.002, by: tuple[str, ...] = (), others_only: bool = False
+) -> DataFrame:
     """place, stn_id, station_name and distance_km of each place's nearest station.
 
     places: place, latitude, longitude. stations: stn_id, name, line_no, latitude,
@@ -95,12 +93,18 @@ def nearest_by_grid(places: DataFrame, stations: DataFrame, cell: float = 0.002)
     The first side, 0.002 Earth radii (about 13 km), keeps the candidates of a place in a
     dense station network to the few stations around it; only places that are not settled
     go on to larger cubes, where stations are sparse.
+
+    by names columns of both inputs that must be equal, such as the day on which a station
+    reported; each place then has one row per value. others_only leaves out a station whose
+    id is the place itself. A place without any station has no row.
     """
-    pending = places.select("place", "latitude", "longitude").checkpoint()
+    pending = places.select("place", *by, "latitude", "longitude").checkpoint()
     settled = []
     while True:
-        cubes = _station_cubes(stations, cell)
-        candidates = _probe(_with_cube(pending, cell)).join(cubes, ["cx", "cy", "cz"])
+        cubes = _station_cubes(stations, cell, by)
+        candidates = _probe(_with_cube(pending, cell)).join(cubes, ["cx", "cy", "cz", *by])
+        if others_only:
+            candidates = candidates.where("place != stn_id")
         chord = F.sqrt(
             F.pow(F.col("x") - F.col("sx"), 2)
             + F.pow(F.col("y") - F.col("sy"), 2)
@@ -108,17 +112,17 @@ def nearest_by_grid(places: DataFrame, stations: DataFrame, cell: float = 0.002)
         )
         dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon"))
         best = (
-            candidates.select("place", dist.alias("d"), chord.alias("chord"), "stn_id", "line_no", "station_name")
-            .groupBy("place")
+            candidates.select("place", *by, dist.alias("d"), chord.alias("chord"), "stn_id", "line_no", "station_name")
+            .groupBy("place", *by)
             .agg(F.min(F.struct("d", "stn_id", "line_no", "station_name", "chord")).alias("b"))
             .where(F.col("b.chord") <= F.lit(cell))
-            .select("place", "b.stn_id", "b.station_name", F.col("b.d").alias("distance_km"))
+            .select("place", *by, "b.stn_id", "b.station_name", F.col("b.d").alias("distance_km"))
             .checkpoint()
         )
         settled.append(best)
         if cell >= 2.0:
             break
-        pending = pending.join(best.select("place"), "place", "left_anti").checkpoint()
+        pending = pending.join(best.select("place", *by), ["place", *by], "left_anti").checkpoint()
         if pending.isEmpty():
             break
         cell *= 4

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcast.functions.dates import baseline_day_key, elapsed_months, impact_months
@@ -82,6 +82,18 @@ def baseline_day_keys(settings: ReportSettings = DEFAULT_SETTINGS) -> list[str]:
     return [(start + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range(days)]
 
 
+def day_weather(prefix: str = "", settings: ReportSettings = DEFAULT_SETTINGS) -> dict[str, Column]:
+    """Temperature, its source and the condition from the element columns with a prefix."""
+    tavg, tmax, tmin, prcp, snow, snwd = (F.col(prefix + c) for c in VALUE_COLUMNS)
+    raw = first_temperature(tavg, tmax, tmin)
+    return {
+        "temperature_raw": raw,
+        "temp_source": temperature_source(tavg, tmax, tmin),
+        "temperature": rescale(flat_warming(raw, settings), settings),
+        "condition": condition(prcp, snow, snwd, settings),
+    }
+
+
 def place_day_weather(inputs: rp.ReportInputs, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every place on every baseline day: observed temperature, its source and condition.
 
@@ -91,16 +103,8 @@ def place_day_weather(inputs: rp.ReportInputs, settings: ReportSettings = DEFAUL
     grid = spread_rows(inputs.places.select("place"), "place").select("place", F.explode(keys).alias("day_key"))
     values = place_day_values(inputs, settings).withColumnRenamed("rec_date", "day_key")
     joined = grid.join(values, ["place", "day_key"], "left")
-    tavg, tmax, tmin = F.col("tavg"), F.col("tmax"), F.col("tmin")
-    raw = first_temperature(tavg, tmax, tmin)
-    return joined.select(
-        "place",
-        "day_key",
-        raw.alias("temperature_raw"),
-        temperature_source(tavg, tmax, tmin).alias("temp_source"),
-        rescale(flat_warming(raw, settings), settings).alias("temperature"),
-        condition(F.col("prcp"), F.col("snow"), F.col("snwd"), settings).alias("condition"),
-    )
+    weather = day_weather(settings=settings)
+    return joined.select("place", "day_key", *(weather[c].alias(c) for c in weather))
 
 
 def run_place_day_weather(

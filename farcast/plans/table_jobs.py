@@ -26,7 +26,7 @@ from farcast.functions.measures import (
 from farcast.operators import quality
 from farcast.operators.first import first_reading, station_day_wide
 from farcast.operators.grid import with_every_place
-from farcast.operators.matching import place_stations, unmatched_places
+from farcast.operators.matching import place_stations, suggest_names, unmatched_places
 from farcast.settings import DEFAULT_DAY_KEY, DEFAULT_SETTINGS, ReportSettings
 from farcast.sources import sinks
 from farcast.sources.catalog import scan_stations
@@ -195,6 +195,11 @@ def run_unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_places(places, stations, place_stations(places, stations))
 
 
+def run_suggest_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest catalogue name for every place whose station name matches none."""
+    return suggest_names(run_unmatched_places(spark, data_dir), _stations(spark, data_dir))
+
+
 def run_catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalog_conflicts(_stations(spark, data_dir))
 
