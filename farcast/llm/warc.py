@@ -219,10 +219,11 @@ def run_page_archives(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Archive all pages and list the records that a reader finds in the archives.
 
     payload_digest is computed from the payload read back; a revisit has that of its header.
+    A page without an id is listed without one.
     """
     path = out_dir or new_run_dir(spark, "archives")
     write_archives(tables.read_table(spark, data_dir, "pages"), path)
-    number = lambda c: F.regexp_extract(c, "([0-9-]+)$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, "(-?[0-9]+)$", 1).try_cast("long")
     return read_archives(spark, path).where("problem is null").select(
         number("record_id").alias("page_id"), "payload_bytes",
         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"),
