@@ -80,8 +80,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
     which gzip readers skip.
     """
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    columns = pages.select("page_id", "url", "html").join(repeated_pages(pages, min_bytes).distinct(), "page_id", "left")
-    spread = columns.repartition(total // (FILE_MB << 20) + 1, "page_id")
+    spread = pages.select("page_id", "url", "html").repartition(total // (FILE_MB << 20) + 1, "page_id")
+    columns = spread.join(repeated_pages(pages, min_bytes).distinct(), "page_id", "left")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +100,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
             if held:
                 yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["value"])
 
-    members = spread.mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
+    members = columns.mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
     members.write.mode("errorifexists").option("lineSep", "\0").text(path)
 
 
