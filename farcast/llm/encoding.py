@@ -13,6 +13,7 @@ import json
 import os
 import re
 import string
+import sys
 from array import array
 
 from pyspark import Broadcast
@@ -21,6 +22,8 @@ from tokenizers import Tokenizer
 
 MAX_WORDS = 600_000
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
+MAX_KEPT_CHARS = 1000
+LONE_LINE_END = re.compile(r"\n(?<=\S\n)(?=\S)")
 STOPS = string.punctuation.replace("'", "")
 
 
@@ -84,12 +87,14 @@ def word_parts(word: str) -> tuple[str, ...]:
     """Parts of a word, marked like first words, that are encoded on their own in the whole
     text and in each of its prefixes; none where that isn't sure.
 
-    They are what stands before a line end, the line end and the rest, if no other white
-    space is next to it; or letters and the punctuation after them.
+    They are the line ends that have no other white space next to them and what stands
+    between those; or, in a word without such line ends, letters and the punctuation after
+    them. Parts are never split at line ends again, however many lines a word has.
     """
-    head, line_end, rest = word.partition("\n")
-    if line_end and head and rest and not head[-1].isspace() and not rest[0].isspace():
-        return head, " \n", " " + rest
+    if "\n" in word:
+        first, *others = LONE_LINE_END.split(word)
+        if others:
+            return first, *(part for line in others for part in (" \n", " " + line))
     letters = word.rstrip(STOPS)
     if letters and letters != word and is_letters(letters):
         return letters, " " + word[len(letters) :]
@@ -99,18 +104,20 @@ def word_parts(word: str) -> tuple[str, ...]:
 class WordTable(dict):
     """word -> what a function makes of it, for up to twice `limit` words.
 
-    When full, the table becomes the older half: words that are met again move back.
+    When full, the table becomes the older half: words that are met again move back. Words of
+    more than max_chars characters aren't kept.
     """
 
-    def __init__(self, function, limit: int = MAX_WORDS):
+    def __init__(self, function, limit: int = MAX_WORDS, max_chars: int = sys.maxsize):
         super().__init__()
-        self.function, self.limit, self.older = function, limit, {}
+        self.function, self.limit, self.max_chars, self.older = function, limit, max_chars, {}
 
     def __missing__(self, word: str):
         value = self.older.pop(word, None)
         if value is None:
             value = self.function(word)
-        self[word] = value
+        if len(word) <= self.max_chars:
+            self[word] = value
         return value
 
     def trim(self) -> None:
@@ -143,7 +150,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenize = self.tokenizer.model.tokenize
-        self.words = WordTable(self.encode_word) if starts_words_at_spaces(json.loads(config)) else None
+        self.words = WordTable(self.encode_word, max_chars=MAX_KEPT_CHARS) if starts_words_at_spaces(json.loads(config)) else None
 
     def encode_whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farcast import tables
 from farcast.llm.encoding import (
-    STOPS, TextEncoder, WordTable, in_letters, is_letters, share_tokenizer, space_words, unmarked, word_parts,
+    MAX_KEPT_CHARS, STOPS, TextEncoder, WordTable, in_letters, is_letters, share_tokenizer, space_words, unmarked, word_parts,
 )
 
 COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long"
@@ -41,7 +41,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.vocabulary), default=1)
         self.tokenize = self.encoder.tokenizer.model.tokenize
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words = WordTable(self.word_counts)
+        self.words = WordTable(self.word_counts, max_chars=MAX_KEPT_CHARS)
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether the encoding of both tokens' text is these two tokens."""

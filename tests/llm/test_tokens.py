@@ -50,6 +50,19 @@ def test_counts_of_all_prefixes(config):
         assert counter.counts(text).tolist() == expected, text
 
 
+def test_many_lines_without_spaces(config):
+    """Made-up word lists and tables of numbers, far more lines than Python's stack has room for."""
+    encoder, counter = TextEncoder(config), token_counts.PrefixCounter(config)
+    lines = [f"{i},{i * i % 97}" if i % 3 else "word" * (i % 4 + 1) + "." for i in range(5000)]
+    for text in ("\n".join(lines), "\n\n".join(lines[:9]) + "\n" + "\n".join(lines) + "\n"):
+        expected = whole(encoder, text)
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+        counts = counter.counts(text)
+        assert len(counts) == len(text) + 1 and counts[-1] == len(expected)
+        assert all(counts[i] == len(whole(encoder, text[:i])) for i in range(0, len(text), 997))
+        assert max(map(len, encoder.words)) < 100 and max(map(len, counter.words)) < 100
+
+
 def test_token_counts_and_budgets(spark, docs, config):
     encoder = TextEncoder(config)
     rows = token_counts.count_tokens(docs, budget=5).collect()
