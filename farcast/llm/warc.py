@@ -3,7 +3,8 @@
 Archives consist of records, each compressed on its own (a gzip member) or plain. The reader
 checks every record it meets. Where one fails, it searches for the next place at which a
 valid record starts, a gzip member or a version line, and goes on from there; the bytes in
-between are reported as a gap.
+between are reported as a gap. The same holds for what a gzip member of several records
+unpacks to, as far as it can be unpacked.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from farcast.workspace import new_run_dir
 VERSION = b"WARC/1.1\r\n"
 VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]+\r?\n")
 GZIP_START = b"\x1f\x8b\x08"
+STARTS = re.compile(re.escape(GZIP_START) + rb"|" + VERSION_LINE.pattern)
 HEADER_END = re.compile(rb"\r?\n\r?\n")
 MAX_HEADER = 1 << 16
 FILE_MB = 16
@@ -125,55 +127,108 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict | None, str]:
     return stop + 4, fields | {"block": block}, ""
 
 
-def parse_at(data: bytes, at: int) -> tuple[int, list[dict], str]:
-    """The gzip member or plain record at a position: its end, its records, what is wrong."""
-    if not data.startswith(GZIP_START, at):
-        end, fields, problem = parse_record(data, at)
-        return end, [fields] if fields else [], problem
-    unpacker, parts, end = zlib.decompressobj(31), [], at
+def unpack_to_damage(unpacker, data: bytes) -> bytes:
+    """What bytes with damage in them unpack to before it, to the last byte."""
+    parts = []
+    while len(data) > 1:
+        trial, half = unpacker.copy(), len(data) // 2
+        try:
+            parts.append(trial.decompress(data[:half]))
+            unpacker, data = trial, data[half:]
+        except zlib.error:
+            data = data[:half]
     try:
-        while not unpacker.eof and end < len(data):
-            parts.append(unpacker.decompress(data[end : end + READ_BYTES]))
-            end = min(end + READ_BYTES, len(data))
+        while part := unpacker.decompress(data, 1):
+            parts.append(part)
+            data = unpacker.unconsumed_tail
     except zlib.error:
-        return at, [], "damaged gzip member"
-    if not unpacker.eof:
-        return at, [], "unfinished gzip member"
-    plain, records, inner = b"".join(parts), [], 0
-    while inner < len(plain):
-        inner, fields, problem = parse_record(plain, inner)
+        pass
+    return b"".join(parts)
+
+
+def unpack_member(data: bytes, at: int) -> tuple[int, bytes, str]:
+    """The gzip member at a position: where reading it ended, what it unpacks to, up to the
+    damage if there is any, and what is wrong with it."""
+    unpacker, parts, end = zlib.decompressobj(31), [], at
+    while not unpacker.eof and end < len(data):
+        before, piece = unpacker.copy(), data[end : end + READ_BYTES]
+        end += len(piece)
+        try:
+            parts.append(unpacker.decompress(piece))
+        except zlib.error:
+            return end, b"".join([*parts, unpack_to_damage(before, piece)]), "damaged gzip member"
+    return end - len(unpacker.unused_data), b"".join(parts), "" if unpacker.eof else "unfinished gzip member"
+
+
+def member_records(plain: bytes, problem: str) -> list[tuple[dict | None, str]]:
+    """Fields or problem of all records and gaps in what a gzip member unpacks to, in order,
+    and last the member's own problem."""
+    found, at = [], 0
+    while at < len(plain):
+        end, fields, wrong = parse_record(plain, at)
         if not fields:
-            return at, [], problem
-        records.append(fields)
-    return end - len(unpacker.unused_data), records, ""
+            starts = (line.start() for line in VERSION_LINE.finditer(plain, at + 1))
+            end = next((start for start in starts if parse_record(plain, start)[1]), len(plain))
+            wrong += f", unpacked bytes {at} to {end} of the member"
+        found.append((fields, wrong))
+        at = end
+    return [*found, (None, f"{problem}, {len(plain)} bytes unpacked")] if problem else found
+
+
+def parse_at(data: bytes, at: int) -> tuple[int, list[tuple[dict | None, str]], str, bytes]:
+    """The gzip member or plain record at a position: its end, its records and the gaps between
+    them, what is wrong with it, and what it unpacks to if it is a damaged member.
+
+    There are no records and gaps if no record is valid. In a damaged member each record is
+    checked by itself, as in a plain archive.
+    """
+    if not data.startswith(GZIP_START, at):
+        end, fields, problem = parse_record(data, at)
+        return end, [(fields, "")] if fields else [], problem, b""
+    end, plain, problem = unpack_member(data, at)
+    found = member_records(plain, problem)
+    if not any(fields for fields, _ in found):
+        return at, [], problem or parse_record(plain, 0)[2], b""
+    return end, found, problem, plain if problem else b""
+
+
+def next_start(data: bytes, at: int, plain: bytes) -> int:
+    """Where the next member or record with something valid starts after a position.
+
+    A damaged member may hold records uncompressed. Those that are in `plain`, what it unpacks
+    to, are passed over.
+    """
+    known = 0
+    at += 1
+    while start := STARTS.search(data, at):
+        end, found, _, _ = parse_at(data, start.start())
+        at = start.start() + 1
+        if found:
+            place = plain.find(data[start.start() : end], known)
+            if place < 0:
+                return start.start()
+            known, at = place + end - start.start(), end
+    return len(data)
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, str]]:
     """Position, size, fields and problem of all records and gaps of an archive, in order.
 
     A gap has no fields; its problem is the one of the record that failed where it starts.
-    Zero bytes between records are padding.
+    Records and gaps within a gzip member have the position and size of the member. Zero bytes
+    between records are padding.
     """
     at = 0
-    starts = re.compile(re.escape(GZIP_START) + rb"|" + VERSION_LINE.pattern)
     while at < len(data):
         if data[at] == 0:
             at = re.compile(rb"\0+").match(data, at).end()
             continue
-        end, records, problem = parse_at(data, at)
-        if records:
-            for fields in records:
-                yield at, end - at, fields, ""
-            at = end
-            continue
-        next_at = at
-        while True:
-            found = starts.search(data, next_at + 1)
-            next_at = found.start() if found else len(data)
-            if not found or parse_at(data, next_at)[1]:
-                break
-        yield at, next_at - at, None, problem
-        at = next_at
+        end, found, problem, plain = parse_at(data, at)
+        if problem:
+            end = next_start(data, at, plain)
+        for fields, wrong in found or [(None, problem)]:
+            yield at, end - at, fields, wrong
+        at = end
 
 
 def to_row(file: str, at: int, size: int, fields: dict | None, problem: str) -> tuple:
@@ -194,7 +249,8 @@ def to_row(file: str, at: int, size: int, fields: dict | None, problem: str) ->
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Rows of RECORD_SCHEMA for all records and gaps of the archives in a folder.
 
-    A row with a problem is a gap: `size` bytes from `position` on belong to no valid record.
+    A row with a problem is a gap: `size` bytes from `position` on belong to no valid record, or
+    are a gzip member of which the part that the problem names doesn't.
     A file is read as a whole, so archives should be cut at some hundred megabytes.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -116,6 +117,33 @@ def test_damaged_archives_are_salvaged():
     assert gaps == [(len(packed[0]), len(damaged)), (data.index(cut), len(cut)), (data.index(b"junk"), 4)]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_valid_records_of_a_damaged_member_are_salvaged(level):
+    """Made-up records in one gzip member, deliberately damaged."""
+    texts = [made_up_text(i, 3000).encode() for i in range(6)]
+    plain = [warc.record("response", f"urn:page:{i}", "http://a.example/", text, "0") for i, text in enumerate(texts)]
+    pack = lambda records: gzip.compress(b"".join(records), level)
+    ids = lambda found: [int(f["warc-record-id"][10:-1]) for _, _, f, _ in found if f]
+    after = warc.gzip_member(plain[5])
+
+    one_bad = pack([*plain[:2], plain[2].replace(texts[2][:9], b"#########"), *plain[3:5]])
+    found = list(warc.salvage(one_bad + after))
+    start = len(plain[0] + plain[1])
+    assert ids(found) == [0, 1, 3, 4, 5] and {(at, size) for at, size, _, _ in found} == {(0, len(one_bad)), (len(one_bad), len(after))}
+    assert [p for *_, f, p in found if not f] == [f"wrong block digest, unpacked bytes {start} to {start + len(plain[2])} of the member"]
+
+    whole = pack(plain[:5])
+    cut = whole[: len(whole) * 7 // 10]
+    found = list(warc.salvage(cut + after))
+    assert ids(found) == [0, 1, 2, 5] and found[-1][0] == len(cut) and any("gzip member" in p for *_, p in found)
+    assert ids(warc.salvage(cut)) == [0, 1, 2]
+    assert ids(warc.salvage(gzip.compress(b"") + after)) == [5]
+
+    wrong_sum = whole[:-8] + bytes(b ^ 255 for b in whole[-8:-4]) + whole[-4:]
+    found = list(warc.salvage(wrong_sum + after))
+    assert ids(found) == [0, 1, 2, 3, 4, 5] and len(found) == 7
+
+
 def test_pages_survive_the_archive(spark, scratch):
     page = "<p>é same page</p>" * 20
     rows = [(1, "http://a.example/x y", page), (2, None, page), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", page + "!")]
