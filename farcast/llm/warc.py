@@ -25,8 +25,7 @@ VERSION = b"WARC/1.1\r\n"
 VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]+\r?\n")
 GZIP_START = b"\x1f\x8b\x08"
 STARTS = re.compile(re.escape(GZIP_START) + rb"|" + VERSION_LINE.pattern)
-HEADER_END = re.compile(rb"\r?\n\r?\n")
-MAX_HEADER = 1 << 16
+HEADER_END = re.compile(rb"\r?\n(?:(\r?\n)|" + VERSION_LINE.pattern + rb")")
 FILE_MB = 16
 READ_BYTES = 1 << 14
 BATCH_BYTES = 16 << 20
@@ -107,10 +106,13 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
 
 
 def parse_record(data: bytes, at: int) -> tuple[int, dict | None, str]:
-    """The plain record at a position: its end, its fields, and what is wrong if it fails."""
+    """The plain record at a position: its end, its fields, and what is wrong if it fails.
+
+    A header may have any length. It ends with an empty line, before the next version line.
+    """
     line = VERSION_LINE.match(data, at)
-    end = HEADER_END.search(data, line.end() - 2, at + MAX_HEADER) if line else None
-    if not end:
+    end = HEADER_END.search(data, line.end() - 2) if line else None
+    if not end or not end[1]:
         return at, None, "no version line" if not line else "no end of header"
     lines = data[line.end() : end.start()].decode("utf-8", "replace").splitlines()
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}

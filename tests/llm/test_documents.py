@@ -146,10 +146,11 @@ def test_valid_records_of_a_damaged_member_are_salvaged(level):
 
 def test_pages_survive_the_archive(spark, scratch):
     page = "<p>é same page</p>" * 20
-    rows = [(1, "http://a.example/x y", page), (2, None, page), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", page + "!")]
+    rows = [(1, "http://a.example/x y", page), (2, None, page), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", page + "!"), (8, "http://a.example/" + "long/" * 20_000 + "WARC/1.1", "long url")]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/warc")
     found = {r["record_id"]: r for r in warc.read_archives(spark, f"{scratch}/warc").collect()}
-    assert len(found) == 7 and all(r["problem"] is None for r in found.values())
+    assert len(found) == 8 and all(r["problem"] is None for r in found.values())
+    assert found["urn:page:8"]["target_uri"] == rows[7][1] and found["urn:page:8"]["payload"] == b"long url"
     assert {k: r["refers_to"] for k, r in found.items() if r["record_type"] == "revisit"} == {"urn:page:2": "urn:page:1"}
     assert found["urn:page:1"]["payload"].decode() == page and found["urn:page:2"]["payload_bytes"] == len(page.encode())
 
