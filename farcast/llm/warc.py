@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcast import tables
@@ -58,16 +58,20 @@ def gzip_member(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
+def payload_digest() -> Column:
+    return F.sha2(F.coalesce("html", F.lit("")), 256)
+
+
 def repeated_pages(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """page_id and refers_to of pages whose payload an earlier page already has.
+    """page_id, digest and refers_to of payloads that an earlier page already has.
 
-    Earlier means a smaller page_id. Payloads under min_bytes are never shared. Only ids and
-    digests are shuffled.
+    Earlier means a smaller page_id. A page_id with several payloads has a row for each that is
+    repeated. Payloads under min_bytes are never shared. Only ids and digests are shuffled.
     """
     html = F.coalesce("html", F.lit(""))
-    slim = pages.where(F.octet_length(html) >= min_bytes).select("page_id", F.sha2(html, 256).alias("digest"))
+    slim = pages.where(F.octet_length(html) >= min_bytes).select("page_id", payload_digest().alias("digest"))
     first = slim.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return slim.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    return slim.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
@@ -81,16 +85,17 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
     which gzip readers skip.
     """
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    spread = pages.select("page_id", "url", "html").repartition(total // (FILE_MB << 20) + 1, "page_id")
-    columns = spread.join(repeated_pages(pages, min_bytes).distinct(), "page_id", "left")
+    keys = ["page_id", "digest"]
+    spread = pages.select("page_id", payload_digest().alias("digest"), "url", "html").repartition(total // (FILE_MB << 20) + 1, *keys)
+    columns = spread.join(repeated_pages(pages, min_bytes).distinct(), keys, "left")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, urls, refers = (batch.column(i).to_pylist() for i in (0, 1, 3))
+            ids, digests, urls, refers = (batch.column(i).to_pylist() for i in (0, 1, 2, 4))
             held, size = [], 0
-            for page_id, url, html, first in zip(ids, urls, batch.column(2).cast(pa.binary()), refers):
+            for page_id, digest, url, html, first in zip(ids, digests, urls, batch.column(3).cast(pa.binary()), refers):
                 payload = html.as_py() or b""
-                name, digest = f"urn:page:{page_id}", hashlib.sha256(payload).hexdigest()
+                name = f"urn:page:{page_id}"
                 kind, other = ("response", None) if first is None else ("revisit", f"urn:page:{first}")
                 member = gzip_member(record(kind, name, url or name, payload, digest, other))
                 held.append(member[:-1] if member.endswith(b"\0") else member)

@@ -155,6 +155,17 @@ def test_pages_survive_the_archive(spark, scratch):
     assert found["urn:page:1"]["payload"].decode() == page and found["urn:page:2"]["payload_bytes"] == len(page.encode())
 
 
+def test_pages_crawled_again_keep_each_payload(spark, scratch):
+    one, two, new = ("<p>%s</p>" % word * 40 for word in ("one", "two", "new"))
+    rows = [(1, "u", one), (2, "u", two), (3, "u", one), (3, "u", new), (4, "u", one), (4, "u", two), (5, "u", new), (5, "u", new)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/warc")
+    found = warc.read_archives(spark, f"{scratch}/warc").collect()
+    name = {hashlib.sha256(html.encode()).hexdigest(): html for html in (one, two, new)}
+    assert sorted((int(r["record_id"][9:]), r["target_uri"], name[r["payload_digest"]]) for r in found) == sorted(rows)
+    revisits = [(r["record_id"][9:], r["refers_to"][9:]) for r in found if r["record_type"] == "revisit"]
+    assert sorted(revisits) == [("3", "1"), ("4", "1"), ("4", "2"), ("5", "3"), ("5", "3")]
+
+
 def test_personal_data_spans_and_redaction(spark):
     """Made-up addresses and numbers; the second row has a phone and a card side by side."""
     card = "4041894974608795"
