@@ -40,6 +40,10 @@ class PrefixCounter:
         self.vocabulary = model["vocab"]
         self.longest = max(map(len, self.vocabulary), default=1)
         self.tokenize = self.encoder.tokenizer.model.tokenize
+        added = json.loads(config).get("added_tokens", [])
+        contents = sorted((t["content"] for t in added), key=len, reverse=True)
+        self.added = re.compile("|".join(map(re.escape, contents))) if added else None
+        self.single_words = [t["content"] for t in added if t["single_word"]]
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words = WordTable(self.word_counts, max_chars=MAX_KEPT_CHARS)
 
@@ -71,8 +75,7 @@ class PrefixCounter:
         """Counts after each character of one of space_words, as 32-bit integers.
 
         Letters with the space before them, and punctuation after letters, are runs that stay
-        whole in each prefix. Other characters can change how what stands before them is split,
-        so there each prefix is encoded.
+        whole in each prefix. Other words are split into their runs first.
         """
         text = unmarked(word)
         if is_letters(word) or (word[0] == " " and not word[1:].strip(STOPS)):
@@ -83,7 +86,44 @@ class PrefixCounter:
                 counts.extend(before + n for n in array("I", self.words[part]))
                 before = counts[-1]
             return counts.tobytes()
-        return array("I", [len(self.encoder.encode_whole(text[:end])) // 4 for end in range(1, len(text) + 1)]).tobytes()
+        return array("I", self.mixed_counts(text)).tobytes()
+
+    def mixed_counts(self, text: str) -> list[int]:
+        """Counts after each character of a text of any characters.
+
+        The runs of a prefix are those of the text, the last one cut, with three exceptions:
+        white space at the end of a prefix is one run, a contraction such as 'll is none before
+        its last letter, and an added token is ordinary text before its end. Only there the end
+        of the prefix is encoded, from the start of a run that the cut can't change. Added tokens
+        that count only between other characters than letters need each prefix encoded.
+        """
+        if any(word in text for word in self.single_words):
+            return [len(self.encoder.encode_whole(text[:end])) // 4 for end in range(1, len(text) + 1)]
+        split = self.encoder.tokenizer.pre_tokenizer.pre_tokenize_str
+        counts, total, done = [], 0, 0
+
+        def recount(run: tuple[int, int], end: int) -> int:
+            start, tokens_before = run
+            return tokens_before + len(self.encoder.encode_whole(text[start:end])) // 4
+
+        for added in [*(self.added.finditer(text) if self.added else ()), None]:
+            stop = added.start() if added else len(text)
+            before = last = (done, total)
+            for _, (start, end) in split(text[done:stop]) if done < stop else ():
+                start, end, run = start + done, end + done, (start + done, total)
+                counts.extend(total + n for n in self.character_counts(text[start:end]))
+                total = counts[-1]
+                if text[start].isspace() and text[last[0] : start].isspace():
+                    counts[start] = recount(last, start + 1)
+                elif text[start] == "'" and end - start == 3:
+                    counts[start + 1] = recount(run, start + 2)
+                before, last = last, run
+            if added:
+                counts.extend(recount(before, end) for end in range(stop + 1, added.end()))
+                total += 1
+                counts.append(total)
+                done = added.end()
+        return counts
 
     def character_counts(self, run: str) -> list[int]:
         counts = self.run_counts(in_letters(run))

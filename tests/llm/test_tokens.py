@@ -63,6 +63,27 @@ def test_many_lines_without_spaces(config):
         assert max(map(len, encoder.words)) < 100 and max(map(len, counter.words)) < 100
 
 
+def test_counts_of_prefixes_of_mixed_characters(config):
+    """Made-up texts of characters that change how a cut text is split."""
+    counter, chance = token_counts.PrefixCounter(config), random.Random(1)
+    parts = ["'", "'ll", "'re", "r", "e", "l", "1", "22", "é", "日本", "。", "😀", "\n", "\r\n", "\t", "\x1c", "\x85", "　", "!", "<|", "<|endoftext|>", "²", " ", "  "]
+    for _ in range(3000):
+        text = "".join(chance.choices(parts, k=chance.randrange(1, 12)))
+        expected = [len(whole(counter.encoder, text[:i])) for i in range(len(text) + 1)]
+        assert counter.counts(text).tolist() == expected, text
+
+
+@pytest.mark.parametrize("characters", ["日本語中文的是不了。，", "ABCabcxyz0123456789+/", "0123456789"])
+def test_long_texts_without_spaces_are_counted_in_one_pass(config, characters, monkeypatch):
+    counter = token_counts.PrefixCounter(config)
+    text = "".join(random.Random(2).choices(characters, k=3000))
+    expected = [len(whole(counter.encoder, text[:i])) for i in range(0, 3001, 100)]
+    encoded = []
+    encode = counter.encoder.encode_whole
+    monkeypatch.setattr(counter.encoder, "encode_whole", lambda t: encoded.append(len(t)) or encode(t))
+    assert counter.counts(text)[::100].tolist() == expected and sum(encoded) <= len(text)
+
+
 def test_token_counts_and_budgets(spark, docs, config):
     encoder = TextEncoder(config)
     rows = token_counts.count_tokens(docs, budget=5).collect()
