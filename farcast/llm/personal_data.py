@@ -5,7 +5,7 @@ numbers stand side by side the rules take them for one and drop it. For such cas
 with narrower shapes propose further spans, which may overlap each other and the rules' own,
 and boosted trees over their format and context decide. The trees learn from the corpus:
 proposals that the rules confirm are right, those that cut through a confirmed span or fail
-their kind's check are wrong. A threshold set on held-out proposals keeps precision high.
+their kind's check are wrong. A threshold set on all of these keeps precision high.
 """
 
 from __future__ import annotations
@@ -130,32 +130,48 @@ def with_proposals(docs: DataFrame) -> DataFrame:
     return with_rule_spans(docs).withColumn("proposed", F.when(F.col("text").rlike("[0-9]{3}|[0-9][.][0-9]"), proposals()))
 
 
+def sample_sizes(different: np.ndarray, n: np.ndarray, limit: int) -> np.ndarray:
+    """How many of each group's n proposals to learn from, about limit in all.
+
+    Different proposals come first, in equal shares if there are too many; repeats, such as
+    those in copies of a document, share the room that is left.
+    """
+    repeats = n - different
+    room = max(limit - different.sum(), 0)
+    shares = min(1, limit / max(different.sum(), 1)), min(1, room / max(repeats.sum(), 1))
+    return np.ceil(different * shares[0] + repeats * shares[1]).astype(int)
+
+
 def fit_proposals(docs: DataFrame, max_proposals: int = MAX_PROPOSALS) -> tuple[Trees, float]:
-    """Trees and threshold from at most max_proposals proposals that the rules label.
+    """Trees and threshold from the proposals that the rules label.
 
-    Those with the smallest hashes of their values are taken. Every fourth is held out; the
-    threshold is the lowest score from which on the required share of them is right, and
-    infinite where nothing or only one kind of answer was found.
+    The features take few values, so all proposals are counted by them. The trees learn from
+    about max_proposals at most; the threshold is the lowest score from which on the required
+    share of all labelled proposals is right, and infinite where nothing or only one kind of
+    answer was found.
     """
     labelled = (
         docs.select(F.coalesce("text", F.lit("")).alias("text")).transform(with_proposals)
         .select(F.explode("proposed").alias("p")).where("p.right is not null")
         .selectExpr(*(f"cast({f} as double) as f{i}" for i, f in enumerate(FEATURES)), "p.right as right", "xxhash64(p.value, p.start, p.end) as h")
     )
-    columns = [f"f{i}" for i in range(len(FEATURES))]
-    rows = np.array([tuple(r) for r in labelled.orderBy("h", *columns, "right").limit(max_proposals).drop("h").collect()], float)
-    rows = rows.reshape(-1, len(FEATURES) + 1)
-    x, y = rows[:, :-1], rows[:, -1]
-    held = np.arange(len(y)) % 4 == 3
-    trees = fit_trees(x[~held], y[~held], tuple(FEATURES.values()), n_trees=12)
-    if not len(trees.roots) or not held.any():
+    groups = [*(f"f{i}" for i in range(len(FEATURES))), "right"]
+    counted = (
+        labelled.groupBy("h", *groups).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*groups).agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("n"))
+    )
+    rows = np.array(sorted(tuple(r) for r in counted.collect()), float).reshape(-1, len(groups) + 2)
+    x, y, different, n = rows[:, :-3], rows[:, -3], rows[:, -2], rows[:, -1]
+    taken = sample_sizes(different, n, max_proposals)
+    trees = fit_trees(np.repeat(x, taken, axis=0), np.repeat(y, taken), tuple(FEATURES.values()), n_trees=12)
+    if not len(trees.roots):
         return trees, float("inf")
-    scores = trees.margin(x[held])
+    scores = trees.margin(x).round(6)  # in SQL the scores differ from these in later digits
     order = np.argsort(-scores, kind="stable")
-    scores, right = scores[order], np.cumsum(y[held][order])
+    scores, right, total = scores[order], np.cumsum((y * n)[order]), np.cumsum(n[order])
     last_of_score = np.append(scores[1:] != scores[:-1], True)
-    good = last_of_score & (right >= PRECISION * np.arange(1, len(scores) + 1)) & (scores > 0)
-    return trees, float(scores[np.flatnonzero(good)[-1]]) if good.any() else float("inf")
+    good = last_of_score & (right >= PRECISION * total) & (scores > 0)
+    return trees, float(scores[np.flatnonzero(good)[-1]]) - 5e-7 if good.any() else float("inf")
 
 
 def find_personal_data(docs: DataFrame, trees: Trees, threshold: float) -> DataFrame:

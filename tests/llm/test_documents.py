@@ -185,3 +185,14 @@ def test_personal_data_spans_and_redaction(spark):
     assert redacted[2]["text"] == "call [PHONE] [CARD] now" and redacted[2]["n_chars"] == 23
     assert redacted[3]["text"] is None and redacted[5] == docs.where("doc_id = 5").first()
     assert personal_data.find_personal_data(docs.limit(0), *personal_data.fit_proposals(docs.limit(0))).count() == 0
+
+
+def test_copies_do_not_crowd_out_other_personal_data(spark):
+    """Made-up numbers; the copies alone would fill the proposals that are learned from."""
+    card = "4041894974608795"
+    rows = [(i, f"tel +1 ({200 + i}) 555-{1000 + i} or {card} x {1234123412341234 + i} y") for i in range(150)]
+    rows += [(1000 + i, f"copy {i % 20} tel +1 (988) 555-24{i % 20 + 10}") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    fitted = personal_data.fit_proposals(docs, max_proposals=600)
+    side_by_side = spark.createDataFrame([(1, f"call +1 (605) 555-9305 {card} now")], docs.schema)
+    assert [s["kind"] for s in personal_data.find_personal_data(side_by_side, *fitted).first()["spans"]] == ["card", "phone"]
