@@ -6,20 +6,21 @@ a reading, and among feed lines the latest arrival wins (then the greater file n
 the greater line number). That rule is commutative, so applying files in any grouping, in
 any order, or twice gives the same table; batch and streaming ingestion share it.
 
-Storage is plain Parquet. The merged table is partitioned by rec_date and the line tables
-by arrival day; an upsert rewrites only the partitions a batch touches, through a staging
-folder, so the partitions being replaced are never read while they are written.
+Storage is plain Parquet. The merged table is partitioned by rec_date and the line table by
+arrival day; an upsert rewrites only the partitions a batch touches, through a staging
+folder, so the partitions being replaced are never read while they are written. Each table
+has one staging folder, used again by every batch, so a store's files don't grow in number
+with the batches it has taken.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcast import tables
 from farcast.operators.first import first_reading
+from farcast.operators.joins import join_dimension
 from farcast.plans.analytics import utc_date
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 from farcast.sources import sinks
@@ -38,26 +39,21 @@ MERGED_PARTITIONS = ("rec_date", "stn_bucket")
 STATION_BUCKETS_CONF = "farcast.feed.stationBuckets"
 # Readings rows per (day, bucket) partition that the automatic bucket count aims at.
 ROWS_PER_MERGED_PARTITION = 5_000_000
-PARTITIONS = {"merged": MERGED_PARTITIONS, "lines": ("arrival_day",), "quarantine": ("arrival_day",)}
-SWAP_SCHEMA = "name string, batch string, done boolean"
+PARTITIONS = {"merged": MERGED_PARTITIONS, "lines": ("arrival_day",)}
 LINE_SCHEMA = (
     "file_name string, line_no bigint, arrived_at timestamp, stn_id string, element string, "
     "value double, reason string, rec_date string, arrival_day date"
 )
-
-
 LINE_COLUMNS = [c.split()[0] for c in LINE_SCHEMA.split(", ")]
-
-
-def once(rows: DataFrame) -> DataFrame:
-    """Each delivered line once."""
-    return rows.dropDuplicates(["file_name", "line_no"])
+LINE_KEY = ["file_name", "line_no"]
+# Reason of lines whose file was taken back, and source of keys that nothing else reports.
+WITHDRAWN = "withdrawn"
 
 
 def classified_lines(feed: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Feed lines once each, with trimmed fields, numeric value, reason and arrival day."""
     rows = classify_feed_rows(unique_lines(scan_observations(feed)), settings)
-    return rows.withColumn("arrival_day", utc_date(F.col("arrived_at")))
+    return rows.withColumn("arrival_day", utc_date(F.col("arrived_at"))).select(*LINE_COLUMNS)
 
 
 def _rank(source_is_feed):
@@ -84,15 +80,17 @@ def feed_candidates(lines: DataFrame) -> DataFrame:
     )
 
 
-def reading_candidates(readings: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """First usable readings as merge candidates; -999 is kept as a value."""
-    return first_reading(readings, settings).select(
-        *KEY,
-        "value",
-        F.lit("readings").alias("source"),
-        F.lit(None).cast("timestamp").alias("arrived_at"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
+def corrected(first: DataFrame, lines: DataFrame) -> DataFrame:
+    """First readings (first_reading) with the corrections of valid feed lines.
+
+    The lines are reduced to one per key before they meet the readings, which are already
+    partitioned by the key then and aren't moved or sorted again. -999 is kept as a value.
+    """
+    brought = F.struct("value", "source", "arrived_at", "file_name", "line_no").alias("w")
+    winners = merge_winners(feed_candidates(lines)).select(*KEY, brought)
+    return first.select(*KEY, "value").join(winners, list(KEY), "full_outer").select(
+        *KEY, F.coalesce("w.value", "value").alias("value"), F.coalesce("w.source", F.lit("readings")).alias("source"),
+        "w.arrived_at", "w.file_name", "w.line_no",
     )
 
 
@@ -103,20 +101,25 @@ def with_station_bucket(rows: DataFrame, buckets: int) -> DataFrame:
 
 def merged_readings(readings: DataFrame, feed: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The merged table as one lazy plan (no storage): readings plus every valid feed line."""
-    lines = classified_lines(feed, settings)
-    return merge_winners(reading_candidates(readings, settings).unionByName(feed_candidates(lines)))
+    return corrected(first_reading(readings, settings), classified_lines(feed, settings))
+
+
+def readings_mark(readings: DataFrame) -> str:
+    """Row count and checksum of the readings, to notice that they changed."""
+    content = F.bit_xor(F.xxhash64("seq", "stn_id", "rec_date", "element", "value"))
+    return "{}:{}".format(*readings.agg(F.count(F.lit(1)), content).first())
 
 
 class FeedStore:
     """The tables of a feed ingestion below one folder.
 
-    merged/      merged readings, partitioned by rec_date and station bucket
-    layout/      the store's number of station buckets, fixed when merged/ is created
-    lines/       every delivered line once, classified, partitioned by arrival_day
-    quarantine/  invalid lines with file name, line number and reason, by arrival_day
-    applied/     names of files whose lines have been applied
-    staging/     partitions being rebuilt
-    swaps/       replacements of partitions, each recorded before it starts and when it is done
+    merged/   merged readings, partitioned by rec_date and station bucket
+    layout/   the number of station buckets and the mark of the readings that merged/ started
+              from; written last, so merged/ is whole once it exists
+    lines/    every delivered line once, classified, partitioned by arrival_day; the invalid
+              ones among them, with file name, line number and reason, are the quarantine
+    staging/  the partitions being rebuilt, one folder for each table
+    open/     for each step that replaces data, what it has begun and not finished
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -131,13 +134,13 @@ class FeedStore:
             return found
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def station_buckets(self) -> int:
-        """The number of station buckets of this store's merged table (1 before it exists)."""
+    def layout(self) -> tuple[int, str | None]:
+        """Station buckets of the merged table and the mark of its readings (1, None before)."""
         layout = self.read("layout")
-        return 1 if layout is None else int(layout.first()["station_buckets"])
+        return (1, None) if layout is None else tuple(layout.select("station_buckets", "mark").first())
 
-    def _create_merged(self, rows: DataFrame, readings: DataFrame) -> None:
-        """Write the first merged table, choosing and recording its station buckets.
+    def _create_merged(self, readings: DataFrame, lines: DataFrame, settings: ReportSettings) -> None:
+        """Write the whole merged table, choosing and recording its station buckets.
 
         A feed batch touches few stations on many days (late lines reach back months), so
         partitions by day alone would make every batch rewrite most of the store. Each day
@@ -145,108 +148,127 @@ class FeedStore:
         ROWS_PER_MERGED_PARTITION readings rows, so an upsert rewrites only the (day,
         bucket) partitions its lines reach. Small stores keep one bucket per day.
         """
-        configured = self.spark.conf.get(STATION_BUCKETS_CONF, None)
-        if configured:
-            buckets = int(configured)
-        else:
-            per_day = readings.count() / 366.0
-            buckets = int(max(1, -(-per_day // ROWS_PER_MERGED_PARTITION)))
-        layout = self.spark.createDataFrame([(buckets,)], "station_buckets int")
+        mark = readings_mark(readings)
+        per_day = int(mark.split(":")[0]) / 366.0
+        buckets = int(self.spark.conf.get(STATION_BUCKETS_CONF, None) or max(1, -(-per_day // ROWS_PER_MERGED_PARTITION)))
+        rows = with_station_bucket(corrected(first_reading(readings, settings), lines), buckets)
+        sinks.replace_table(rows, self.path("merged"), *MERGED_PARTITIONS)
+        layout = self.spark.createDataFrame([(buckets, mark)], "station_buckets int, mark string")
         sinks.replace_table(layout, self.path("layout"))
-        sinks.replace_whole_table(with_station_bucket(rows, buckets), self.path("merged"), *MERGED_PARTITIONS)
 
-    def has_merged(self) -> bool:
-        """Whether the merged table was created and finished."""
-        return sinks.read_whole_table(self.spark, self.path("merged"), MERGED_SCHEMA) is not None
+    def _note(self, step: str, begun: str | None) -> None:
+        sinks.replace_table(self.spark.createDataFrame([(begun,)], "begun string"), self.path(f"open/{step}"))
 
-    def _record_swap(self, name: str, batch: str, done: bool) -> None:
-        row = self.spark.createDataFrame([(name, batch, done)], SWAP_SCHEMA)
-        sinks.append_table(row, self.path("swaps"))
+    def _noted(self, step: str) -> str | None:
+        note = self.read(f"open/{step}")
+        return None if note is None or note.isEmpty() else note.first()["begun"]
 
-    def _swap(self, name: str, batch: str) -> None:
-        staged = self.spark.read.parquet(self.path(f"staging/{name}/{batch}"))
-        sinks.replace_partitions(staged, self.path(name), *PARTITIONS[name], small=name == "quarantine")
-        self._record_swap(name, batch, True)
+    def _swap(self, name: str) -> None:
+        staged = self.spark.read.parquet(self.path(f"staging/{name}"))
+        sinks.replace_partitions(staged, self.path(name), *PARTITIONS[name])
+        self._note(name, None)
 
     def finish_swaps(self) -> None:
         """Repeat replacements that an earlier run began and didn't finish, from their staged
         copies: the partitions they were replacing may be gone."""
-        swaps = self.read("swaps", SWAP_SCHEMA)
-        if swaps is not None:
-            open_swaps = swaps.groupBy("name", "batch").agg(F.max("done").alias("done")).where("not done")
-            for row in open_swaps.orderBy("batch", "name").collect():
-                self._swap(row["name"], row["batch"])
+        for name in PARTITIONS:
+            if self._noted(name):
+                self._swap(name)
 
-    def ensure_merged(self, readings: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> None:
-        """Create the merged table from the readings when it does not exist yet."""
-        if not self.has_merged():
-            self._create_merged(reading_candidates(readings, settings), readings)
-
-    def _upsert(self, name: str, schema: str, new: DataFrame, resolve, batch: str) -> None:
-        """Rebuild the partitions that new rows touch: old rows of them plus new, resolved.
+    def _upsert(self, name: str, schema: str, new: DataFrame, combine) -> None:
+        """Rebuild the partitions that new rows touch from their old rows and the new ones.
 
         The semi-join on partition columns lets Spark read only the touched partitions of the
-        old table. The swap is recorded once its staged copy is complete.
+        old table. The swap is noted once its staged copy is complete.
         """
-        parts, batch = list(PARTITIONS[name]), f"{batch}-{uuid.uuid4().hex[:8]}"
-        touched = new.select(*parts).distinct()
+        parts = list(PARTITIONS[name])
         old = self.read(name, schema)
-        rows = new if old is None else old.join(touched, parts, "left_semi").unionByName(new)
-        staged = self.path(f"staging/{name}/{batch}")
-        sinks.replace_table(resolve(rows), staged)
-        self._record_swap(name, batch, False)
-        self._swap(name, batch)
-
-    def record_lines(self, lines: DataFrame, batch: str) -> None:
-        """Keep classified lines once each, by arrival day."""
+        old = self.spark.createDataFrame([], schema) if old is None else old.join(new.select(*parts).distinct(), parts, "left_semi")
+        sinks.replace_table(combine(old, new), self.path(f"staging/{name}"))
+        self._note(name, "swap")
+        self._swap(name)
+
+    def record_lines(self, lines: DataFrame) -> None:
+        """Keep classified lines once each; a line that comes again takes its old place."""
         self.finish_swaps()
-        self._upsert("lines", LINE_SCHEMA, lines.select(*LINE_COLUMNS), once, batch)
+        self._upsert("lines", LINE_SCHEMA, lines, lambda old, new: old.join(new, LINE_KEY, "left_anti").unionByName(new))
 
-    def apply(self, lines: DataFrame, batch: str, readings: DataFrame | None = None,
-              settings: ReportSettings = DEFAULT_SETTINGS) -> None:
-        """Apply classified lines: record them, quarantine invalid ones, merge valid ones.
+    def _merge(self, rows: DataFrame) -> None:
+        """Let rows with all columns of a merge candidate compete with the merged ones."""
+        buckets, _ = self.layout()
 
-        When the merged table does not exist yet and readings are given, it is created
-        from the readings and this batch together, in one write, instead of being written
-        from the readings first and then rewritten almost whole by the first upsert.
+        def combine(old, new):
+            return with_station_bucket(merge_winners(old.unionByName(new)), buckets)
+
+        self._upsert("merged", MERGED_SCHEMA, with_station_bucket(rows, buckets), combine)
+
+    def apply(self, lines: DataFrame, readings: DataFrame | None = None, settings: ReportSettings = DEFAULT_SETTINGS,
+              follow_readings: bool = False) -> None:
+        """Apply classified lines: merge valid ones, then record all.
+
+        A missing merged table is written once, from the readings and all lines together.
+        follow_readings does so too if the readings aren't those that the table started from.
+        Lines are recorded last, so those of a run that stopped are applied again, which
+        changes nothing.
         """
         self.finish_swaps()
-        lines = lines.select(*LINE_COLUMNS)
-        staged = self.path(f"staging/batch/{batch}")
-        sinks.replace_table(lines, staged)
-        batch_lines = self.spark.read.parquet(staged)
-
-        self._upsert("lines", LINE_SCHEMA, batch_lines, once, batch)
-        invalid = batch_lines.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "arrived_at", "reason", "arrival_day"
-        )
-        quarantine_schema = "file_name string, line_no bigint, arrived_at timestamp, reason string, arrival_day date"
-        self._upsert("quarantine", quarantine_schema, invalid, once, batch)
-        if readings is not None and not self.has_merged():
-            first = reading_candidates(readings, settings).unionByName(feed_candidates(batch_lines))
-            self._create_merged(merge_winners(first), readings)
+        sinks.replace_table(lines, self.path("staging/batch"))
+        batch = self.spark.read.schema(LINE_SCHEMA).parquet(self.path("staging/batch"))
+        _, mark = self.layout()
+        if readings is not None and (mark is None or follow_readings and mark != readings_mark(readings)):
+            known = self.read("lines", LINE_SCHEMA)
+            self._create_merged(readings, batch if known is None else known.unionByName(batch), settings)
         else:
-            buckets = self.station_buckets()
+            self._merge(feed_candidates(batch))
+        self.record_lines(batch)
 
-            def resolve(rows):
-                return with_station_bucket(merge_winners(rows.drop("stn_bucket")), buckets)
-
-            new = with_station_bucket(feed_candidates(batch_lines), buckets)
-            self._upsert("merged", MERGED_SCHEMA, new, resolve, batch)
-        files = batch_lines.select("file_name").distinct()
-        sinks.append_table(files, self.path("applied"))
-
-    def applied_files(self) -> DataFrame | None:
-        return self.read("applied")
+    def current_lines(self) -> DataFrame | None:
+        """All lines but those of files that were taken back."""
+        lines = self.read("lines", LINE_SCHEMA)
+        return None if lines is None else lines.where(~F.col("reason").eqNullSafe(WITHDRAWN))
 
     def merged(self) -> DataFrame:
-        return self.spark.read.schema(MERGED_SCHEMA).parquet(self.path("merged")).select(*MERGED_COLUMNS)
+        rows = self.spark.read.schema(MERGED_SCHEMA).parquet(self.path("merged"))
+        return rows.where(F.col("source") != WITHDRAWN).select(*MERGED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        q = self.read("quarantine")
-        if q is None:
-            return self.spark.createDataFrame([], "file_name string, line_no bigint, reason string")
-        return q.select("file_name", "line_no", "reason")
+        lines = self.current_lines()
+        lines = self.spark.createDataFrame([], LINE_SCHEMA) if lines is None else lines
+        return lines.where("reason is not null").select("file_name", "line_no", "reason")
+
+    def withdraw(self, file_name: str, readings: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+        """Take a delivered file back and list the merged readings that changed.
+
+        Readings whose value came from the file return to what the other lines and the first
+        readings say; those that nothing else reports leave the table, as do the file's lines
+        the quarantine. The list is written before anything changes, and the file's lines are
+        marked last: a run that stopped in between is taken up again with the same list.
+        """
+        self.finish_swaps()
+        lines = self.current_lines()
+        if self._noted("withdrawal") != file_name:
+            merged = self.spark.read.schema(MERGED_SCHEMA).parquet(self.path("merged"))
+            taken = merged.where((F.col("source") == "feed") & (F.col("file_name") == file_name)).select(*KEY, "value", "arrived_at")
+            others = lines.where(F.col("file_name") != file_name).join(taken.select(*KEY), list(KEY), "left_semi")
+            first = first_reading(join_dimension(readings, taken.select(*KEY), list(KEY), "left_semi"), settings)
+            left = corrected(first, others).select(*KEY, *(F.col(c).alias(f"restored_{c}") for c in ("value", "source", "arrived_at", "file_name", "line_no")))
+            sinks.replace_table(taken.join(left, list(KEY), "left"), self.path("withdrawal"))
+            self._note("withdrawal", file_name)
+        changes = self.spark.read.parquet(self.path("withdrawal"))
+        restored = changes.select(
+            *KEY, F.col("restored_value").alias("value"), F.coalesce("restored_source", F.lit(WITHDRAWN)).alias("source"),
+            *(F.col(f"restored_{c}").alias(c) for c in ("arrived_at", "file_name", "line_no")),
+        )
+        buckets, _ = self.layout()
+
+        def put_back(old, new):
+            return old.join(new, list(KEY), "left_anti").unionByName(new)
+
+        self._upsert("merged", MERGED_SCHEMA, with_station_bucket(restored, buckets), put_back)
+        self.record_lines(lines.where(F.col("file_name") == file_name).withColumn("reason", F.lit(WITHDRAWN)))
+        self._note("withdrawal", None)
+        same = (F.col("restored_source") == "feed") & (F.col("value") == F.col("restored_value")) & (F.col("arrived_at") == F.col("restored_arrived_at"))
+        return changes.where(~F.coalesce(same, F.lit(False))).select(*KEY, "value", "restored_value", "restored_source", "restored_arrived_at")
 
 
 def ingest_feed(
@@ -256,18 +278,17 @@ def ingest_feed(
     root: str,
     settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> FeedStore:
-    """Apply every feed file not applied yet to the store at root.
+    """Apply every feed line not applied yet to the store at root.
 
-    A new store's merged table is written once, from the readings and the feed together.
-    Files recorded in applied/ are skipped, so a rerun after a stop applies each file once;
-    a file applied but not yet recorded is applied again harmlessly, because the merge
-    rule is idempotent.
+    Lines are known by file name and line number, so a file that first came in part is
+    completed, and a rerun after a stop applies each line once. If the readings changed since
+    the store began, its merged table is built anew from them and all lines.
     """
     store = FeedStore(spark, root)
     store.finish_swaps()
-    applied = store.applied_files()
-    pending = feed if applied is None else feed.join(applied, "file_name", "left_anti")
-    store.apply(classified_lines(pending, settings), f"batch-{uuid.uuid4().hex[:12]}", readings, settings)
+    known, lines = store.current_lines(), classified_lines(feed, settings)
+    pending = lines if known is None else lines.join(known.select(*LINE_KEY), LINE_KEY, "left_anti").select(*LINE_COLUMNS)
+    store.apply(pending, readings, settings, follow_readings=True)
     return store
 
 
@@ -289,12 +310,10 @@ def feed_corrections(readings: DataFrame, feed: DataFrame, settings: ReportSetti
     readings hold a first usable value for the key, and the two values differ. Keys that
     only the feed reports are additions, not corrections, and are left out.
     """
-    merged = merged_readings(readings, feed, settings).where(F.col("source") == "feed")
+    winners = merge_winners(feed_candidates(classified_lines(feed, settings)))
     first = first_reading(readings, settings).select(*KEY, F.col("value").alias("first_value"))
-    return (
-        merged.join(first, list(KEY))
-        .where(F.col("value") != F.col("first_value"))
-        .select(*KEY, "first_value", F.col("value").alias("merged_value"), "file_name", "line_no", "arrived_at")
+    return first.join(winners, list(KEY)).where("value != first_value").select(
+        *KEY, "first_value", F.col("value").alias("merged_value"), "file_name", "line_no", "arrived_at"
     )
 
 
@@ -302,6 +321,22 @@ def run_feed_corrections(spark: SparkSession, data_dir: str, settings: ReportSet
     return feed_corrections(tables.readings(spark, data_dir), tables.reading_feed(spark, data_dir), settings)
 
 
+def run_withdraw_feed_file(
+    spark: SparkSession, data_dir: str, file_name: str | None = None, out_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Ingest the feed, take one delivered file back and list the readings that changed.
+
+    Without a name it is the file that arrived last (ties: the greater name).
+    """
+    readings, delivered = tables.readings(spark, data_dir), tables.reading_feed(spark, data_dir)
+    store = ingest_feed(spark, readings, delivered, out_dir or new_run_dir(spark, "withdraw-file"), settings)
+    if file_name is None:
+        latest = delivered.groupBy("arrived_at").agg(F.max("file_name").alias("file_name")).orderBy(F.desc("arrived_at")).first()
+        file_name = latest["file_name"] if latest else ""
+    return store.withdraw(file_name, readings, settings)
+
+
 def lateness_daily(lines: DataFrame) -> DataFrame:
     """Per UTC arrival day: lines, invalid lines, late valid lines and the largest lag."""
     lag = F.datediff(F.col("arrival_day"), F.to_date(F.col("rec_date"), "yyyyMMdd"))

@@ -64,7 +64,7 @@ def run_refresh_reports_on_late_readings(
     write_request_outputs(*requested_report_frame(inputs, requests, values, settings), reports)
 
     store = ingest_feed(spark, inputs.readings, tables.reading_feed(spark, data_dir), f"{root}/feed", settings)
-    lines = store.read("lines")
+    lines = store.current_lines()
     touched = touched_place_days(lines, inputs.matches)
     sinks.replace_table(touched, f"{root}/touched")
     touched = spark.read.parquet(f"{root}/touched")

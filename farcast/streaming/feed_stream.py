@@ -60,7 +60,7 @@ def start_feed_stream(
     store = FeedStore(spark, root)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(classified_lines(batch, settings), f"epoch-{batch_id}", readings, settings)
+        store.apply(classified_lines(batch, settings), readings, settings)
 
     writer = (
         read_parquet_stream(spark, FEED_SCHEMA, folder, file_glob, max_files_per_trigger)
@@ -86,7 +86,8 @@ def run_stream_reading_feed(
     )
     query.awaitTermination()
     store = FeedStore(spark, root)
-    store.ensure_merged(tables.readings(spark, data_dir), settings)
+    if store.layout()[1] is None:  # nothing was delivered
+        store.apply(spark.createDataFrame([], LINE_SCHEMA), tables.readings(spark, data_dir), settings)
     return store.merged()
 
 
@@ -102,7 +103,7 @@ def run_feed_lateness_daily(
     store = FeedStore(spark, root)
 
     def record_batch(batch: DataFrame, batch_id: int) -> None:
-        store.record_lines(classified_lines(batch, settings), f"epoch-{batch_id}")
+        store.record_lines(classified_lines(batch, settings))
 
     stream = read_parquet_stream(spark, FEED_SCHEMA, table_files(data_dir, "reading_feed"))
     writer = stream.writeStream.foreachBatch(record_batch).option("checkpointLocation", f"{root}/checkpoint")

@@ -108,7 +108,7 @@ def test_feed_store_with_station_buckets_gives_the_same_table(spark, small_dir,
     finally:
         spark.conf.unset(feed.STATION_BUCKETS_CONF)
     plain = feed.ingest_feed(spark, readings, delivered, f"{scratch}/plain")
-    assert bucketed.station_buckets() == 8 and plain.station_buckets() == 1
+    assert bucketed.layout()[0] == 8 and plain.layout()[0] == 1
     assert rows_of(bucketed.merged(), *feed.MERGED_COLUMNS) == rows_of(plain.merged(), *feed.MERGED_COLUMNS)
     assert rows_of(bucketed.quarantine(), "file_name", "line_no", "reason") == rows_of(
         plain.quarantine(), "file_name", "line_no", "reason"
@@ -185,3 +185,59 @@ def test_refresh_removes_rows_that_became_invalid_and_reruns_follow_the_readings
     write_reading("20")
     again = many_dates.run_requested_reports(spark, folder, out_dir=f"{scratch}/out").collect()
     assert [r["temperature"] for r in again] == [24.0]
+    write("reading_feed", [("late.csv", 1, feed_time, f"{station},20150921,TAVG,7,,,,")], "file_name string, line_no long, arrived_at timestamp, line string")
+    for value, temperature in (("12", 14.4), ("20", 24.0)):
+        write_reading(value)
+        rows = refresh.run_refresh_reports_on_late_readings(spark, folder, out_dir=f"{scratch}/again").collect()
+        assert [round(r["temperature"], 6) for r in rows] == [temperature]
+
+
+def of_january(spark, folder):
+    """Readings and feed lines of one month, so that stores have few partitions."""
+    readings = tables.readings(spark, folder).where("rec_date like '201501%'")
+    return readings, tables.reading_feed(spark, folder).where("line like '%,201501%' or line not like '%,2015%'")
+
+
+def test_a_file_that_first_came_in_part_is_completed(spark, small_dir, scratch):
+    readings, delivered = of_january(spark, small_dir)
+    feed.ingest_feed(spark, readings, delivered.where("line_no % 2 = 0"), scratch)
+    store = feed.ingest_feed(spark, readings, delivered, scratch)
+    assert rows_of(store.merged(), *feed.MERGED_COLUMNS) == rows_of(feed.merged_readings(readings, delivered), *feed.MERGED_COLUMNS)
+
+
+def test_a_store_does_not_grow_with_its_batches(spark, small_dir, scratch):
+    readings, delivered = of_january(spark, small_dir)
+    store = feed.ingest_feed(spark, readings, delivered, scratch)
+    few = feed.classified_lines(delivered.where("line_no <= 3"))
+
+    def files():
+        return sum(len(names) for _, _, names in os.walk(scratch))
+
+    store.apply(few, readings)
+    after_one = files()
+    for _ in range(3):
+        store.apply(few, readings)
+    assert files() <= after_one
+
+
+def test_a_withdrawn_file_leaves_no_trace_until_it_comes_again(spark, small_dir, scratch, monkeypatch):
+    readings, delivered = of_january(spark, small_dir)
+    whole = {r[:3]: r[3:] for r in rows_of(feed.merged_readings(readings, delivered), *feed.MERGED_COLUMNS)}
+    names = [r[0] for r in delivered.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").limit(2).collect()]
+    store = feed.ingest_feed(spark, readings, delivered, scratch)
+    assert store.withdraw("never-delivered.csv", readings).count() == 0
+    for at, name in enumerate(names):
+        if at:
+            # The run stops before the lines are marked; the next one goes on.
+            monkeypatch.setattr(store, "record_lines", lambda lines: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                store.withdraw(name, readings)
+            monkeypatch.undo()
+        listed = {tuple(r[:3]): tuple(r[3:]) for r in store.withdraw(name, readings).collect()}
+        without = delivered.where(F.col("file_name") != name)
+        left = {r[:3]: r[3:] for r in rows_of(feed.merged_readings(readings, without), *feed.MERGED_COLUMNS)}
+        assert {r[:3]: r[3:] for r in rows_of(store.merged(), *feed.MERGED_COLUMNS)} == left
+        assert listed == {k: (v[0], *left.get(k, (None, None, None))) for k, v in whole.items() if left.get(k) != v} and listed
+        assert store.quarantine().where(F.col("file_name") == name).isEmpty()
+        store = feed.ingest_feed(spark, readings, delivered, scratch)
+        assert {r[:3]: r[3:] for r in rows_of(store.merged(), *feed.MERGED_COLUMNS)} == whole
