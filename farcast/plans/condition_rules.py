@@ -70,7 +70,7 @@ def parse_rules(lines: list[str]) -> tuple[Rule, ...]:
 
 def read_rules(spark: SparkSession, path: str) -> tuple[Rule, ...]:
     """The rules of a text file at any path that Spark can read."""
-    text = spark.read.option("wholetext", "true").text(path).first()
+    text = spark.read.text(path, wholetext=True).first()
     return parse_rules(text["value"].splitlines() if text else [])
 
 

@@ -125,14 +125,14 @@ REQUEST_COLUMNS = ("request_id",) + rp.REPORT_COLUMNS
 
 
 def request_grid(
-    requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
+    requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, keep: tuple[str, ...] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Split requests into report grid rows and quarantined requests.
 
     A request with a place must name a listed place exactly; one without a place covers
-    every place. Returns (grid, quarantine).
+    every place. Returns (grid, quarantine). The grid keeps the request columns in keep.
     """
-    resolved = resolved_requests(requests, settings)
+    resolved = resolved_requests(requests, settings, keep)
     coords = places.select("place", "latitude", "longitude", "elevation")
     # One left join both flags unknown places and brings the coordinates of known ones.
     known = coords.withColumn("known", F.lit(True))
@@ -146,8 +146,8 @@ def request_grid(
     )
     valid = flagged.where(F.col("reason").isNull())
     named = valid.where(F.col("place").isNotNull())
-    expanded = with_every_place(valid.where(F.col("place").isNull()).select("request_id", "report_date"), coords)
-    cols = ["request_id", "place", "report_date", "latitude", "longitude", "elevation"]
+    expanded = with_every_place(valid.where(F.col("place").isNull()).select("request_id", "report_date", *keep), coords)
+    cols = ["request_id", "place", "report_date", "latitude", "longitude", "elevation", *keep]
     return named.select(*cols).unionByName(expanded.select(*cols)), quarantine
 
 

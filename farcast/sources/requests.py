@@ -27,8 +27,11 @@ def sample_report_dates(requests: DataFrame, settings: ReportSettings = DEFAULT_
     )
 
 
-def resolved_requests(requests: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Every request with its status and effective date: the parsed one, or a sampled one."""
+def resolved_requests(requests: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every request with its status and effective date: the parsed one, or a sampled one.
+
+    keep names further columns that stay.
+    """
     text = F.col("report_date")
     status = date_status(text)
     effective = F.when(status == "ok", parse_yyyymmdd(text)).when(
@@ -40,4 +43,5 @@ def resolved_requests(requests: DataFrame, settings: ReportSettings = DEFAULT_SE
         "place",
         status.alias("status"),
         effective.alias("report_date"),
+        *keep,
     )

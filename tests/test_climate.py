@@ -82,7 +82,7 @@ def test_rules_come_from_a_file_and_faulty_ones_are_named(spark, small_dir, scra
         file.write("Hot: TMAX >= 300\nRain PRCP > 0\nWind: AWND > 3\nOdd: TMAX > warm\n")
     with pytest.raises(ValueError, match="line 2 .*line 3 .*AWND.*line 4 "):
         condition_rules.run_conditions_by_rules(spark, small_dir, f"{scratch}/faulty.txt", f"{scratch}/out")
-    assert not condition_rules.sinks.read_parquet_if_exists(spark, f"{scratch}/out")
+    assert condition_rules.sinks.read_parquet_if_exists(spark, f"{scratch}/out") is None
 
 
 def test_analogues_match_all_pairs(spark, small_dir):
