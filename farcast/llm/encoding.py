@@ -8,6 +8,7 @@ of the work of the tokenizer, and the ids stay those of the whole text.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import json
 import os
@@ -134,12 +135,12 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-LETTERS = dict(enumerate(byte_letters()))
+LETTERS = "".join(byte_letters())
 
 
 def in_letters(text: str) -> str:
     """The UTF-8 bytes of a text, each written as its letter."""
-    return text.encode("utf-8").decode("latin-1").translate(LETTERS)
+    return codecs.charmap_decode(text.encode("utf-8"), "strict", LETTERS)[0]
 
 
 class TextEncoder:

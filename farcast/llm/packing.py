@@ -24,7 +24,7 @@ from farcast.llm.encoding import share_tokenizer, text_encoder
 from farcast.llm.token_files import with_crc32
 from farcast.workspace import new_run_dir
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length int, task int, rank long, ids array<int>"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, task int, rank long, ids array<int>"
 BATCH_BYTES = 16 << 20
 
 
@@ -132,7 +132,7 @@ def cut_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokeni
 
 def pieces_batch(rows: list[tuple]) -> pa.RecordBatch:
     *columns, ids = zip(*rows)
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
     names = ["doc_id", "piece", "start", "length", "task", "rank", "ids"]
     return pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds)), id_lists(ids)], names=names)
 

@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from farcast import tables
 from farcast.llm.arrow import id_lists
-from farcast.llm.encoding import WordTable
+from farcast.llm.encoding import MAX_KEPT_CHARS, WordTable
 from farcast.llm.token_files import with_crc32
 
 MARKER = "▁"
@@ -109,7 +109,7 @@ class PieceEncoder:
         self.bytes, self.unknown = vocabulary.bytes, vocabulary.unknown
         self.trie, self.splits = vocabulary.trie, vocabulary.splits
         self.texts = pa.array(vocabulary.texts, pa.large_binary())
-        self.words = WordTable(lambda word: self.search(MARKER + word), MAX_WORDS)
+        self.words = WordTable(lambda word: self.search(MARKER + word), MAX_WORDS, MAX_KEPT_CHARS)
 
     def search(self, word: str) -> bytes:
         """Ids of the best cut of a text in which markers stand for spaces."""

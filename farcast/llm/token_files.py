@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from farcast import tables
 from farcast.llm.arrow import id_lists
 from farcast.llm.encoding import share_tokenizer, text_encoder
+from farcast.llm.ranges import in_ranges, range_borders, range_number
 from farcast.workspace import new_run_dir
 
 FILE_SCHEMA = "doc_id long, file int, start_in_file long, n_tokens long, ids array<int>"
@@ -56,8 +57,9 @@ def encode_documents(docs: DataFrame, end_id: int = 0, tokenizer: str | None = N
                 )
                 held, first, size = [], at + 1, 0
 
-    ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, FILE_SCHEMA)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    borders = range_borders(rows, "doc_id", int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return in_ranges(rows, range_number("doc_id", borders), borders).sortWithinPartitions("doc_id").mapInArrow(encode, FILE_SCHEMA)
 
 
 def write_token_files(encoded: DataFrame, path: str, encoding: str = "dictionary",
@@ -92,7 +94,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = totals.selectExpr(
         "file", "coalesce(sum(total) over (order by file rows between unbounded preceding and 1 preceding), 0) as before"
     )
-    return rows.join(F.broadcast(before), "file").select(
+    return rows.join(before, "file").select(
         "doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids"
     )
 
