@@ -18,7 +18,7 @@ def range_borders(rows: DataFrame, id_col: str, ranges: int) -> list[int]:
     shares = [i / ranges for i in range(1, ranges)]
     ids = rows.select(F.col(id_col).cast("long").alias("id")).where("id is not null")
     cuts = ids.agg(F.percentile_approx("id", shares, ACCURACY)).first()[0] if shares else None
-    firsts = ids.groupBy(range_number("id", sorted(set(cuts or [])))).agg(F.min("id").alias("id")).collect()
+    firsts = ids.withColumn("range", range_number("id", sorted(set(cuts or [])))).groupBy("range").agg(F.min("id").alias("id")).collect()
     return sorted(r["id"] for r in firsts)[1:]
 
 

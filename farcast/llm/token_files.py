@@ -86,7 +86,8 @@ def write_token_files(encoded: DataFrame, path: str, encoding: str = "dictionary
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder with start: the number of ids in all documents before each.
 
-    The totals of the files, one row each, are the only data beside the rows themselves, so
+    The totals of the files are the only data beside the rows themselves. They are broadcast:
+    there is one for each range of ids, a number set by the session and not by the data. So
     filters on doc_id and the choice of columns reach the files.
     """
     rows = spark.read.schema(FILE_SCHEMA).parquet(path)
@@ -94,7 +95,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = totals.selectExpr(
         "file", "coalesce(sum(total) over (order by file rows between unbounded preceding and 1 preceding), 0) as before"
     )
-    return rows.join(before, "file").select(
+    return rows.join(F.broadcast(before), "file").select(
         "doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids"
     )
 
