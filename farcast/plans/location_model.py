@@ -72,7 +72,7 @@ def run_learn_temperature_from_location(
     rows = known_averages(inputs, settings).checkpoint()
     whole = fit(rows)
     if whole is not None:
-        whole.save(f"{out_dir}/model")
+        whole.write().overwrite().save(f"{out_dir}/model")
     days = F.array(*map(F.lit, baseline_day_keys(settings)))
     grid = with_location(inputs.places).select("place", "latitude", "elevation", F.explode(days).alias("rec_date"))
     sinks.replace_table(predict(whole, with_features(grid)).select("place", "rec_date", "predicted"), f"{out_dir}/places")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from farcast.operators.first import station_day_wide
-from farcast.operators.matching import suggest_names
+from farcast.operators.matching import place_stations, suggest_names, unmatched_places
 from farcast.plans import fills, location_model, report as rp
 from farcast.plans.audits import quality_flag_impact, reading_history
 from farcast.plans.table_jobs import temperature_fallback
@@ -80,8 +81,21 @@ def test_suggestions_are_the_closest_names(spark):
     asked = ["oslo ", "Bergn", "malmo", "lunx", "a very long name that is close to nothing", " ", None]
     stations = spark.createDataFrame([(n,) for n in names * 2], "name string")
     places = spark.createDataFrame([(str(i), n) for i, n in enumerate(asked)], "place string, name string")
-    found = {r["name"]: (r["edits"], r["suggestion"]) for r in suggest_names(places, stations, block_size=2).collect()}
+    found = {r["name"]: (r["edits"], r["suggestion"]) for r in suggest_names(places, stations).collect()}
     assert found == {n: min((edits(n.strip().upper(), k), k) for k in names if k) for n in asked if n and n.strip()}
+    assert suggest_names(places, stations.limit(0)).count() == 0
+
+
+def test_suggestions_match_all_pairs_and_near_names(spark):
+    chance = random.Random(4)
+    names = ["".join(chance.choice("ABÉ ") for _ in range(chance.randrange(1, 30))) for _ in range(150)] + ["STRASSE", " Lund"]
+    asked = ["".join(chance.choice("abé ") for _ in range(chance.randrange(1, 40))) for _ in range(60)] + ["Straße", "LUND", "zzz"]
+    stations = spark.createDataFrame([(n, n) for n in names], "stn_id string, name string")
+    places = spark.createDataFrame([(n, n) for n in asked], "place string, name string").distinct()
+    found = {r["name"]: (r["edits"], r["suggestion"]) for r in suggest_names(places, stations).collect()}
+    assert found == {n: min((edits(n.strip().upper(), k.strip().upper()), k) for k in names) for n in asked if n.strip()}
+    near = {r["name"] for r in unmatched_places(places, stations, place_stations(places, stations)).where("near_name").collect()}
+    assert {n for n, (distance, _) in found.items() if distance == 0} == {n for n in near if n.strip()} >= {"Straße", "LUND"}
 
 
 def test_history_of_one_reading(spark):
