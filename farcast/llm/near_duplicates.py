@@ -1,10 +1,9 @@
 """Near-duplicate documents by SimHash, found with an index of positional bytes.
 
 A fingerprint has eight bytes, and two fingerprints that differ in at most d bits agree in at
-least 8 - d of them. The index has a list for each choice of that many positions and their
-bytes: fingerprints in one list have the guaranteed number of matches, and those alone in all
-their lists have no near duplicate. A list leaves only d bytes open, so its length is bounded
-whatever the table holds, and copies of a text count once.
+least 8 - d of them. An inverted index lists the fingerprints with the same bytes at the same
+positions. Pairs within a list are tallied by their equal bytes; those that reach the guaranteed
+number are verified bit by bit. Copies of a text count once.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farcast import tables
@@ -23,6 +22,7 @@ from farcast.operators.graph import connected_components
 
 SEED = 42
 CHUNK = 1 << 16
+LONG_LIST = 64
 
 
 def simhash(text: bytes, shingle: int = 3) -> int:
@@ -59,39 +59,58 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def position_masks(max_bits: int) -> list[int]:
-    """A mask of 8 - max_bits whole bytes for each choice of positions, as signed numbers."""
-    masks = [sum(0xFF << 8 * p for p in kept) for kept in combinations(range(8), 8 - max_bits)]
+    """Byte positions of the index, as masks: any 8 - max_bits positions hold all of one of them.
+
+    The bytes stand in four blocks of two; max_bits differing ones leave the rest untouched.
+    """
+    masks = [sum(0xFFFF << 16 * block for block in kept) for kept in combinations(range(4), 4 - max_bits)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def candidates(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """The distinct fingerprints that match another one in at least 8 - max_bits bytes."""
-    masks = F.array(*[F.lit(m).cast("long") for m in position_masks(max_bits)])
-    entries = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-    entries = entries.select("fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("matched"))
-    in_list = F.count(F.lit(1)).over(Window.partitionBy("mask", "matched"))
-    return entries.withColumn("in_list", in_list).where("in_list > 1").select("fingerprint").distinct()
+def equal_bytes(one: str, other: str) -> Column:
+    """The tally of positions at which two fingerprints have the same byte."""
+    differing = F.col(one).bitwiseXOR(F.col(other))
+    return sum(F.when(F.shiftrightunsigned(differing, 8 * p).bitwiseAND(F.lit(0xFF)) == 0, 1).otherwise(0) for p in range(8))
 
 
-def near_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links that connect all distinct fingerprints at most max_bits (0 or 2) bits apart.
+def around_neighbours(crowded: DataFrame) -> DataFrame:
+    """Pairs that connect all fingerprints at most two bits apart, without comparing them all.
 
-    Two candidates are that near exactly if they share a neighbour within half the distance.
-    Each group around such a neighbour holds at most 65 fingerprints and is linked to its
-    smallest; the links are then verified by their shared bytes and by their differing bits.
+    Two are that near exactly if flipping at most one bit of each gives the same neighbour. A
+    neighbour has at most 65 fingerprints around it. They are paired with the neighbour itself
+    if it is one of them, at one bit, or else with the smallest, at two.
     """
-    if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2")
-    flips = F.array(*[F.lit(b).cast("long") for b in (0, *(1 << i for i in range(63)), -(1 << 63))][: 1 if not max_bits else None])
-    around = candidates(distinct, max_bits).select("fingerprint", F.explode(flips).alias("flip"))
-    around = around.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("neighbour"))
-    smallest = F.min("fingerprint").over(Window.partitionBy("neighbour"))
-    pairs = around.withColumn("other", smallest).where("fingerprint != other").select("fingerprint", "other").distinct()
+    flips = F.array(*[F.lit(b).cast("long") for b in (0, *(1 << i for i in range(63)), -(1 << 63))])
+    around = crowded.select("fingerprint", F.explode(flips).alias("flip"))
+    around = around.withColumn("neighbour", F.col("fingerprint").bitwiseXOR(F.col("flip")))
+    group = Window.partitionBy("neighbour")
+    centre = F.max(F.when(F.col("flip") == 0, F.col("fingerprint"))).over(group)
+    other = F.coalesce(centre, F.min("fingerprint").over(group))
+    return around.withColumn("other", other).where("fingerprint != other").select("fingerprint", "other")
+
+
+def near_links(distinct: DataFrame, max_bits: int = 2, long_list: int = LONG_LIST) -> DataFrame:
+    """Links that connect all distinct fingerprints at most max_bits (0 to 2) bits apart.
+
+    Each fingerprint is paired with the others of its lists; pairs that reach the guaranteed
+    tally of equal bytes are then verified by their differing bits. Lists of more than
+    long_list fingerprints would give too many pairs; their members are paired around shared
+    neighbours instead, which finds every link among them too.
+    """
+    if max_bits not in (0, 1, 2):
+        raise ValueError("max_bits must be 0, 1 or 2")
+    masks = F.array(*[F.lit(m).cast("long") for m in position_masks(max_bits)])
+    entries = distinct.select("fingerprint", F.explode(masks).alias("mask"))
+    entries = entries.select("fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("matched"))
+    members = Window.partitionBy("mask", "matched")
+    listed = entries.withColumn("in_list", F.count(F.lit(1)).over(members)).where("in_list > 1")
+    following = F.collect_list("fingerprint").over(members.orderBy("fingerprint").rowsBetween(1, long_list))
+    short = listed.where(F.col("in_list") <= long_list).withColumn("following", following)
+    short = short.select("fingerprint", F.explode("following").alias("other"))
+    crowded = listed.where(F.col("in_list") > long_list).select("fingerprint").distinct()
+    pairs = short.where(equal_bytes("fingerprint", "other") >= 8 - max_bits).unionByName(around_neighbours(crowded))
     differing = F.col("fingerprint").bitwiseXOR(F.col("other"))
-    matches = sum(
-        F.when(F.shiftrightunsigned(differing, 8 * p).bitwiseAND(F.lit(0xFF)) == 0, 1).otherwise(0) for p in range(8)
-    )
-    return pairs.where((matches >= 8 - max_bits) & (F.bit_count(differing) <= max_bits))
+    return pairs.where(F.bit_count(differing) <= max_bits).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
@@ -120,12 +139,13 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Da
     by one and all stay.
     """
     others = near_duplicates(docs, shingle, max_bits).where("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
+    kept = docs.where("doc_id is not null").join(others, "doc_id", "left_anti")
     copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
     number = "copy_number"
     while number in docs.columns:
         number += "_"
-    return kept.withColumn(number, copy).where((F.col(number) == 1) | F.col("doc_id").isNull()).select(*docs.columns)
+    named = kept.withColumn(number, copy).where(F.col(number) == 1).select(*docs.columns)
+    return named.unionByName(docs.where("doc_id is null"))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

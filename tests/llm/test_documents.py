@@ -5,9 +5,12 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from farcast.llm import boosting, chat, fingerprints, near_duplicates, personal_data, quality, warc
 
@@ -30,13 +33,29 @@ def test_fingerprints_follow_shared_passages():
     assert like[0] == like[1] == like[5] == 1 and 0.15 < like[2] < 0.6 and like[3] > 0.85 and like[4] < 0.1
 
 
-def test_near_duplicates_match_brute_force(spark):
+def test_fingerprint_bits_match_a_plain_count():
+    texts = ["One two  three\tfour", "a b", "Ä\u00a0b c\nd É", "x " * 300, made_up_text(8), " ", ""]
+    for text in texts:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text)
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert near_duplicates.simhash(text.encode()) & (1 << 64) - 1 == bits
+
+
+@pytest.mark.parametrize("max_bits", [0, 1, 2])
+@pytest.mark.parametrize("long_list", [4, 64])
+def test_near_links_match_brute_force(spark, max_bits, long_list):
+    """Clusters around 30 values, and many values that share all bytes but two."""
     chance = random.Random(3)
-    seeds = [chance.getrandbits(64) for _ in range(30)]
+    seeds = [chance.getrandbits(64) for _ in range(30)] + [0, (1 << 64) - 1]
     values = {s ^ sum(1 << b for b in chance.sample(range(64), n)) for s in seeds for n in (0, 1, 2, 3, 4) for _ in range(6)}
+    values |= {seeds[0] ^ chance.getrandbits(16) for _ in range(150)}
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
     frame = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
-    groups = near_duplicates.connected_components(near_duplicates.near_links(frame)).collect()
+    links = near_duplicates.near_links(frame, max_bits, long_list)
+    groups = near_duplicates.connected_components(links).collect()
     parent = {v: v for v in signed}
 
     def root(v):
@@ -46,11 +65,11 @@ def test_near_duplicates_match_brute_force(spark):
 
     for i, a in enumerate(signed):
         for b in signed[:i]:
-            if bin((a ^ b) & (1 << 64) - 1).count("1") <= 2:
+            if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits:
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
-    linked = {v: root(v) for v in signed if sum(root(v) == root(w) for w in signed) > 1}
-    assert {r["node"]: r["component"] for r in groups} == linked
+    sizes = Counter(root(v) for v in signed)
+    assert {r["node"]: r["component"] for r in groups} == {v: root(v) for v in signed if sizes[root(v)] > 1}
 
 
 def test_near_duplicate_documents(spark):
