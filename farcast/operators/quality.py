@@ -50,24 +50,22 @@ def place_duplicates(places: DataFrame) -> DataFrame:
     )
 
 
-def reading_conflicts(readings: DataFrame, first: DataFrame) -> DataFrame:
-    """Station-day-element keys with two or more distinct usable values.
+def reading_conflicts(readings: DataFrame) -> DataFrame:
+    """Station-day-element keys with two or more distinct usable values, and the one in use.
 
     Values are first reduced to distinct (key, value) pairs, so a station that repeats a
-    key many times sends one row per distinct value through the second aggregation.
+    key many times sends one row per distinct value through the second aggregation. The
+    value in use is the first usable one by seq.
     """
     key = ["stn_id", "rec_date", "element"]
     num = value_num(F.col("value"))
-    rows = readings.where(F.col("element").isNotNull()).select(*key, num.alias("v"))
-    per_value = rows.groupBy(*key, "v").agg(F.count(F.lit(1)).alias("c"))
+    rows = readings.where(F.col("element").isNotNull()).select(*key, "seq", num.alias("v"))
+    per_value = rows.groupBy(*key, "v").agg(F.count(F.lit(1)).alias("c"), F.min("seq").alias("seq"))
     per_key = per_value.groupBy(*key).agg(
         F.sum("c").alias("n_rows"),
         F.count("v").alias("n_values"),
         F.min("v").alias("min_value"),
         F.max("v").alias("max_value"),
+        F.min_by("v", F.when(F.col("v").isNotNull(), F.col("seq"))).alias("chosen_value"),
     )
-    conflicts = per_key.where(F.col("n_values") >= 2)
-    chosen = first.select(*key, F.col("value").alias("chosen_value"))
-    return conflicts.join(chosen, key, "left").select(
-        *key, "n_rows", "n_values", "min_value", "max_value", "chosen_value"
-    )
+    return per_key.where(F.col("n_values") >= 2)

@@ -208,11 +208,8 @@ def run_place_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.place_duplicates(_places(spark, data_dir))
 
 
-def run_reading_conflicts(
-    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    readings = tables.readings(spark, data_dir)
-    return quality.reading_conflicts(readings, first_reading(readings, settings))
+def run_reading_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reading_conflicts(tables.readings(spark, data_dir))
 
 
 def run_attach_location(
