@@ -9,7 +9,7 @@ from farcast import tables
 from farcast.functions.dates import is_baseline_day, warming_phase
 from farcast.functions.measures import condition, first_temperature, temperature_source
 from farcast.functions.values import is_missing_value, value_num
-from farcast.operators.first import station_day_wide
+from farcast.operators.first import first_reading, station_day_wide
 from farcast.functions.values import PLAUSIBLE_HIGH, PLAUSIBLE_LOW
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 from farcast.sources.catalog import scan_stations
@@ -71,6 +71,38 @@ def run_station_coverage(spark: SparkSession, data_dir: str, settings: ReportSet
     return station_coverage(tables.readings(spark, data_dir), stations, settings)
 
 
+def latitude_band(latitude: Column, degrees: int = 30) -> Column:
+    """The band of a latitude, such as "30 to 60"; "unknown" without a latitude on the globe."""
+    south = F.least(F.floor(latitude / degrees) * degrees, F.lit(90 - degrees)).cast("int")
+    label = F.concat_ws(" to ", south.cast("string"), (south + degrees).cast("string"))
+    return F.when(latitude.between(-90, 90), label).otherwise("unknown")
+
+
+def coverage_cube(readings: DataFrame, stations: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Where and when the report elements are measured: stations and station-days by month,
+    element and latitude band, with every subtotal. A null month, element or band means all.
+
+    A station-day counts for an element if its first usable value is not a missing marker. A
+    station lies where its first catalogue line with a latitude says. Readings are reduced to a
+    few rows per station before the subtotals multiply them.
+    """
+    measured = first_reading(readings.where(F.col("element").isin(*settings.elements)), settings)
+    measured = measured.where(~F.col("missing") & is_baseline_day(F.col("rec_date"), settings))
+    month = F.substring("rec_date", 5, 2).cast("int").alias("month")
+    monthly = measured.groupBy("stn_id", month, "element").agg(F.count(F.lit(1)).alias("days"))
+    located = stations.where("latitude is not null").groupBy("stn_id").agg(F.min_by("latitude", "line_no").alias("latitude"))
+    return (
+        monthly.join(located, "stn_id", "left")
+        .withColumn("band", latitude_band(F.col("latitude")))
+        .cube("month", "element", "band")
+        .agg(F.countDistinct("stn_id").alias("stations"), F.sum("days").alias("station_days"))
+    )
+
+
+def run_coverage_cube(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return coverage_cube(tables.readings(spark, data_dir), scan_stations(tables.station_catalog(spark, data_dir)), settings)
+
+
 def monthly_station_climate(wide: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per station and month: station-days, mean observed temperature, rain and snow days."""
     days = wide.where(is_baseline_day(F.col("rec_date"), settings))
@@ -137,9 +169,7 @@ def run_approx_element_quantiles(spark: SparkSession, data_dir: str, settings: R
 
 def request_summary(requests: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Requests by UTC month requested, date status and warming phase."""
-    parsed = parse_report_dates(requests).join(
-        requests.select("request_id", "requested_at", "place"), "request_id"
-    )
+    parsed = parse_report_dates(requests, keep=("requested_at", "place"))
     phase = F.when(F.col("status") == "ok", warming_phase(F.col("parsed_date"), settings))
     return (
         parsed.select(

@@ -10,13 +10,17 @@ from farcast.functions.draws import request_date_draw
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 
 
-def parse_report_dates(requests: DataFrame) -> DataFrame:
-    """request_id, parsed_date and status (ok, missing or invalid) for every request."""
+def parse_report_dates(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """request_id, parsed_date and status (ok, missing or invalid) for every request.
+
+    keep names further columns that stay.
+    """
     text = F.col("report_date")
     return requests.select(
         "request_id",
         parse_yyyymmdd(text).alias("parsed_date"),
         date_status(text).alias("status"),
+        *keep,
     )
 
 
