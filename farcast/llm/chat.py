@@ -1,14 +1,15 @@
 """Conversations as token sequences with a loss mask.
 
 A conversation is written out as one text, in which control strings mark the turns, and is
-encoded once. The tokenizer's offsets tell which characters each token covers; the spans of
-the turns to learn from, sorted like the tokens, find theirs by binary search.
+encoded once. The sizes of the tokens add up to offsets, the bytes that each token covers; the
+spans of the turns to learn from, sorted like the tokens, find theirs by binary search.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 
@@ -16,15 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken
 
 from farcast.llm.arrow import in_batches, rows_of
-from farcast.llm.encoding import share_tokenizer
+from farcast.llm.encoding import LETTERS, TextEncoder, share_tokenizer, starts_words_at_spaces
 
 # A turn is <turn>role<says>text</turn>. In roles and texts a backslash is doubled and the
 # control strings get one after their first character, so they occur only as marks.
 TURN, SAYS, END = "<turn>", "<says>", "</turn>"
 ESCAPED = re.compile(r"\\|(?<=<)(?=turn>|says>|/turn>)")
+MARKS = re.compile(f"({TURN}|{SAYS}|{END})")
 PARSED = re.compile(f"{TURN}(.*?){SAYS}(.*?){END}", re.DOTALL)
 LEARNED_ROLE = "assistant"
 MAX_CHARS = 4_000_000
@@ -45,40 +47,67 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
-@functools.lru_cache(maxsize=2)
-def chat_tokenizer(config: str) -> Tokenizer:
-    """The tokenizer with the control strings as tokens of their own.
+class ChatEncoder:
+    """Ids of rendered conversations, and the bytes behind ids, for a byte-level vocabulary.
 
-    A token never joins a control string with its surroundings, so turns and tokens share
-    their borders. The vocabulary's special strings are ordinary text inside turns.
+    The control strings are tokens of their own. A token never joins one with its
+    surroundings, so turns and tokens share their borders. The vocabulary's special strings
+    are ordinary text inside turns.
     """
-    tokenizer = Tokenizer.from_str(config)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    tokenizer.add_tokens([AddedToken(mark, normalized=False, special=False) for mark in (TURN, SAYS, END)])
-    return tokenizer
+
+    def __init__(self, config: str):
+        if not starts_words_at_spaces(json.loads(config)):
+            raise ValueError("conversations need a byte-level tokenizer that doesn't change texts")
+        self.encoder = TextEncoder(config)
+        tokenizer = self.encoder.tokenizer
+        tokenizer.encode_special_tokens = True
+        tokenizer.add_tokens([AddedToken(mark, normalized=False, special=False) for mark in (TURN, SAYS, END)])
+        self.marks = {mark: np.uint32(tokenizer.token_to_id(mark)).tobytes() for mark in (TURN, SAYS, END)}
+        octets, added = {letter: b for b, letter in enumerate(LETTERS)}, tokenizer.get_added_tokens_decoder()
+        self.pieces = [b""] * (max(tokenizer.get_vocab().values()) + 1)
+        for token, i in tokenizer.get_vocab().items():
+            self.pieces[i] = token.encode("utf-8") if i in added else bytes(map(octets.__getitem__, token))
+        self.sizes = np.array(list(map(len, self.pieces)), np.int64)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, with the control strings in it as marks."""
+        return np.frombuffer(b"".join(self.marks.get(part) or self.encoder.encode(part) for part in MARKS.split(text)), "<i4")
+
+    def ends(self, ids: np.ndarray) -> np.ndarray:
+        """Where the bytes of each token end in the text."""
+        return np.cumsum(self.sizes[ids])
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8")
+
+
+@functools.lru_cache(maxsize=2)
+def chat_encoder(config: str) -> ChatEncoder:
+    """One encoder per Python worker and tokenizer, so that its words serve many tasks."""
+    return ChatEncoder(config)
 
 
 def render(turns: list[tuple[str, str]], learned_role: str = LEARNED_ROLE) -> tuple[str, list[tuple[int, int]]]:
-    """The text of a conversation and the spans of the texts to learn from."""
+    """The text of a conversation and the spans, in bytes, of the texts to learn from."""
     parts, spans, at = [], [], 0
     for role, text in turns:
-        body = escape(text)
-        opening = TURN + escape(role) + SAYS
+        opening, body = TURN + escape(role) + SAYS, escape(text)
         parts += [opening, body, END]
+        start = at + len(opening.encode("utf-8"))
+        end = start + len(body.encode("utf-8"))
         if role == learned_role and body:
-            spans.append((at + len(opening), at + len(opening) + len(body)))
-        at += len(opening) + len(body) + len(END)
+            spans.append((start, end))
+        at = end + len(END)
     return "".join(parts), spans
 
 
-def loss_mask(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens lie in one of the spans; both are sorted."""
-    mask = np.zeros(len(offsets), bool)
-    starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
-    for start, end in spans:
-        mask[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end, "left")] = True
+def loss_mask(ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which tokens lie in one of the spans; both are sorted, and each token starts where the
+    one before it ends."""
+    mask = np.zeros(len(ends), bool)
+    borders = np.searchsorted(ends, np.array(spans, np.int64).reshape(-1, 2), "right")
+    for first, last in borders.tolist():
+        mask[first:last] = True
     return mask
 
 
@@ -89,7 +118,7 @@ def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE, tok
     of their own. Null roles and texts count as empty, and rows without conv_id form one
     conversation. A conversation is one row, but for those of more than max_chars characters:
     they go on in further parts, each beginning with a turn, whose ids are together the ids of
-    the whole.
+    the whole. The tokenizer has to be a byte-level one.
     """
     config = share_tokenizer(turns.sparkSession, tokenizer)
 
@@ -107,13 +136,13 @@ def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE, tok
             yield current, part, held
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chat_tokenizer(config.value)
+        encoder = chat_encoder(config.value)
 
         def rows() -> Iterator[tuple]:
             for conv_id, part, held in conversations(rows_of(batches, "conv_id", "role", "text")):
                 text, spans = render(held, learned_role)
-                encoding = encoder.encode(text, add_special_tokens=False)
-                yield conv_id, part, text, encoding.ids, loss_mask(encoding.offsets, spans)
+                ids = encoder.encode(text)
+                yield conv_id, part, text, ids, loss_mask(encoder.ends(ids), spans)
 
         yield from in_batches(rows(), ARROW_SCHEMA, lambda row: len(row[2]), 1 << 20)
 
@@ -122,6 +151,13 @@ def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE, tok
     return ordered.select("conv_id", "role", "text").mapInArrow(encode, CHAT_SCHEMA)
 
 
+def formatted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows of CHAT_SCHEMA with the two lists as numpy arrays."""
+    for batch in batches:
+        lists = ((x.values.to_numpy(zero_copy_only=False) for x in batch.column(c)) for c in ("ids", "in_loss"))
+        yield from zip(*(batch.column(c).to_pylist() for c in ("conv_id", "part", "text")), *lists)
+
+
 def summarize_conversations(formatted: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """What formatted conversations say when read back: turns from the text, and what is
     learned from the tokens under the mask. Digests are of role, text and a line end after
@@ -129,11 +165,11 @@ def summarize_conversations(formatted: DataFrame, tokenizer: str | None = None)
     config = share_tokenizer(formatted.sparkSession, tokenizer)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = chat_tokenizer(config.value)
+        decoder = chat_encoder(config.value)
 
         def rows() -> Iterator[tuple]:
             current = state = None
-            for conv_id, part, text, ids, in_loss in rows_of(batches, "conv_id", "part", "text", "ids", "in_loss"):
+            for conv_id, part, text, ids, in_loss in formatted_rows(batches):
                 if state is None or conv_id != current or part == 0:
                     if state:
                         yield current, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]
@@ -141,7 +177,7 @@ def summarize_conversations(formatted: DataFrame, tokenizer: str | None = None)
                 for role, said in PARSED.findall(text):
                     state[0] += 1
                     state[1].update(f"{unescape(role)}\n{unescape(said)}\n".encode("utf-8"))
-                learned = unescape(decoder.decode([i for i, used in zip(ids, in_loss) if used], skip_special_tokens=False))
+                learned = unescape(decoder.decode(ids[in_loss]))
                 state[2] += len(learned)
                 state[3].update(learned.encode("utf-8"))
                 state[4] += len(text)

@@ -9,6 +9,7 @@ unpacks to, as far as it can be unpacked.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -110,6 +111,19 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
     members.write.mode("errorifexists").option("lineSep", "\0").text(path)
 
 
+def fits_digest(data: bytes, digest: str) -> bool:
+    """Whether data has a digest such as sha1:..., in hexadecimal digits or base 32.
+
+    A digest of another kind can't be checked and passes.
+    """
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(kind, data).digest()
+    return value.rstrip("=").lower() in (found.hex(), base64.b32encode(found).decode("ascii").rstrip("=").lower())
+
+
 def parse_record(data: bytes, at: int) -> tuple[int, dict | None, str]:
     """The plain record at a position: its end, its fields, and what is wrong if it fails.
 
@@ -128,8 +142,7 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict | None, str]:
     if data[stop : stop + 4] != b"\r\n\r\n":
         return at, None, "wrong length"
     block = data[end.end() : stop]
-    digest = fields.get("warc-block-digest", "")
-    if digest.startswith("sha256:") and digest[7:] != hashlib.sha256(block).hexdigest():
+    if not fits_digest(block, fields.get("warc-block-digest", "")):
         return at, None, "wrong block digest"
     return stop + 4, fields | {"block": block}, ""
 

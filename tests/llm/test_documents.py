@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import random
@@ -13,6 +14,7 @@ import pytest
 import xxhash
 
 from farcast.llm import boosting, chat, fingerprints, near_duplicates, personal_data, quality, warc
+from farcast.llm.encoding import default_tokenizer
 
 
 def made_up_text(seed: int, words: int = 80) -> str:
@@ -124,6 +126,37 @@ def test_conversations_read_back(spark):
         assert (found[2]["n_turns"], found[2]["loss_chars"], found[3]["n_turns"], found[3]["loss_chars"]) == (1, 0, 2, 2)
 
 
+def test_chat_ids_and_masks_match_the_library():
+    """Against the tokenizer's own ids and offsets, on made-up turns of marks and odd characters."""
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder, chance = chat.chat_encoder(file.read()), random.Random(4)
+    parts = ["<turn>", "</turn>", "<says>", "\\", "<|endoftext|>", " ", "  ", "\n", "word", " word", "'ll", "é", "😀", "日本", "12", ".", "<"]
+    for _ in range(500):
+        turns = [(chance.choice(["user", "assistant", ""]), "".join(chance.choices(parts, k=chance.randrange(9)))) for _ in range(chance.randrange(6))]
+        text, spans = chat.render(turns)
+        whole, ids = encoder.encoder.tokenizer.encode(text, add_special_tokens=False), encoder.encode(text)
+        assert ids.tolist() == whole.ids and encoder.decode(ids) == text
+        learned = [(len(text.encode()[:a].decode()), len(text.encode()[:b].decode())) for a, b in spans]
+        expected = [any(a <= start and end <= b for a, b in learned) for start, end in whole.offsets]
+        assert chat.loss_mask(encoder.ends(ids), spans).tolist() == expected
+
+
+def test_no_conversations(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.summarize_conversations(chat.format_conversations(none)).count() == 0
+
+
+def test_digests_of_common_kinds_are_checked():
+    """A made-up record whose block digest is written as crawlers write it."""
+    block = b"made-up block"
+    for name in ("sha1", "md5", "sha256"):
+        found = hashlib.new(name, block).digest()
+        for value in (found.hex(), base64.b32encode(found).decode()):
+            head = f"WARC/1.0\r\nWARC-Block-Digest: {name}:{value}\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+            assert warc.parse_record(head + block + b"\r\n\r\n", 0)[2] == ""
+            assert warc.parse_record(head + block.upper() + b"\r\n\r\n", 0)[2] == "wrong block digest"
+
+
 def test_damaged_archives_are_salvaged():
     plain = [warc.record("response", f"urn:page:{i}", "http://a.example/", b"<p>%d</p>" % i * 50, "0") for i in range(6)]
     packed = [warc.gzip_member(r) for r in plain]
