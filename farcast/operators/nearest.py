@@ -13,6 +13,8 @@ nearby cubes, never with the whole catalogue.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,20 @@ def _station_cubes(stations: DataFrame, cell: float, by: tuple[str, ...]) -> Dat
     )
 
 
+def stations_within(stations: DataFrame, max_km: float) -> DataFrame:
+    """stn_id and near_id of all stations at most max_km apart; each is near itself.
+
+    stations has one row of stn_id, latitude and longitude per station. Cubes are as wide as
+    the distance, so all near stations lie in the 27 cubes around.
+    """
+    chord = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2)
+    cubes = _with_cube(stations.select("stn_id", "latitude", "longitude"), max(chord, 1e-6) * 1.000001)
+    others = cubes.select(F.col("stn_id").alias("near_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "cx", "cy", "cz")
+    pairs = _probe(cubes).join(others, ["cx", "cy", "cz"])
+    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
+    return pairs.where((F.col("stn_id") == F.col("near_id")) | (distance <= max_km)).select("stn_id", "near_id")
+
+
 def nearest_by_grid(
     places: DataFrame, stations: DataFrame, cell: float = 0.002, by: tuple[str, ...] = (), others_only: bool = False
 ) -> DataFrame:
