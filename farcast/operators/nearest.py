@@ -37,21 +37,17 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 
 def _with_cube(df: DataFrame, cell: float) -> DataFrame:
-    x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
-    return (
-        df.withColumn("x", x)
-        .withColumn("y", y)
-        .withColumn("z", z)
-        .withColumn("cx", F.floor(F.col("x") / cell))
-        .withColumn("cy", F.floor(F.col("y") / cell))
-        .withColumn("cz", F.floor(F.col("z") / cell))
-    )
+    ends = zip(("cx", "cy", "cz"), unit_vector(F.col("latitude"), F.col("longitude")))
+    return df.select("*", *(F.floor(end / cell).alias(c) for c, end in ends))
+
 
+def _probe(places: DataFrame, cell: float) -> DataFrame:
+    """Each place once per cube within one step on every axis that the sphere passes through.
 
-def _probe(places: DataFrame) -> DataFrame:
-    """Each place once per cube within one step on every axis (27 cubes)."""
+    All points lie on the sphere, so the rest of the 27 cubes are empty.
+    """
     steps = F.sequence(F.lit(-1), F.lit(1))
-    return (
+    around = (
         places.select("*", F.explode(steps).alias("dx"))
         .select("*", F.explode(steps).alias("dy"))
         .select("*", F.explode(steps).alias("dz"))
@@ -62,6 +58,10 @@ def _probe(places: DataFrame) -> DataFrame:
             (F.col("cz") + F.col("dz")).alias("cz"),
         )
     )
+    sides = [(F.col(c) * cell, (F.col(c) + 1) * cell) for c in ("cx", "cy", "cz")]
+    closest = sum(F.pow(F.greatest(low, -high, F.lit(0.0)), 2) for low, high in sides)
+    farthest = sum(F.pow(F.greatest(-low, high), 2) for low, high in sides)
+    return around.where((closest <= 1 + 1e-9) & (farthest >= 1 - 1e-9))
 
 
 def _station_cubes(stations: DataFrame, cell: float, by: tuple[str, ...]) -> DataFrame:
@@ -72,9 +72,6 @@ def _station_cubes(stations: DataFrame, cell: float, by: tuple[str, ...]) -> Dat
         "line_no",
         F.col("latitude").alias("s_lat"),
         F.col("longitude").alias("s_lon"),
-        F.col("x").alias("sx"),
-        F.col("y").alias("sy"),
-        F.col("z").alias("sz"),
         "cx",
         "cy",
         "cz",
@@ -88,9 +85,10 @@ def stations_within(stations: DataFrame, max_km: float) -> DataFrame:
     the distance, so all near stations lie in the 27 cubes around.
     """
     chord = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2)
-    cubes = _with_cube(stations.select("stn_id", "latitude", "longitude"), max(chord, 1e-6) * 1.000001)
+    cell = max(chord, 1e-6) * 1.000001
+    cubes = _with_cube(stations.select("stn_id", "latitude", "longitude"), cell)
     others = cubes.select(F.col("stn_id").alias("near_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "cx", "cy", "cz")
-    pairs = _probe(cubes).join(others, ["cx", "cy", "cz"])
+    pairs = _probe(cubes, cell).join(others, ["cx", "cy", "cz"])
     distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
     return pairs.where((F.col("stn_id") == F.col("near_id")) | (distance <= max_km)).select("stn_id", "near_id")
 
@@ -118,20 +116,15 @@ def nearest_by_grid(
     settled = []
     while True:
         cubes = _station_cubes(stations, cell, by)
-        candidates = _probe(_with_cube(pending, cell)).join(cubes, ["cx", "cy", "cz", *by])
+        candidates = _probe(_with_cube(pending, cell), cell).join(cubes, ["cx", "cy", "cz", *by])
         if others_only:
             candidates = candidates.where("place != stn_id")
-        chord = F.sqrt(
-            F.pow(F.col("x") - F.col("sx"), 2)
-            + F.pow(F.col("y") - F.col("sy"), 2)
-            + F.pow(F.col("z") - F.col("sz"), 2)
-        )
         dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon"))
         best = (
-            candidates.select("place", *by, dist.alias("d"), chord.alias("chord"), "stn_id", "line_no", "station_name")
+            candidates.select("place", *by, dist.alias("d"), "stn_id", "line_no", "station_name")
             .groupBy("place", *by)
-            .agg(F.min(F.struct("d", "stn_id", "line_no", "station_name", "chord")).alias("b"))
-            .where(F.col("b.chord") <= F.lit(cell))
+            .agg(F.min(F.struct("d", "stn_id", "line_no", "station_name")).alias("b"))
+            .where(2 * F.sin(F.col("b.d") / (2 * EARTH_RADIUS_KM)) <= cell)
             .select("place", *by, "b.stn_id", "b.station_name", F.col("b.d").alias("distance_km"))
             .checkpoint()
         )

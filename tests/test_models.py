@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from farcast.operators.graph import identity_groups
-from farcast.operators.nearest import nearest_by_grid
+from farcast.operators.nearest import _probe, _with_cube, nearest_by_grid
 from farcast.plans.models import fit_tavg
 
 
@@ -37,6 +37,13 @@ def test_nearest_station_matches_exhaustive_search(spark):
         assert math.isclose(got[place][1], haversine(lat, lon, best[3], best[4]), rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_nearest_search_enters_only_cubes_that_the_globe_passes(spark):
+    rng = random.Random(5)
+    places = [(f"P{i}", math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180)) for i in range(500)]
+    pdf = spark.createDataFrame(places, "place string, latitude double, longitude double")
+    assert _probe(_with_cube(pdf, 0.05), 0.05).count() < 17 * len(places)
+
+
 def test_identity_groups_match_union_find(spark):
     # Made-up catalogue lines: chains through shared names, an id with an empty name.
     lines = [
