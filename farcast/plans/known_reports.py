@@ -8,12 +8,11 @@ given out earlier can be reproduced although later files have corrected its read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcast.functions.dates import baseline_day_key
 from farcast.functions.values import null_if_missing
-from farcast.operators.first import element_columns
 from farcast.plans import report as rp
 from farcast.plans.audits import reading_history
 from farcast.plans.many_dates import REQUEST_COLUMNS, request_grid
@@ -32,17 +31,23 @@ def place_day_versions(history: DataFrame, matches: DataFrame, settings: ReportS
     """
     periods = history.where(F.col("element").isin(*settings.elements)).select(
         "stn_id", "rec_date", "element", "value",
-        F.coalesce("valid_from", F.expr(ALWAYS)).alias("valid_from"), F.coalesce("valid_to", F.expr(NEVER)).alias("valid_to"),
-    )
-    periods = periods.join(matches.select("place", "stn_id").distinct(), "stn_id")
-    changes = periods.select("place", "rec_date", F.col("valid_from").alias("since")).distinct()
-    known = changes.join(periods, ["place", "rec_date"]).where("valid_from <= since and since < valid_to")
-    values = element_columns(known, ("place", "rec_date", "since"), "stn_id", settings)
-    until = F.lead("since", 1).over(Window.partitionBy("place", "rec_date").orderBy("since"))
-    return values.select(
-        "place", "rec_date", "since", F.coalesce(until, F.expr(NEVER)).alias("until"),
-        *(null_if_missing(F.col(f"{e.lower()}_value"), settings).alias(e.lower()) for e in settings.elements),
+        F.coalesce("valid_from", F.expr(ALWAYS)).alias("since"), F.coalesce("valid_to", F.expr(NEVER)).alias("until"),
     )
+    named = periods.join(matches.select("name", "stn_id").distinct(), "stn_id")
+    days = named.groupBy("name", "rec_date").agg(F.collect_list(F.struct("element", "stn_id", "value", "since", "until")).alias("periods"))
+    days = days.withColumn("changes", F.array_sort(F.array_distinct("periods.since")))
+
+    def version(since: Column, number: Column) -> Column:
+        def known(element: str) -> Column:
+            current = F.filter("periods", lambda p: (p["element"] == element) & (p["since"] <= since) & (since < p["until"]))
+            chosen = F.array_min(F.transform(current, lambda p: F.struct(p["stn_id"], p["value"])))["value"]
+            return null_if_missing(chosen, settings).alias(element.lower())
+
+        until = F.coalesce(F.get("changes", number + 1), F.expr(NEVER))
+        return F.struct(since.alias("since"), until.alias("until"), *map(known, settings.elements))
+
+    versions = days.select("name", "rec_date", F.inline(F.transform("changes", version)))
+    return versions.join(matches.select("place", "name").distinct(), "name").drop("name")
 
 
 def reports_as_known(

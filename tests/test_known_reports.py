@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from farcast import tables
 from farcast.operators.pivot import fold_to_places, merged_station_first
 from farcast.plans import feed, many_dates, report as rp
-from farcast.plans.known_reports import KNOWN_COLUMNS, reports_as_known
+from farcast.plans.known_reports import KNOWN_COLUMNS, place_day_versions, reports_as_known
 from farcast.streaming import silence_stream
 
 DAY = dt.timedelta(days=1)
@@ -40,6 +41,21 @@ def test_reports_as_known_match_a_replay_of_the_feed(spark, small_dir):
     assert len({str([(r[1], r[3], r[9]) for r in rows]) for rows in values}) > 1
 
 
+def test_versions_of_a_day_read_the_history_once(spark, capsys):
+    # Made-up periods: station A is corrected once, B only ever has what A lacks or hides.
+    later = dt.datetime(2015, 3, 1)
+    history = spark.createDataFrame(
+        [("A", "20150101", "TMAX", 10.0, None, later), ("A", "20150101", "TMAX", -999.0, later, None), ("B", "20150101", "TMAX", 30.0, None, None), ("B", "20150101", "PRCP", 4.0, later, None)],
+        "stn_id string, rec_date string, element string, value double, valid_from timestamp, valid_to timestamp",
+    )
+    matches = spark.createDataFrame([(p, "OAK", s) for p in ("Ford", "Hill") for s in ("A", "B")], "place string, name string, stn_id string")
+    versions = place_day_versions(history, matches)
+    versions.explain()
+    assert len(re.findall(r"Scan[^\n]*valid_from", capsys.readouterr().out)) == 1
+    found = sorted((r["place"], r["since"] >= later, r["until"] <= later, r["tmax"], r["prcp"]) for r in versions.collect())
+    assert found == [(p, *v) for p in ("Ford", "Hill") for v in ((False, True, 10.0, None), (True, False, None, 4.0))]
+
+
 def plain_silences(delivered) -> set:
     now, times, found = delivered.agg(F.max("arrived_at")).first()[0], {}, set()
     for r in feed.classified_lines(delivered).where("reason is null").select("stn_id", "arrived_at").distinct().collect():
