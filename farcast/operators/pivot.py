@@ -18,18 +18,17 @@ def fold_to_places(
     """Per (place, rec_date): each element's value with the lowest order over the place's stations.
 
     station_first holds one row per station-day with <element>_value and <element>_order
-    columns. Reading it instead of raw readings means the join to places multiplies
-    station-days, not every repeated reading of a busy station. Missing markers become
+    columns. Places that share a station name have the same stations, so each name is folded
+    once and only its finished days are repeated for its places. Missing markers become
     null only after the choice, so a chosen -999 is never replaced by a later reading.
     """
-    pairs = matches.select("place", "stn_id").distinct()
-    joined = station_first.join(pairs, "stn_id")
+    joined = station_first.join(matches.select("name", "stn_id").distinct(), "stn_id")
     aggs = []
     for e in settings.elements:
         v, o = f"{e.lower()}_value", f"{e.lower()}_order"
         aggs.append(F.min_by(F.col(v), F.col(o)).alias(v))
-    folded = joined.groupBy("place", "rec_date").agg(*aggs)
-    return folded.select(
+    folded = joined.groupBy("name", "rec_date").agg(*aggs)
+    return folded.join(matches.select("place", "name").distinct(), "name").select(
         "place",
         "rec_date",
         *[
