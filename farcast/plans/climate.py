@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,35 +108,74 @@ def monthly_profiles(days: DataFrame, key: str) -> DataFrame:
     return means.dropna().select(key, F.array(*(f"m{m}" for m in range(1, 13))).alias("months"))
 
 
-def closest_profiles(wanted: DataFrame, offered: DataFrame, cell: float = 0.25) -> DataFrame:
+# Sides of the cubes, in degrees, that profiles are looked up in.
+SIDES = [2.0**i for i in range(1, 9)]
+CUBE = ["side", "c0", "c1", "c2"]
+# Most stations compared at once, and the number that gives a good first guess.
+PART_STATIONS, GUESS_STATIONS = 4096, 1000
+
+
+def closest_in_part(wanted: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+    """months, stn_id and difference: the offered profile closest to each wanted one."""
+    found = []
+    if len(wanted) and len(offered):
+        offered = offered.sort_values("stn_id")
+        ids, theirs = offered["stn_id"].to_numpy(), np.stack(offered["months"].to_numpy())
+        for start in range(0, len(wanted), 1024):
+            ours = np.stack(wanted["months"].to_numpy()[start : start + 1024])
+            squares = (ours**2).sum(1)[:, None] + (theirs**2).sum(1) - 2 * ours @ theirs.T
+            # These sums are rounded, so all that are about the smallest are worked out again.
+            i, j = np.nonzero(squares <= squares.min(1)[:, None] + 1e-6)
+            difference = np.sqrt(sum((ours[i, m] - theirs[j, m]) ** 2 for m in range(12)) / 12)
+            order = np.lexsort((j, difference, i))
+            first = order[np.unique(i[order], return_index=True)[1]]
+            found.append(pd.DataFrame({"months": list(ours[i[first]]), "stn_id": ids[j[first]], "difference": difference[first]}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["months", "stn_id", "difference"], dtype=object)
+
+
+def closest_profiles(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """months, stn_id and difference: for each distinct profile wanted the closest one offered.
 
     The difference is the root mean square over the months. It is never less than the distance
     between the profiles' yearly means and first yearly waves, three numbers that place each
-    profile in space. Cubes of side `cell` there limit the search as for nearest places on a
-    map: a candidate within one side in the 27 cubes around is the closest of all. Others go on
-    to cubes four times as large. Ties go to the smaller station id.
+    profile in space. The best of some stations in the cube around a profile is a first guess;
+    a closer one can only lie in cubes that the guess's difference reaches. Their side grows with
+    it, so they are few. Cubes with many stations are compared in parts, so no task holds more
+    than a part of them. Ties go to the smaller station id.
     """
     waves = [[1.0] * 12] + [[math.sqrt(2) * f(2 * math.pi * (m + 0.5) / 12) for m in range(12)] for f in (math.cos, math.sin)]
-    place = [sum(F.col("months")[m] * (w[m] / 12) for m in range(12)) for w in waves]
-    steps = F.array(*map(F.lit, (-1, 0, 1)))
-    pending, settled = wanted.select("months").distinct().checkpoint(), []
-    while not pending.isEmpty():
-        cubes = offered.select("stn_id", F.col("months").alias("theirs"), *(F.floor(p / cell).alias(f"c{i}") for i, p in enumerate(place)))
-        around = pending.select("months", *(F.floor(p / cell).alias(f"c{i}") for i, p in enumerate(place)))
-        for i in range(3):
-            around = around.withColumn("step", F.explode(steps)).withColumn(f"c{i}", F.col(f"c{i}") + F.col("step")).drop("step")
-        squares = F.aggregate(F.zip_with("months", "theirs", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
-        best = around.join(cubes, ["c0", "c1", "c2"]).select("months", F.struct(F.sqrt(squares / 12).alias("difference"), "stn_id").alias("found"))
-        best = best.groupBy("months").agg(F.min("found").alias("found")).where(F.col("found.difference") <= cell).checkpoint()
-        settled.append(best)
-        if cell > PLAUSIBLE_HIGH:
-            break
-        pending, cell = pending.join(best, "months", "left_anti").checkpoint(), cell * 4
-    result = wanted.sparkSession.createDataFrame([], "months array<double>, found struct<difference:double,stn_id:string>")
-    for part in settled:
-        result = result.unionByName(part)
-    return result.select("months", "found.stn_id", "found.difference")
+    place = [sum(F.col("months")[m] * (w[m] / 12) for m in range(12)).alias(f"p{i}") for i, w in enumerate(waves)]
+    sides, axes = F.explode(F.array(*map(F.lit, SIDES))).alias("side"), range(3)
+
+    def in_cubes(profiles: DataFrame) -> DataFrame:
+        return profiles.select("*", sides).select("*", *(F.floor(F.col(f"p{i}") / F.col("side")).alias(f"c{i}") for i in axes))
+
+    def compared(asked: DataFrame) -> DataFrame:
+        keys = [*CUBE, "part"]
+        return asked.select("months", *keys).groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(
+            closest_in_part, "months array<double>, stn_id string, difference double"
+        )
+
+    held = in_cubes(offered.groupBy("months").agg(F.min("stn_id").alias("stn_id")).select("stn_id", "months", *place))
+    sizes = held.groupBy(*CUBE).agg(F.count(F.lit(1)).alias("n")).withColumn("parts", F.ceil(F.col("n") / PART_STATIONS)).checkpoint()
+    part = F.pmod(F.xxhash64("months"), F.col("parts")).alias("part")
+    held = held.join(sizes, CUBE).select("stn_id", "months", *CUBE, part).checkpoint()
+    asked = wanted.select("months").distinct().select("months", *place).checkpoint()
+
+    fullness = F.when(F.col("n") >= GUESS_STATIONS, F.col("n")).otherwise(F.lit(2**62) - F.col("n")).alias("fullness")
+    around = in_cubes(asked).join(sizes, CUBE).groupBy("months").agg(F.min(F.struct(fullness, *CUBE, "parts")).alias("cube"))
+    guessed = compared(around.select("months", "cube.*").select("months", *CUBE, part)).select("months", "difference")
+    reach = F.coalesce(F.col("difference") * (1 + 1e-9) + 1e-9, F.lit(SIDES[-1]))
+    reached = asked.join(guessed, "months", "left").withColumn("reach", reach)
+    reached = reached.withColumn("side", F.array_min(F.filter(F.array(*map(F.lit, SIDES)), lambda side: side >= F.least("reach", F.lit(SIDES[-1])))))
+    for i in axes:
+        ends = (F.floor((F.col(f"p{i}") + sign * F.col("reach")) / F.col("side")) for sign in (-1, 1))
+        reached = reached.withColumn(f"c{i}", F.explode(F.sequence(*ends)))
+    gaps = (F.greatest(F.col(f"c{i}") * F.col("side") - F.col(f"p{i}"), F.col(f"p{i}") - (F.col(f"c{i}") + 1) * F.col("side"), F.lit(0.0)) for i in axes)
+    reached = reached.where(sum(gap * gap for gap in gaps) <= F.col("reach") * F.col("reach"))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    best = compared(reached.join(sizes, CUBE).select("months", *CUBE, parts)).groupBy("months").agg(F.min(F.struct("difference", "stn_id")).alias("found"))
+    return best.select("months", "found.stn_id", "found.difference")
 
 
 def climate_analogues(inputs: rp.ReportInputs, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,22 @@ def test_analogues_match_all_pairs(spark, small_dir):
         differences = {s: math.sqrt(sum((a + 5 - b) ** 2 for a, b in zip(wanted, months)) / 12) for s, months in stations.items() if s in listed}
         assert math.isclose(rows[place]["difference"], min(differences.values()), abs_tol=1e-9)
         assert math.isclose(differences[rows[place]["stn_id"]], rows[place]["difference"], abs_tol=1e-9)
+
+
+def test_close_profiles_are_found_across_parts(spark, monkeypatch):
+    """Made-up noisy profiles, some twice, one far from all others, compared 40 stations at a time."""
+    monkeypatch.setattr(climate, "PART_STATIONS", 40)
+    monkeypatch.setattr(climate, "GUESS_STATIONS", 10)
+    chance = random.Random(3)
+    profiles = [[10 + 8 * math.cos(m / 2) + chance.gauss(0, 3) for m in range(12)] for _ in range(400)]
+    offered = {f"S{i:03}": months for i, months in enumerate(profiles[:300] + profiles[:20])}
+    wanted = profiles[10:12] + profiles[300:] + [[-85.0] * 12]
+    rows = climate.closest_profiles(
+        spark.createDataFrame([(months,) for months in wanted + wanted[:5]], "months array<double>"),
+        spark.createDataFrame(list(offered.items()), "stn_id string, months array<double>"),
+    ).collect()
+    found = {tuple(r["months"]): (r["stn_id"], r["difference"]) for r in rows}
+    assert len(rows) == len(found) == len(wanted)
+    for months in wanted:
+        difference, stn_id = min((math.sqrt(sum((a - b) ** 2 for a, b in zip(months, theirs)) / 12), s) for s, theirs in offered.items())
+        assert found[tuple(months)][0] == stn_id and math.isclose(found[tuple(months)][1], difference, abs_tol=1e-9)
