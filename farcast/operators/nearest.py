@@ -79,18 +79,21 @@ def _station_cubes(stations: DataFrame, cell: float, by: tuple[str, ...]) -> Dat
 
 
 def stations_within(stations: DataFrame, max_km: float) -> DataFrame:
-    """stn_id and near_id of all stations at most max_km apart; each is near itself.
+    """stn_id, latitude, longitude, block and own: the stations in blocks of neighbours.
 
-    stations has one row of stn_id, latitude and longitude per station. Cubes are as wide as
-    the distance, so all near stations lie in the 27 cubes around.
+    stations has one row of stn_id, latitude and longitude per station. Each is one block's own
+    and also stands in the other blocks that reach within max_km of it, so a block holds all
+    stations at most max_km from its own. Blocks are four times as wide as the distance: a
+    station stands in few, however many others are near.
     """
-    chord = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2)
-    cell = max(chord, 1e-6) * 1.000001
-    cubes = _with_cube(stations.select("stn_id", "latitude", "longitude"), cell)
-    others = cubes.select(F.col("stn_id").alias("near_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "cx", "cy", "cz")
-    pairs = _probe(cubes, cell).join(others, ["cx", "cy", "cz"])
-    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-    return pairs.where((F.col("stn_id") == F.col("near_id")) | (distance <= max_km)).select("stn_id", "near_id")
+    chord = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2) * 1.000001 + 1e-9
+    side = 4 * chord
+    ends = dict(zip(("bx", "by", "bz"), unit_vector(F.col("latitude"), F.col("longitude"))))
+    placed = stations.select("stn_id", "latitude", "longitude", F.concat_ws(" ", *(F.floor(end / side) for end in ends.values())).alias("home"))
+    for c, end in ends.items():
+        placed = placed.withColumn(c, F.explode(F.sequence(F.floor((end - chord) / side), F.floor((end + chord) / side))))
+    block = F.concat_ws(" ", *ends)
+    return placed.select("stn_id", "latitude", "longitude", block.alias("block"), (block == F.col("home")).alias("own"))
 
 
 def nearest_by_grid(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farcast import tables
 from farcast.operators.first import station_day_wide
+from farcast.operators.nearest import stations_within
 from farcast.plans import climate_events, report as rp
 from farcast.plans.fills import located_stations
 
@@ -102,3 +103,16 @@ def test_storms_match_a_plain_search(spark, small_dir, min_near):
     rows = climate_events.storm_clusters(readings, stations, max_km, min_near).collect()
     assert {r["storm"]: (*r[1:5], round(r["total_rain"], 6), r["most_rain"]) for r in rows} == expected and len(expected) > 3
     assert climate_events.storm_clusters(readings.limit(0), stations).count() == 0
+
+
+def test_stations_in_a_crowd_are_not_listed_in_pairs(spark):
+    """1,000 made-up stations within a few kilometres, and two pairs that are 100 km apart."""
+    crowd = [(f"C{i:04}", 50 + i / 100_000, 8.0) for i in range(1000)]
+    pairs = [("A1", -20.0, 179.6), ("A2", -20.0, -179.45), ("B1", 89.5, 0.0), ("B2", 89.6, 180.0)]
+    blocks = stations_within(spark.createDataFrame(crowd + pairs, "stn_id string, latitude double, longitude double"), 150.0).collect()
+    assert len(blocks) <= 8 * 1004
+    home = {r["stn_id"]: r["block"] for r in blocks if r["own"]}
+    assert len(home) == sum(r["own"] for r in blocks) == 1004
+    seen = {(r["stn_id"], r["block"]) for r in blocks}
+    for a, b in (("A1", "A2"), ("B1", "B2"), ("C0000", "C0999")):
+        assert (a, home[b]) in seen and (b, home[a]) in seen
