@@ -122,20 +122,20 @@ def run_place_day_weather(
 # ---------------------------------------------------------------- requests
 
 REQUEST_COLUMNS = ("request_id",) + rp.REPORT_COLUMNS
+PLACE_COLUMNS = ("place", "latitude", "longitude", "elevation")
 
 
-def request_grid(
+def checked_requests(
     requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, keep: tuple[str, ...] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Split requests into report grid rows and quarantined requests.
+    """Split requests into valid ones, with the coordinates of a named place, and quarantined ones.
 
     A request with a place must name a listed place exactly; one without a place covers
-    every place. Returns (grid, quarantine). The grid keeps the request columns in keep.
+    every place. The valid requests keep the columns in keep.
     """
     resolved = resolved_requests(requests, settings, keep)
-    coords = places.select("place", "latitude", "longitude", "elevation")
     # One left join both flags unknown places and brings the coordinates of known ones.
-    known = coords.withColumn("known", F.lit(True))
+    known = places.select(*PLACE_COLUMNS).withColumn("known", F.lit(True))
     flagged = resolved.join(known, "place", "left")
     reason = F.when(F.col("status") == "invalid", F.lit("invalid_date")).when(
         F.col("place").isNotNull() & F.col("known").isNull(), F.lit("unknown_place")
@@ -144,21 +144,54 @@ def request_grid(
     quarantine = flagged.where(F.col("reason").isNotNull()).select(
         "request_id", "requested_at", "place", "status", "reason"
     )
-    valid = flagged.where(F.col("reason").isNull())
+    return flagged.where(F.col("reason").isNull()), quarantine
+
+
+def request_grid(
+    requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Split requests into report grid rows, one per request and place, and quarantined requests.
+
+    The grid keeps the request columns in keep.
+    """
+    valid, quarantine = checked_requests(requests, places, settings, keep)
     named = valid.where(F.col("place").isNotNull())
-    expanded = with_every_place(valid.where(F.col("place").isNull()).select("request_id", "report_date", *keep), coords)
-    cols = ["request_id", "place", "report_date", "latitude", "longitude", "elevation", *keep]
+    every = valid.where(F.col("place").isNull()).select("request_id", "report_date", *keep)
+    cols = ["request_id", "report_date", *PLACE_COLUMNS, *keep]
+    expanded = with_every_place(every, places.select(*PLACE_COLUMNS))
     return named.select(*cols).unionByName(expanded.select(*cols)), quarantine
 
 
+def shared_grid(
+    requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
+) -> tuple[DataFrame, DataFrame]:
+    """request_grid with one row per place for all requests of a date that cover every place.
+
+    A report depends on its place and date alone, so it is derived once for these requests.
+    They are listed in the column asked, which for_each_request turns into rows again.
+    """
+    valid, quarantine = checked_requests(requests, places, settings)
+    request = F.struct("request_id")
+    named = valid.where(F.col("place").isNotNull()).select("report_date", *PLACE_COLUMNS, F.array(request).alias("asked"))
+    dates = valid.where(F.col("place").isNull()).groupBy("report_date").agg(F.collect_list(request).alias("asked"))
+    return named.unionByName(with_every_place(dates, places.select(*PLACE_COLUMNS))), quarantine
+
+
+def for_each_request(reports: DataFrame) -> DataFrame:
+    """The answers: each report of a shared grid once for every request that asked for it."""
+    columns = [c for c in REQUEST_COLUMNS if c != "request_id"]
+    return reports.select(F.inline("asked"), *columns, "pressure_ok")
+
+
 def requested_report_frame(
     inputs: rp.ReportInputs,
     requests: DataFrame,
     values: DataFrame,
     settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> tuple[DataFrame, DataFrame]:
-    grid, quarantine = request_grid(requests, inputs.places, settings)
-    return report_from_grid(grid, values, settings), quarantine
+    """The answers to all valid requests, whatever their pressure, and the quarantined requests."""
+    grid, quarantine = shared_grid(requests, inputs.places, settings)
+    return for_each_request(report_from_grid(grid, values, settings)), quarantine
 
 
 def run_requested_reports(

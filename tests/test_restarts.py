@@ -192,6 +192,31 @@ def test_refresh_removes_rows_that_became_invalid_and_reruns_follow_the_readings
         assert [round(r["temperature"], 6) for r in rows] == [temperature]
 
 
+def test_refresh_derives_only_late_place_days_and_once_for_all_requests_of_a_date(spark, scratch):
+    """Made-up tables: two places, three requests for both on one date; one place is corrected."""
+    late, other = "XX000000001", "XX000000002"
+    asked_at, folder = dt.datetime(2026, 1, 1), f"{scratch}/tables"
+    for name, rows, schema in (
+        ("readings", [(i, s, "20150920", "TAVG", "10", None, None, None, None) for i, s in enumerate((late, other))],
+         "seq long, stn_id string, rec_date string, element string, value string, m_flag string, q_flag string, s_flag string, obs_time string"),
+        ("station_catalog", [(1, f"{late}  51.0000    1.0000  200.0    HILL"), (2, f"{other}  52.0000    1.0000  200.0    DALE")], "line_no long, line string"),
+        ("place_list", [(1, "name,place,longitude,latitude,elevation"), (2, "HILL,Top,51,1,200"), (3, "DALE,Low,52,1,100")], "line_no long, line string"),
+        ("report_requests", [(i, asked_at, "30200920", None) for i in (1, 2, 3)] + [(4, asked_at, "30200920", "Top"), (5, asked_at, "30200921", None)],
+         "request_id long, requested_at timestamp, report_date string, place string"),
+        ("reading_feed", [("late.csv", 1, dt.datetime(2015, 9, 21), f"{late},20150920,TAVG,20,,,,")], "file_name string, line_no long, arrived_at timestamp, line string"),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    requests, places = tables.report_requests(spark, folder), rp.load_inputs(spark, folder).places
+    # Both places on the shared date and on the other one, and the named place.
+    assert many_dates.shared_grid(requests, places)[0].count() == 5
+    rows = refresh.run_refresh_reports_on_late_readings(spark, folder, out_dir=f"{scratch}/out").collect()
+    first_day = {(r["request_id"], r["place"]): round(r["temperature"], 6) for r in rows if r["request_id"] != 5}
+    assert first_day == {(i, "Top"): 24.0 for i in (1, 2, 3, 4)} | {(i, "Low"): 12.0 for i in (1, 2, 3)}
+    assert sorted(r["place"] for r in rows if r["request_id"] == 5) == ["Low", "Top"] and len(rows) == 9
+    recomputed = spark.read.parquet(f"{scratch}/out/place_days_refreshed").collect()
+    assert [(r["place"], r["rec_date"], r["tavg"]) for r in recomputed] == [("Top", "20150920", 20.0)]
+
+
 def of_january(spark, folder):
     """Readings and feed lines of one month, so that stores have few partitions."""
     readings = tables.readings(spark, folder).where("rec_date like '201501%'")
