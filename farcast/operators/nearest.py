compare_temperature_fills: drop stations out of reach before choosing the nearest

Symptom: the search for the nearest station of a day spills to disk when it picks one station from all candidates of a place.
Evidence: with 11 million readings and 2.5 GB of memory for six tasks, 19.6 million pairs were sorted in that step; it spilled 135 MB and a task held up to 369 MB.
Fix: pairs farther apart than the search distance are dropped in the join, and cubes beyond that distance are not searched. They could never settle a place, so the result is the same.
Effect: at 1 GB of input CPU 1956 -> 1440 s, shuffle 7.01 -> 5.76 GB, spill 5.49 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 1216 -> 646 MB; at 6 GB of input CPU 4964 -> 3533 s, shuffle 18.13 -> 15.26 GB, spill 21.35 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 1749 -> 675 MB; with hot keys, at 1 GB of input CPU 1826 -> 1357 s, shuffle 6.36 -> 5.23 GB, spill 5.40 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1078 -> 612 MB.

@@ -42,9 +42,9 @@ def _with_cube(df: DataFrame, cell: float) -> DataFrame:
 
 
 def _probe(places: DataFrame, cell: float) -> DataFrame:
-    """Each place once per cube within one step on every axis that the sphere passes through.
+    """Each place once per cube that the sphere passes through within one cube side of the place.
 
-    All points lie on the sphere, so the rest of the 27 cubes are empty.
+    All points lie on the sphere, so other cubes are empty or hold only stations too far away.
     """
     steps = F.sequence(F.lit(-1), F.lit(1))
     around = (
@@ -61,7 +61,9 @@ def _probe(places: DataFrame, cell: float) -> DataFrame:
     sides = [(F.col(c) * cell, (F.col(c) + 1) * cell) for c in ("cx", "cy", "cz")]
     closest = sum(F.pow(F.greatest(low, -high, F.lit(0.0)), 2) for low, high in sides)
     farthest = sum(F.pow(F.greatest(-low, high), 2) for low, high in sides)
-    return around.where((closest <= 1 + 1e-9) & (farthest >= 1 - 1e-9))
+    ends = unit_vector(F.col("latitude"), F.col("longitude"))
+    away = sum(F.pow(F.greatest(low - end, end - high, F.lit(0.0)), 2) for end, (low, high) in zip(ends, sides))
+    return around.where((closest <= 1 + 1e-9) & (farthest >= 1 - 1e-9) & (away <= cell * cell + 1e-9))
 
 
 def _station_cubes(stations: DataFrame, cell: float, by: tuple[str, ...]) -> DataFrame:
@@ -78,6 +80,17 @@ def _station_cubes(stations: DataFrame, cell: float, by: tuple[str, ...]) -> Dat
     )
 
 
+def stations_in_reach(places: DataFrame, stations: DataFrame, cell: float, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs of a place and a station at most one cube side apart, with their distance d in km.
+
+    Farther stations of the cubes searched are dropped here, so they are never sorted or moved.
+    """
+    pairs = _probe(_with_cube(places, cell), cell).join(_station_cubes(stations, cell, by), ["cx", "cy", "cz", *by])
+    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon"))
+    near = pairs.select("place", *by, dist.alias("d"), "stn_id", "line_no", "station_name")
+    return near.where(2 * F.sin(F.col("d") / (2 * EARTH_RADIUS_KM)) <= cell)
+
+
 def stations_within(stations: DataFrame, max_km: float) -> DataFrame:
     """stn_id, latitude, longitude, block and own: the stations in blocks of neighbours.
 
@@ -103,9 +116,9 @@ def nearest_by_grid(
 
     places: place, latitude, longitude. stations: stn_id, name, line_no, latitude,
     longitude. Ties go to the smaller stn_id, then the smaller line_no. Each round looks
-    at the 27 cubes around every unsettled place and settles those whose best candidate
-    lies within one cube side; the cube side then grows fourfold. A chord never exceeds 2,
-    so the round whose side reaches 2 settles every remaining place (six rounds at most).
+    at the stations within one cube side of every unsettled place and settles the places that
+    have any; the cube side then grows fourfold. A chord never exceeds 2, so the round whose
+    side reaches 2 settles every remaining place (six rounds at most).
 
     The first side, 0.002 Earth radii (about 13 km), keeps the candidates of a place in a
     dense station network to the few stations around it; only places that are not settled
@@ -118,16 +131,12 @@ def nearest_by_grid(
     pending = places.select("place", *by, "latitude", "longitude").checkpoint()
     settled = []
     while True:
-        cubes = _station_cubes(stations, cell, by)
-        candidates = _probe(_with_cube(pending, cell), cell).join(cubes, ["cx", "cy", "cz", *by])
+        candidates = stations_in_reach(pending, stations, cell, by)
         if others_only:
             candidates = candidates.where("place != stn_id")
-        dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon"))
         best = (
-            candidates.select("place", *by, dist.alias("d"), "stn_id", "line_no", "station_name")
-            .groupBy("place", *by)
+            candidates.groupBy("place", *by)
             .agg(F.min(F.struct("d", "stn_id", "line_no", "station_name")).alias("b"))
-            .where(2 * F.sin(F.col("b.d") / (2 * EARTH_RADIUS_KM)) <= cell)
             .select("place", *by, "b.stn_id", "b.station_name", F.col("b.d").alias("distance_km"))
             .checkpoint()
         )

@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from farcast.operators.graph import identity_groups
-from farcast.operators.nearest import _probe, _with_cube, nearest_by_grid
+from farcast.operators.nearest import _probe, _with_cube, nearest_by_grid, stations_in_reach
 from farcast.plans.models import fit_tavg
 
 
@@ -44,6 +44,16 @@ def test_nearest_search_enters_only_cubes_that_the_globe_passes(spark):
     assert _probe(_with_cube(pdf, 0.05), 0.05).count() < 17 * len(places)
 
 
+def test_only_stations_in_reach_are_compared(spark):
+    rng = random.Random(6)
+    spots = [(f"S{i:03d}", math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180)) for i in range(300)]
+    places = spark.createDataFrame([*spots, ("Lost", None, None), ("Half", 1.0, None)], "place string, latitude double, longitude double")
+    stations = spark.createDataFrame([(s, s, 1, *at) for s, *at in [*spots, spots[0]]] + [("X", "X", 1, None, None)], "stn_id string, name string, line_no bigint, latitude double, longitude double")
+    found = sorted((r["place"], r["stn_id"]) for r in stations_in_reach(places, stations, 0.2).collect())
+    near = [(a[0], b[0]) for a in spots for b in [*spots, spots[0]] if 2 * math.sin(haversine(*a[1:], *b[1:]) / (2 * 6371.0)) <= 0.2]
+    assert found == sorted(near) and len(near) > 2 * len(spots)
+
+
 def test_identity_groups_match_union_find(spark):
     # Made-up catalogue lines: chains through shared names, an id with an empty name.
     lines = [
