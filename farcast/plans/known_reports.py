@@ -15,7 +15,7 @@ from farcast.functions.dates import baseline_day_key
 from farcast.functions.values import null_if_missing
 from farcast.plans import report as rp
 from farcast.plans.audits import reading_history
-from farcast.plans.many_dates import REQUEST_COLUMNS, request_grid
+from farcast.plans.many_dates import PLACE_COLUMNS, REQUEST_COLUMNS, request_grid
 from farcast.settings import DEFAULT_SETTINGS, ReportSettings
 from farcast.sources import sinks
 
@@ -23,9 +23,14 @@ KNOWN_COLUMNS = ("request_id", "place", "known_at", *(c for c in REQUEST_COLUMNS
 ALWAYS, NEVER = "timestamp '0001-01-02 00:00:00'", "timestamp '9999-12-30 00:00:00'"
 
 
-def place_day_versions(history: DataFrame, matches: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def place_day_versions(
+    history: DataFrame, matches: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, by_name: bool = False
+) -> DataFrame:
     """place, rec_date, since, until and the six element values known in between.
 
+    Places with the same station name have the same versions. by_name gives these once, with
+    the name instead of the places.
+
     Of a place's stations with a known reading of an element, the smallest id counts; a chosen
     missing marker becomes null. Only days on which a correction arrived have several versions.
     """
@@ -47,7 +52,7 @@ def place_day_versions(history: DataFrame, matches: DataFrame, settings: ReportS
         return F.struct(since.alias("since"), until.alias("until"), *map(known, settings.elements))
 
     versions = days.select("name", "rec_date", F.inline(F.transform("changes", version)))
-    return versions.join(matches.select("place", "name").distinct(), "name").drop("name")
+    return versions if by_name else versions.join(matches.select("place", "name").distinct(), "name").drop("name")
 
 
 def reports_as_known(
@@ -56,16 +61,17 @@ def reports_as_known(
     """Report measures for every request and place, and the requests that can't be answered.
 
     requests has a time known_at beside its usual columns: only readings known then count, one
-    that arrived at that very time included.
+    that arrived at that very time included. Requests look for versions by their place's station
+    name: the versions lie by name and day already and aren't repeated and moved for each place.
     """
-    versions = place_day_versions(reading_history(inputs.readings, feed, settings), inputs.matches, settings)
-    grid, quarantine = request_grid(requests, inputs.places, settings, keep=("known_at",))
+    versions = place_day_versions(reading_history(inputs.readings, feed, settings), inputs.matches, settings, by_name=True)
+    grid, quarantine = request_grid(requests, inputs.places, settings, ("known_at",), (*PLACE_COLUMNS, "name"))
     asked = grid.withColumn("rec_date", baseline_day_key(F.col("report_date"), settings)).alias("a")
     current = versions.alias("v")
-    same_day = (F.col("a.place") == F.col("v.place")) & (F.col("a.rec_date") == F.col("v.rec_date"))
+    same_day = (F.col("a.name") == F.col("v.name")) & (F.col("a.rec_date") == F.col("v.rec_date"))
     met = asked.join(current, same_day & F.expr("since <= known_at and known_at < until"), "left")
     values = met.select("a.*", *(e.lower() for e in settings.elements))
-    return rp.derive_report(values, settings), quarantine
+    return rp.derive_report(values.drop("name"), settings), quarantine
 
 
 def write_reports_as_known(

@@ -126,7 +126,8 @@ PLACE_COLUMNS = ("place", "latitude", "longitude", "elevation")
 
 
 def checked_requests(
-    requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, keep: tuple[str, ...] = ()
+    requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, keep: tuple[str, ...] = (),
+    place_columns: tuple[str, ...] = PLACE_COLUMNS,
 ) -> tuple[DataFrame, DataFrame]:
     """Split requests into valid ones, with the coordinates of a named place, and quarantined ones.
 
@@ -135,7 +136,7 @@ def checked_requests(
     """
     resolved = resolved_requests(requests, settings, keep)
     # One left join both flags unknown places and brings the coordinates of known ones.
-    known = places.select(*PLACE_COLUMNS).withColumn("known", F.lit(True))
+    known = places.select(*place_columns).withColumn("known", F.lit(True))
     flagged = resolved.join(known, "place", "left")
     reason = F.when(F.col("status") == "invalid", F.lit("invalid_date")).when(
         F.col("place").isNotNull() & F.col("known").isNull(), F.lit("unknown_place")
@@ -148,17 +149,18 @@ def checked_requests(
 
 
 def request_grid(
-    requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, keep: tuple[str, ...] = ()
+    requests: DataFrame, places: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, keep: tuple[str, ...] = (),
+    place_columns: tuple[str, ...] = PLACE_COLUMNS,
 ) -> tuple[DataFrame, DataFrame]:
     """Split requests into report grid rows, one per request and place, and quarantined requests.
 
-    The grid keeps the request columns in keep.
+    The grid keeps the request columns in keep and the columns of the places in place_columns.
     """
-    valid, quarantine = checked_requests(requests, places, settings, keep)
+    valid, quarantine = checked_requests(requests, places, settings, keep, place_columns)
     named = valid.where(F.col("place").isNotNull())
     every = valid.where(F.col("place").isNull()).select("request_id", "report_date", *keep)
-    cols = ["request_id", "report_date", *PLACE_COLUMNS, *keep]
-    expanded = with_every_place(every, places.select(*PLACE_COLUMNS))
+    cols = ["request_id", "report_date", *place_columns, *keep]
+    expanded = with_every_place(every, places.select(*place_columns))
     return named.select(*cols).unionByName(expanded.select(*cols)), quarantine
 
 

@@ -54,6 +54,27 @@ def test_versions_of_a_day_read_the_history_once(spark, capsys):
     assert len(re.findall(r"Scan[^\n]*valid_from", capsys.readouterr().out)) == 1
     found = sorted((r["place"], r["since"] >= later, r["until"] <= later, r["tmax"], r["prcp"]) for r in versions.collect())
     assert found == [(p, *v) for p in ("Ford", "Hill") for v in ((False, True, 10.0, None), (True, False, None, 4.0))]
+    once = place_day_versions(history, matches, by_name=True).collect()
+    assert sorted((r["name"], r["tmax"] or 0, r["prcp"] or 0) for r in once) == [("OAK", 0, 4.0), ("OAK", 10.0, 0)]
+
+
+def test_places_with_one_station_name_and_without_any_are_answered(spark):
+    # Made-up station, places, readings and requests.
+    at = dt.datetime(2015, 3, 1)
+    inputs = rp.parsed_inputs(
+        spark.createDataFrame([(1, "20150101", "A", "TMAX", "10")], "seq long, rec_date string, stn_id string, element string, value string"),
+        spark.createDataFrame([(1, f"{'A':<11} {10:8.4f} {10:9.4f} {10:6.1f}    OAK")], "line_no long, line string"),
+        spark.createDataFrame(list(enumerate(("OAK,Ford,1,1,5", "OAK,Hill,2,2,5", ",Moor,3,3,5", "ELM,Tarn,4,4,5"))), "line_no long, line string"),
+    )
+    delivered = spark.createDataFrame([("f", 1, at, "A,20150101,TMAX,20")], "file_name string, line_no long, arrived_at timestamp, line string")
+    rows = [(1, at, "30200101", None, at - DAY), (2, at, "30200101", "Hill", at), (3, at, "30200102", "Hill", at)]
+    requests = spark.createDataFrame(rows, "request_id long, requested_at timestamp, report_date string, place string, known_at timestamp")
+    frame, _ = reports_as_known(inputs, delivered, requests)
+    found = {(r["request_id"], r["place"]): (r["temp_source"], r["tmax"]) for r in frame.collect()}
+    assert {k: tmax for k, (_, tmax) in found.items()} == {
+        (1, "Ford"): 10.0, (1, "Hill"): 10.0, (1, "Moor"): None, (1, "Tarn"): None, (2, "Hill"): 20.0, (3, "Hill"): None,
+    }
+    assert {k for k, (source, _) in found.items() if source == "imputed"} == {(1, "Moor"), (1, "Tarn"), (3, "Hill")}
 
 
 def plain_silences(delivered) -> set:
